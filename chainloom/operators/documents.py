@@ -193,15 +193,19 @@ def typed_block(doc: Column) -> Column:
 def valid_typed_documents(block_files: DataFrame, profile: str = LENIENT) -> DataFrame:
     """Distinct documents valid under ``profile`` with typed content.
 
-    Columns: path, line_no, landed_at, block_number, block_timestamp, blk.
+    Columns: path, line_no, landed_at, block_number, block_timestamp, blk and
+    ``process_ok``: the document would also be stored by ``process_blocks``
+    (strictly valid, non-empty, decodable).
     """
     docs = validate_documents(parse_documents(distinct_documents(block_files)), profile)
     blk = typed_block(F.col("doc"))
+    strict_ok = validation_error(F.col("doc"), STRICT).isNull() if profile != STRICT else F.lit(True)
     return docs.where("valid").select(
         "path", "line_no", "landed_at",
         hex_to_long(blk["block"]).alias("block_number"),
         hex_to_timestamp(blk["timestamp"]).alias("block_timestamp"),
         blk.alias("blk"),
+        (strict_ok & decoding_error(blk).isNull() & (F.length("body") > 0)).alias("process_ok"),
     )
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainloom.functions.hexcodec import hex_to_decimal, hex_to_long
+from chainloom.operators.pairing import tx_position_map
 
 TRANSACTION_COLUMNS = [
     "block_number", "position", "tx_hash", "transaction_index", "from_address", "to_address",
@@ -31,7 +32,7 @@ LOG_COLUMNS = [
 def flatten_transactions(block_docs: DataFrame) -> DataFrame:
     """One row per (block_number, transaction position)."""
     x = block_docs.select(
-        "path", "line_no", "block_number", "block_timestamp",
+        "path", "line_no", "block_number", "block_timestamp", "process_ok",
         F.posexplode("blk.transactions").alias("position", "t"),
     )
     t = F.col("t")
@@ -49,7 +50,7 @@ def flatten_transactions(block_docs: DataFrame) -> DataFrame:
         hex_to_long(t["type"]).alias("tx_type"),
         t["input"].alias("input"),
         "block_timestamp",
-        "path", "line_no",
+        "path", "line_no", "process_ok",
     )
 
 
@@ -61,7 +62,7 @@ def receipt_success(status) -> F.Column:
 def flatten_receipts(block_docs: DataFrame) -> DataFrame:
     """One row per (block_number, receipt position)."""
     x = block_docs.select(
-        "path", "line_no", "block_number", "block_timestamp",
+        "path", "line_no", "block_number", "block_timestamp", "process_ok",
         F.posexplode("blk.receipts").alias("position", "r"),
     )
     r = F.col("r")
@@ -77,19 +78,29 @@ def flatten_receipts(block_docs: DataFrame) -> DataFrame:
         F.lower(r["contractAddress"]).alias("contract_address"),
         F.size(r["logs"]).cast("int").alias("n_logs"),
         "block_timestamp",
-        "path", "line_no",
+        "path", "line_no", "process_ok",
     )
 
 
 def flatten_logs(block_docs: DataFrame) -> DataFrame:
-    """One row per log, keyed by (block_number, tx_hash, log_index)."""
+    """One row per log, keyed by (block_number, tx_hash, log_index).
+
+    Each log also carries its transaction's sender, callee and value
+    (``tx_from``, ``tx_to``, ``tx_value_wei``), found by pairing inside the
+    document, so event jobs need no join back to transactions.
+    """
     x = block_docs.select(
-        "path", "line_no", "block_number", "block_timestamp",
+        "path", "line_no", "block_number", "block_timestamp", "process_ok",
+        F.col("blk.transactions").alias("txs"),
+        tx_position_map(F.col("blk")).alias("tx_pos"),
         F.posexplode("blk.receipts").alias("receipt_position", "r"),
     ).select(
-        "path", "line_no", "block_number", "block_timestamp", "receipt_position",
+        "path", "line_no", "block_number", "block_timestamp", "process_ok", "receipt_position",
         F.lower(F.col("r.transactionHash")).alias("tx_hash"),
         receipt_success(F.col("r.status")).alias("tx_success"),
+        F.try_element_at(
+            F.col("txs"), F.try_element_at(F.col("tx_pos"), F.lower(F.col("r.transactionHash"))) + 1
+        ).alias("tx"),
         F.explode("r.logs").alias("lg"),
     )
     lg = F.col("lg")
@@ -104,5 +115,9 @@ def flatten_logs(block_docs: DataFrame) -> DataFrame:
         lg["data"].alias("data"),
         lg["removed"].alias("removed"),
         "block_timestamp", "tx_success", "receipt_position",
-        "path", "line_no",
+        F.col("tx").isNotNull().alias("tx_paired"),
+        F.lower(F.col("tx.from")).alias("tx_from"),
+        F.lower(F.col("tx.to")).alias("tx_to"),
+        hex_to_decimal(F.col("tx.value")).alias("tx_value_wei"),
+        "path", "line_no", "process_ok",
     )
