@@ -92,8 +92,11 @@ def flatten_logs(block_docs: DataFrame) -> DataFrame:
     x = block_docs.select(
         "path", "line_no", "block_number", "block_timestamp", "process_ok",
         F.col("blk.transactions").alias("txs"),
+        F.col("blk.receipts").alias("receipts"),
         tx_position_map(F.col("blk")).alias("tx_pos"),
-        F.posexplode("blk.receipts").alias("receipt_position", "r"),
+    ).select(
+        "path", "line_no", "block_number", "block_timestamp", "process_ok", "txs", "tx_pos",
+        F.posexplode("receipts").alias("receipt_position", "r"),
     ).select(
         "path", "line_no", "block_number", "block_timestamp", "process_ok", "receipt_position",
         F.lower(F.col("r.transactionHash")).alias("tx_hash"),

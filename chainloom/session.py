@@ -44,3 +44,19 @@ def work_root(spark: SparkSession) -> str:
 def new_run_folder(spark: SparkSession, label: str) -> str:
     """A fresh folder under the work root for one run of a job."""
     return f"{work_root(spark)}/chainloom/{label}/{uuid.uuid4().hex}"
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make ``DataFrame.checkpoint`` write under the shared work folder.
+
+    The Spark context's own checkpoint directory wins; otherwise
+    ``spark.checkpoint.dir`` from the session; otherwise a folder under the
+    SQL warehouse location.
+    """
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    target = f"{work_root(spark)}/chainloom/checkpoints"
+    sc.setCheckpointDir(target)
+    return target
