@@ -8,3 +8,11 @@ streaming DataFrames.
 """
 
 __all__ = ["session", "tables"]
+
+from pyspark import cloudpickle as _cloudpickle
+
+import chainloom as _self
+
+# Arrow UDFs defined in this package are shipped by value, so executors need
+# no installed copy of the package.
+_cloudpickle.register_pickle_by_value(_self)

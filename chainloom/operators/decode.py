@@ -53,40 +53,76 @@ def _decode_word(kind: Column, typ: Column, w: Column) -> Column:
     )
 
 
-def _native_values(params: Column, topics: Column, data: Column) -> Column:
-    """array<struct<name, value, error>> for a flat layout."""
-    d = _hexbody(data)
-    nbytes = F.floor(F.length(d) / 2).cast("bigint")
-    data_ok = (F.length(d) % 2 == 0) & d.rlike("^[0-9a-f]*$")
-
-    def one(p):
-        topic = F.try_element_at(topics, p["topic"] + 1)
-        word = F.when(p["indexed"], _hexbody(topic)).otherwise(
-            d.substr(p["word"] * 64 + 1, F.lit(64))
-        )
-        word_ok = F.coalesce(F.length(word) == 64, F.lit(False)) & word.rlike("^[0-9a-f]{64}$")
-        dynamic = (~p["indexed"]) & p["kind"].isin("string", "bytes")
-        off = F.least(hex_to_long(F.concat(F.lit("0x"), word)), nbytes + 1)
-        off = F.coalesce(off, nbytes + 1)
-        len_word = d.substr(off * 2 + 1, F.lit(64))
-        ln = F.coalesce(F.least(hex_to_long(F.concat(F.lit("0x"), len_word)), nbytes + 1), nbytes + 1)
-        content = d.substr((off + 32) * 2 + 1, ln * 2)
-        dyn_value = F.when(
-            p["kind"] == "string", F.decode(F.unhex(content), "UTF-8")
-        ).otherwise(F.concat(F.lit("0x"), content))
+_ZERO48 = "0" * 48
+
+
+def _word_to_long(w: Column) -> Column:
+    """BIGINT of a clean 64-digit hex word, null when it does not fit."""
+    return F.when(F.substring(w, 1, 48) == _ZERO48, F.conv(F.substring(w, 49, 16), 16, 10).try_cast("bigint"))
+
+
+def with_hex_body(df: DataFrame, data_col: str, topics_col: str | None) -> DataFrame:
+    """Add the cleaned data (``_d``), its byte length, a hex check and cleaned topics.
+
+    Computed once per row, so the per-parameter steps below only slice them.
+    """
+    d = _hexbody(F.col(data_col))
+    out = df.withColumn("_d", d).withColumn("_nb", F.floor(F.length("_d") / 2).cast("bigint")).withColumn(
+        "_dok", F.coalesce((F.length("_d") % 2 == 0) & F.col("_d").rlike("^[0-9a-f]*$"), F.lit(False))
+    )
+    if topics_col is not None:
+        out = out.withColumn("_th", F.transform(F.col(topics_col), lambda t: _hexbody(t)))
+    else:
+        out = out.withColumn("_th", F.array().cast("array<string>"))
+    return out
+
+
+def _native_values(params: Column) -> Column:
+    """array<struct<name, value, error>> for a flat layout.
+
+    Runs in stages, each materialising its fields, so no stage re-evaluates
+    an earlier one: slice the word, check it and read offsets, read lengths,
+    then convert. Uses the per-row columns of ``with_hex_body``.
+    """
+    d, nb, th = F.col("_d"), F.col("_nb"), F.col("_th")
+    s1 = F.transform(params, lambda p: F.named_struct(
+        F.lit("name"), p["name"], F.lit("kind"), p["kind"], F.lit("type"), p["type"],
+        F.lit("indexed"), p["indexed"],
+        F.lit("missing"), p["indexed"] & F.coalesce(p["topic"] + 1 > F.size(th), F.lit(True)),
+        F.lit("w"), F.when(p["indexed"], F.try_element_at(th, p["topic"] + 1)).otherwise(
+            F.substring(d, p["word"] * 64 + 1, 64)),
+    ))
+    s2 = F.transform(s1, lambda q: F.named_struct(
+        F.lit("name"), q["name"], F.lit("kind"), q["kind"], F.lit("type"), q["type"],
+        F.lit("indexed"), q["indexed"], F.lit("missing"), q["missing"], F.lit("w"), q["w"],
+        F.lit("wok"), F.coalesce((F.length(q["w"]) == 64) & q["w"].rlike("^[0-9a-f]{64}$"), F.lit(False)),
+        F.lit("dyn"), ~q["indexed"] & q["kind"].isin("string", "bytes"),
+        F.lit("off"), F.coalesce(F.least(_word_to_long(q["w"]), nb + 1), nb + 1),
+    ))
+    s3 = F.transform(s2, lambda r: F.named_struct(
+        F.lit("name"), r["name"], F.lit("kind"), r["kind"], F.lit("type"), r["type"],
+        F.lit("indexed"), r["indexed"], F.lit("missing"), r["missing"], F.lit("w"), r["w"],
+        F.lit("wok"), r["wok"], F.lit("dyn"), r["dyn"], F.lit("off"), r["off"],
+        F.lit("ln"), F.when(r["dyn"], F.coalesce(
+            F.least(_word_to_long(F.substring(d, r["off"] * 2 + 1, 64)), nb + 1), nb + 1)),
+    ))
+
+    def convert(x):
+        content = F.substring(d, (x["off"] + 32) * 2 + 1, x["ln"] * 2)
+        dyn_value = F.when(x["kind"] == "string", F.decode(F.unhex(content), "UTF-8")).otherwise(
+            F.concat(F.lit("0x"), content))
         error = (
-            F.when(p["indexed"] & topic.isNull(), F.lit("missing topic"))
-            .when(~p["indexed"] & ~data_ok, F.lit("data is not hex"))
-            .when(~word_ok, F.lit("data too short"))
-            .when(dynamic & (off + 32 > nbytes), F.lit("offset out of range"))
-            .when(dynamic & (off + 32 + ln > nbytes), F.lit("length out of range"))
+            F.when(x["missing"], F.lit("missing topic"))
+            .when(~x["indexed"] & ~F.col("_dok"), F.lit("data is not hex"))
+            .when(~x["wok"], F.lit("data too short"))
+            .when(x["dyn"] & (x["off"] + 32 > nb), F.lit("offset out of range"))
+            .when(x["dyn"] & (x["off"] + 32 + x["ln"] > nb), F.lit("length out of range"))
         )
-        value = F.when(error.isNull(), F.when(dynamic, dyn_value).otherwise(
-            _decode_word(p["kind"], p["type"], word)
-        ))
-        return F.struct(p["name"].alias("name"), value.alias("value"), error.alias("error"))
+        value = F.when(error.isNull(), F.when(x["dyn"], dyn_value).otherwise(
+            _decode_word(x["kind"], x["type"], x["w"])))
+        return F.named_struct(F.lit("name"), x["name"], F.lit("value"), value, F.lit("error"), error)
 
-    return F.transform(params, one)
+    return F.transform(s3, convert)
 
 
 @F.pandas_udf(StringType())
@@ -104,29 +140,33 @@ def _decode_nested(layout: pd.Series, topics: pd.Series, data: pd.Series) -> pd.
     return pd.Series(out, dtype=object)
 
 
-def _decoded(params: Column, nested: Column, layout: Column, topics: Column, data: Column,
-             is_event: bool, use_python: bool) -> Column:
-    """struct<args, error> by the native path or, for nested layouts, the Arrow path.
+def _decode_columns(df: DataFrame, matched: Column, params: Column, nested: Column, layout: Column,
+                    topics: Column, data: Column, is_event: bool, use_python: bool) -> DataFrame:
+    """Add ``_dec`` (struct<args, error>) by the native path or, for nested layouts, the Arrow path.
 
-    The Arrow step is planned only when the catalog has nested entries, and
-    it receives values only for rows matched to such an entry.
+    The native values are materialised once in ``_vals``. The Arrow step is
+    planned only when the catalog has nested entries and receives values
+    only for rows matched to such an entry.
     """
-    vals = _native_values(params, topics if is_event else F.lit(None).cast("array<string>"), data)
-    native_err = F.try_element_at(F.filter(vals, lambda v: v["error"].isNotNull()), F.lit(1))["error"]
+    df = df.withColumn("_vals", F.when(matched, _native_values(params)))
+    native_err = F.try_element_at(F.filter("_vals", lambda v: v["error"].isNotNull()), F.lit(1))["error"]
+    df = df.withColumn("_nerr", native_err)
     native = F.struct(
-        F.when(native_err.isNull(), F.map_from_entries(
-            F.transform(vals, lambda v: F.struct(v["name"], v["value"]))
+        F.when(F.col("_nerr").isNull(), F.map_from_entries(
+            F.transform("_vals", lambda v: F.struct(v["name"], v["value"]))
         )).alias("args"),
-        native_err.alias("error"),
-    )
-    if not use_python:
-        return native
-    py_topics = F.when(nested, topics) if is_event else F.lit(None).cast("array<string>")
-    py = F.from_json(
-        _decode_nested(F.when(nested, layout), py_topics, F.when(nested, data)),
-        _RESULT_SCHEMA,
+        F.col("_nerr").alias("error"),
     )
-    return F.when(nested, py).otherwise(native)
+    if use_python:
+        py_topics = F.when(nested, topics) if is_event else F.lit(None).cast("array<string>")
+        py = F.from_json(
+            _decode_nested(F.when(nested, layout), py_topics, F.when(nested, data)),
+            _RESULT_SCHEMA,
+        )
+        dec = F.when(nested, py).otherwise(native)
+    else:
+        dec = native
+    return df.withColumn("_dec", F.when(matched, dec)).drop("_vals", "_nerr", "_d", "_nb", "_dok", "_th")
 
 
 def _has_nested(cat: DataFrame) -> bool:
@@ -152,9 +192,8 @@ def decode_logs(logs: DataFrame, catalog: DataFrame) -> DataFrame:
         "left",
     )
     matched = F.col("ev_address").isNotNull()
-    dec = F.when(matched, _decoded(F.col("params"), F.col("nested"), F.col("layout_json"),
-                                   F.col("topics"), F.col("data"), True, use_python))
-    j = j.withColumn("_dec", dec)
+    j = _decode_columns(with_hex_body(j, "data", "topics"), matched, F.col("params"), F.col("nested"),
+                        F.col("layout_json"), F.col("topics"), F.col("data"), True, use_python)
     ok = matched & F.col("_dec.error").isNull()
     extra = [c for c in logs.columns if c not in DECODE_LOG_COLUMNS and c not in ("address", "topic0", "n_topics")]
     return j.select(
@@ -191,10 +230,9 @@ def decode_calls(transactions: DataFrame, catalog: DataFrame) -> DataFrame:
         "left",
     )
     matched = F.col("fn_address").isNotNull()
-    body = F.substring("input", 11, 1 << 30)
-    dec = F.when(matched, _decoded(F.col("params"), F.col("nested"), F.col("layout_json"),
-                                   F.lit(None), body, False, use_python))
-    j = j.withColumn("_dec", dec)
+    j = j.withColumn("_body", F.when(matched, F.substring("input", 11, 1 << 30)))
+    j = _decode_columns(with_hex_body(j, "_body", None), matched, F.col("params"), F.col("nested"),
+                        F.col("layout_json"), F.lit(None), F.col("_body"), False, use_python).drop("_body")
     ok = matched & F.col("_dec.error").isNull()
     extra = [c for c in transactions.columns if c not in DECODE_CALL_COLUMNS and c != "input"]
     return j.select(

@@ -197,7 +197,12 @@ def valid_typed_documents(block_files: DataFrame, profile: str = LENIENT) -> Dat
     ``process_ok``: the document would also be stored by ``process_blocks``
     (strictly valid, non-empty, decodable).
     """
-    docs = validate_documents(parse_documents(distinct_documents(block_files)), profile)
+    return typed_documents(distinct_documents(block_files), profile)
+
+
+def typed_documents(docs: DataFrame, profile: str = LENIENT) -> DataFrame:
+    """``valid_typed_documents`` for documents already distinct (batch or stream)."""
+    docs = validate_documents(parse_documents(docs), profile)
     blk = typed_block(F.col("doc"))
     strict_ok = validation_error(F.col("doc"), STRICT).isNull() if profile != STRICT else F.lit(True)
     return docs.where("valid").select(
@@ -239,3 +244,44 @@ def decoding_error(blk: Column) -> Column:
         .when(~F.coalesce(is_hex(blk["timestamp"]), F.lit(False)) | hex_to_long(blk["timestamp"]).isNull(),
               F.lit("timestamp is not hex"))
     )
+
+
+def latest_valid_per_block(block_files: DataFrame, processed_only: bool = False) -> DataFrame:
+    """One valid document per payload block number, in a single shuffle.
+
+    Every landed row is parsed once, map-side, and checked under the lenient
+    profile (and, with ``processed_only``, also as ``process_blocks`` would:
+    strictly valid, non-empty, decodable). The rows are then grouped by
+    payload block number and the latest landed document wins, then the
+    greatest path and line. Repeated copies of a document fold in the
+    map-side partial aggregate, so neither copies nor a block landed many
+    times concentrate on one reducer. The parsed VARIANT is what crosses the
+    shuffle; the typed view is taken after it.
+
+    Columns as ``valid_typed_documents``.
+    """
+    doc = F.try_parse_json(F.col("body"))
+    p = block_files.select("path", "line_no", "landed_at", "body", doc.alias("doc"))
+    lenient_ok = validation_error(F.col("doc"), LENIENT).isNull()
+    strict_ok = validation_error(F.col("doc"), STRICT).isNull()
+    number = hex_to_long(F.try_variant_get(F.col("doc"), "$.block", "string"))
+    checked = p.select(
+        "path", "line_no", "landed_at", "doc", number.alias("block_number"),
+        lenient_ok.alias("lenient_ok"),
+        (strict_ok & decoding_error(typed_block(F.col("doc"))).isNull() & (F.length("body") > 0)).alias("process_ok"),
+    )
+    keep = F.col("process_ok") if processed_only else F.col("lenient_ok")
+    win = checked.where(keep).groupBy("block_number").agg(
+        F.max_by(F.struct("path", "line_no", "landed_at", "doc", "process_ok"),
+                 F.struct("landed_at", "path", "line_no")).alias("w")
+    )
+    blk = typed_block(F.col("w.doc"))
+    return win.select(
+        F.col("w.path").alias("path"),
+        F.col("w.line_no").alias("line_no"),
+        F.col("w.landed_at").alias("landed_at"),
+        "block_number",
+        hex_to_timestamp(blk["timestamp"]).alias("block_timestamp"),
+        blk.alias("blk"),
+        F.col("w.process_ok").alias("process_ok"),
+    )
