@@ -14,12 +14,19 @@ from pyspark.sql import functions as F
 from chainloom.functions.hexcodec import ZERO_ADDRESS
 
 
-def _once_per_log(decoded_logs: DataFrame) -> DataFrame:
-    """Each ``(tx_hash, log_index)`` once; the highest block number's copy wins."""
+def _once_per_log(decoded_logs: DataFrame, only_decoded: bool = False) -> DataFrame:
+    """Each ``(tx_hash, log_index)`` once; the highest block number's copy wins.
+
+    With ``only_decoded`` encoded logs are left out. They get a null
+    ordering key, which ``max_by`` skips, rather than a filter, which Spark
+    would push below the decoding projection and so decode twice.
+    """
     cols = [c for c in decoded_logs.columns if c not in ("tx_hash", "log_index")]
-    return decoded_logs.groupBy("tx_hash", "log_index").agg(
-        F.max_by(F.struct(*cols), "block_number").alias("_l")
-    ).select("tx_hash", "log_index", "_l.*")
+    order = F.col("block_number")
+    if only_decoded:
+        order = F.when(F.col("type") == "decoded", order)
+    out = decoded_logs.groupBy("tx_hash", "log_index").agg(F.max_by(F.struct(*cols), order).alias("_l"))
+    return out.where(F.col("_l").isNotNull()).select("tx_hash", "log_index", "_l.*")
 
 
 def contract_event_summary(decoded_logs: DataFrame, registry: DataFrame) -> DataFrame:
@@ -29,8 +36,8 @@ def contract_event_summary(decoded_logs: DataFrame, registry: DataFrame) -> Data
     sum of the ``price`` attribute over logs that have one; a value wider than
     38 digits is left out of the sum and counted in ``overflowed``.
     """
-    logs = _once_per_log(decoded_logs.where(F.col("type") == "decoded").select(
-        "tx_hash", "log_index", "block_number", "contract", "name", "attributes"))
+    logs = _once_per_log(decoded_logs.select(
+        "tx_hash", "log_index", "block_number", "contract", "type", "name", "attributes"), only_decoded=True)
     names = registry.where(F.col("reject_reason").isNull()).select(
         F.col("address").alias("contract"), F.col("name").alias("contract_name")
     )
@@ -64,13 +71,14 @@ def decode_coverage(decoded_logs: DataFrame, registry: DataFrame) -> DataFrame:
 
 def unknown_selectors(decoded_calls: DataFrame, registry: DataFrame) -> DataFrame:
     """Encoded calls per called contract and 4-byte selector, most frequent first."""
-    enc = decoded_calls.where(
-        (F.col("type") == "encoded") & F.col("to_address").isNotNull() & (F.length("input") >= 10)
-    )
+    cheap = decoded_calls.where(F.col("to_address").isNotNull() & (F.length("input") >= 10))
+    # The decode outcome gates the selector instead of a filter, which Spark
+    # would push below the decoding projection and so decode twice.
+    sel = F.when(F.col("type") == "encoded", F.lower(F.substring("input", 1, 10)))
     reg = registry.select(F.col("address").alias("to_address")).distinct().withColumn("_reg", F.lit(True))
-    g = enc.groupBy("to_address", F.lower(F.substring("input", 1, 10)).alias("selector")).agg(
-        F.count_distinct("block_number", "tx_hash").alias("calls")
-    )
+    g = cheap.select("to_address", sel.alias("selector"), "block_number", "tx_hash").groupBy(
+        "to_address", "selector").agg(F.count_distinct("block_number", "tx_hash").alias("calls")).where(
+        F.col("selector").isNotNull())
     j = g.join(F.broadcast(reg), "to_address", "left")
     return j.select(
         "to_address", "selector", "calls", F.coalesce(F.col("_reg"), F.lit(False)).alias("registered")

@@ -89,15 +89,20 @@ def parse_documents(docs: DataFrame) -> DataFrame:
 
 def _field_error(elem: Column, where: Column, key: str, kind: str, nullable: bool,
                  optional: bool, null_ok: bool) -> Column:
+    """First failing rule of one field: missing key, JSON null, or wrong JSON type.
+
+    Type checks avoid ``schema_of_variant`` on containers, which walks the
+    whole value: arrays are recognised by a cast to ``array<variant>``,
+    scalars by their (cheap) scalar schema.
+    """
     v = F.variant_get(elem, f"$.{key}", "variant")
-    s = F.schema_of_variant(v)
     field = F.lit(key) if where is None else F.concat(where, F.lit(f".{key}"))
     if kind == "string":
-        type_ok = s == "STRING"
+        type_ok = F.schema_of_variant(v) == "STRING"
     elif kind == "array":
-        type_ok = s.startswith("ARRAY")
+        type_ok = F.try_variant_get(elem, f"$.{key}", "array<variant>").isNotNull()
     elif kind == "boolean":
-        type_ok = s == "BOOLEAN"
+        type_ok = F.schema_of_variant(v) == "BOOLEAN"
     else:
         type_ok = F.lit(True)
     missing = F.lit(None).cast("string") if optional else F.concat(F.lit("missing_key:"), field)
@@ -106,7 +111,7 @@ def _field_error(elem: Column, where: Column, key: str, kind: str, nullable: boo
     )
     return (
         F.when(v.isNull(), missing)
-        .when(s == "VOID", null_err)
+        .when(F.is_variant_null(v), null_err)
         .when(~type_ok, F.concat(F.lit("wrong_type:"), field))
     )
 
@@ -157,7 +162,7 @@ def validation_error(doc: Column, profile: str = STRICT) -> Column:
 
     return (
         F.when(doc.isNull(), F.lit("invalid_json:document"))
-        .when(~F.schema_of_variant(doc).startswith("OBJECT"), F.lit("not_object:document"))
+        .when(F.try_variant_get(doc, "$", "map<string,variant>").isNull(), F.lit("not_object:document"))
         .otherwise(F.coalesce(
             top,
             _array_first_error(_items(doc, "$.transactions"), tx_err),
@@ -205,12 +210,21 @@ def typed_documents(docs: DataFrame, profile: str = LENIENT) -> DataFrame:
     docs = validate_documents(parse_documents(docs), profile)
     blk = typed_block(F.col("doc"))
     strict_ok = validation_error(F.col("doc"), STRICT).isNull() if profile != STRICT else F.lit(True)
-    return docs.where("valid").select(
+    typed = docs.select(
+        "path", "line_no", "landed_at", "valid", "body",
+        F.when(F.col("valid"), blk).alias("blk"),
+        F.when(F.col("valid"), strict_ok).alias("strict_ok"),
+    )
+    # Invalid documents keep a null ``blk``, so exploding it yields nothing.
+    # (Filtering on ``valid`` would be pushed below the projection and
+    # repeat the parse and the checks inside the filter.)
+    return typed.select(
         "path", "line_no", "landed_at",
-        hex_to_long(blk["block"]).alias("block_number"),
-        hex_to_timestamp(blk["timestamp"]).alias("block_timestamp"),
-        blk.alias("blk"),
-        (strict_ok & decoding_error(blk).isNull() & (F.length("body") > 0)).alias("process_ok"),
+        hex_to_long(F.col("blk.block")).alias("block_number"),
+        hex_to_timestamp(F.col("blk.timestamp")).alias("block_timestamp"),
+        "blk",
+        (F.col("valid") & F.col("strict_ok") & decoding_error(F.col("blk")).isNull()
+         & (F.length("body") > 0)).alias("process_ok"),
     )
 
 
@@ -271,10 +285,13 @@ def latest_valid_per_block(block_files: DataFrame, processed_only: bool = False)
         (strict_ok & decoding_error(typed_block(F.col("doc"))).isNull() & (F.length("body") > 0)).alias("process_ok"),
     )
     keep = F.col("process_ok") if processed_only else F.col("lenient_ok")
-    win = checked.where(keep).groupBy("block_number").agg(
+    # Rows that fail the check get a null ordering key, which max_by skips.
+    # (A filter here would be pushed below the projection and repeat the
+    # parse and the checks inside it.)
+    win = checked.groupBy("block_number").agg(
         F.max_by(F.struct("path", "line_no", "landed_at", "doc", "process_ok"),
-                 F.struct("landed_at", "path", "line_no")).alias("w")
-    )
+                 F.when(keep, F.struct("landed_at", "path", "line_no"))).alias("w")
+    ).where(F.col("w").isNotNull())
     blk = typed_block(F.col("w.doc"))
     return win.select(
         F.col("w.path").alias("path"),

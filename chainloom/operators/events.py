@@ -75,14 +75,14 @@ def event_source(decoded_logs: DataFrame) -> DataFrame:
     shuffle.
     """
     kept = decoded_logs.where(
-        (F.col("type") == "decoded")
-        & ~F.coalesce(F.col("removed"), F.lit(False))
-        & F.coalesce(F.col("tx_success"), F.lit(True))
+        ~F.coalesce(F.col("removed"), F.lit(False)) & F.coalesce(F.col("tx_success"), F.lit(True))
     )
     cols = [c for c in kept.columns if c not in ("tx_hash", "log_index")]
+    # Encoded logs get a null ordering key, which max_by skips; filtering on
+    # the decode result before the shuffle would repeat the decoding.
     return kept.groupBy("tx_hash", "log_index").agg(
-        F.max_by(F.struct(*cols), "block_number").alias("_e")
-    ).select("tx_hash", "log_index", "_e.*")
+        F.max_by(F.struct(*cols), F.when(F.col("type") == "decoded", F.col("block_number"))).alias("_e")
+    ).where(F.col("_e").isNotNull()).select("tx_hash", "log_index", "_e.*")
 
 
 def transfer_events(source: DataFrame) -> DataFrame:

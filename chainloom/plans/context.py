@@ -28,6 +28,10 @@ from chainloom.sources.store import BlockStore
 from chainloom.tables import Tables
 
 
+# Signature catalogs already built in this process, per session and config table.
+_CATALOGS: dict[tuple[int, str], DataFrame] = {}
+
+
 class Indexer:
     """Lazily built tables of one indexer deployment.
 
@@ -60,8 +64,12 @@ class Indexer:
 
     @cached_property
     def catalog(self) -> DataFrame:
-        cat = build_signature_catalog(self.abi_entries).cache()
-        cat.count()
+        key = (id(self.spark), self.tables.path("config_files"))
+        cat = _CATALOGS.get(key)
+        if cat is None:
+            cat = build_signature_catalog(self.abi_entries).cache()
+            cat.count()
+            _CATALOGS[key] = cat
         return cat
 
     # documents -------------------------------------------------------------

@@ -33,13 +33,29 @@ class Tables:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 
+    def read_spread(self, name: str, keys: tuple[str, ...]) -> DataFrame:
+        """A table whose rows are expensive to process, spread over every core.
+
+        Parsing block documents dominates the cost of most jobs. When the
+        scan yields fewer splits than the cluster has cores (a few large
+        files, one row group each), the rows are hash-partitioned on
+        ``keys`` to the default parallelism; jobs that group by those keys
+        then reuse that partitioning. A scan that already has enough splits
+        is left as it is, so at scale no extra shuffle is added.
+        """
+        df = self.read(name)
+        want = self.spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < want:
+            df = df.repartition(want, *keys)
+        return df
+
     @cached_property
     def block_files(self) -> DataFrame:
-        return self.read("block_files")
+        return self.read_spread("block_files", ("path", "line_no"))
 
     @cached_property
     def feed_deliveries(self) -> DataFrame:
-        return self.read("feed_deliveries")
+        return self.read_spread("feed_deliveries", ("delivery_id",))
 
     @cached_property
     def bucket_objects(self) -> DataFrame:
