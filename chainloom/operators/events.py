@@ -193,8 +193,8 @@ def trade_events(source: DataFrame, transfers: DataFrame, registry: DataFrame,
     j = j.withColumn("buyer", F.coalesce("ev_buyer", "t_to")).withColumn(
         "seller", F.coalesce("ev_seller", "t_from")
     )
-    pay = token_payments(source, registry)
-    j = j.join(pay, (j["tx_hash"] == pay["tx_hash"]) & (j["seller"] == pay["payee"]), "left").drop(pay["tx_hash"])
+    pay = token_payments(source, registry).withColumnRenamed("tx_hash", "pay_tx_hash")
+    j = j.join(pay, (F.col("tx_hash") == F.col("pay_tx_hash")) & (F.col("seller") == F.col("payee")), "left")
     token = F.when((F.col("direction") == "sell") & F.col("paid_token").isNotNull(), F.col("paid_token")).otherwise(
         F.lit(ZERO_ADDRESS)
     )
