@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainloom.functions.hexcodec import hex_to_decimal, hex_to_long
-from chainloom.operators.pairing import tx_position_map
+from chainloom.operators.pairing import last_positions, tx_position_map
 
 TRANSACTION_COLUMNS = [
     "block_number", "position", "tx_hash", "transaction_index", "from_address", "to_address",
@@ -94,9 +94,13 @@ def flatten_logs(block_docs: DataFrame) -> DataFrame:
         F.col("blk.transactions").alias("txs"),
         F.col("blk.receipts").alias("receipts"),
         tx_position_map(F.col("blk")).alias("tx_pos"),
+        F.map_from_entries(last_positions(F.col("blk.receipts"), "transactionHash")).alias("rc_pos"),
     ).select(
-        "path", "line_no", "block_number", "block_timestamp", "process_ok", "txs", "tx_pos",
+        "path", "line_no", "block_number", "block_timestamp", "process_ok", "txs", "tx_pos", "rc_pos",
         F.posexplode("receipts").alias("receipt_position", "r"),
+    ).where(
+        # a receipt repeated under one hash: only the last one's logs count
+        F.try_element_at(F.col("rc_pos"), F.lower(F.col("r.transactionHash"))) == F.col("receipt_position")
     ).select(
         "path", "line_no", "block_number", "block_timestamp", "process_ok", "receipt_position",
         F.lower(F.col("r.transactionHash")).alias("tx_hash"),

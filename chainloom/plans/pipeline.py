@@ -51,10 +51,10 @@ def payload_block_number(doc) -> F.Column:
 
 
 def document_block_number(path, line_no, doc) -> F.Column:
-    """The path's number for single-document paths, else (or failing that) the payload's."""
+    """The path's number for single-document paths (null if it has none), else the payload's."""
     pn = block_number_from_path(path)
     payload = payload_block_number(doc)
-    return F.when(is_multi_document(path, line_no), payload).otherwise(F.coalesce(pn, payload))
+    return F.when(is_multi_document(path, line_no), payload).otherwise(pn)
 
 
 def evaluate_documents(docs: DataFrame, decoded_numbers: DataFrame | None, force: bool) -> DataFrame:
@@ -152,7 +152,8 @@ def process_documents(spark: SparkSession, docs: DataFrame, catalog: DataFrame,
         out = ev.select(
             "block_number", "path", "line_no", outcome.alias("outcome"), stage.alias("stage"),
             error.alias("error"),
-            F.coalesce(F.col("payload_number") != F.col("block_number"), F.lit(False)).alias("path_mismatch"),
+            (F.col("payload_number").isNotNull()
+             & ~F.col("payload_number").eqNullSafe(F.col("block_number"))).alias("path_mismatch"),
         )
         out_path = store.run_path(run_id, "outcomes")
         out.write.mode("errorifexists").parquet(out_path)
