@@ -164,22 +164,22 @@ def upgrade_events(spark: SparkSession, folder: str) -> DataFrame:
 
 def attach_events(spark: SparkSession, folder: str) -> DataFrame:
     ix = Indexer(spark, folder)
-    return events.attach_events(ix.assembled, ix.all_events)
+    return events.attach_events(ix.assembled, ix.derived_events)
 
 
 def index_nft_events(spark: SparkSession, folder: str) -> DataFrame:
     """Derive the five event tables, store them, and attach them to decoded transactions.
 
     Each table is written under the job's store folder as
-    ``events/<kind>/``; the result is the transactions with their events.
+    ``events/<kind>/``; the result is the decoded transactions with their
+    events.
     """
     ix = Indexer(spark, folder)
     root = f"{ix.store.root}/events"
     for kind, df in (("transfer", ix.transfers), ("mint", ix.mints), ("trade", ix.trades),
                      ("royalty", ix.royalties), ("upgrade", ix.upgrades)):
         df.write.mode("errorifexists").parquet(f"{root}/{kind}")
-    stored = [spark.read.parquet(f"{root}/{k}") for k in events.EVENT_KINDS]
-    return events.attach_events(ix.assembled, events.all_events(*stored))
+    return events.attach_events(ix.assembled, ix.derived_events)
 
 
 def token_owners(spark: SparkSession, folder: str) -> DataFrame:
@@ -187,11 +187,10 @@ def token_owners(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def token_owners_as_of(spark: SparkSession, folder: str, block: int | None = None) -> DataFrame:
-    """Owners as of ``block`` (default: the middle of the ledger's block range)."""
+    """Owners as of ``block`` (default: the median ledger block number)."""
     ix = Indexer(spark, folder)
     if block is None:
-        lo, hi = ix.ledger_bounds()
-        block = (lo + hi) // 2
+        block = ix.ledger_median()
     return analytics.token_owners(ix.transfers, as_of_block=block).select("nft_address", "nft_id", "owner", "burned")
 
 
@@ -243,7 +242,7 @@ def token_resale_returns(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def royalty_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.royalty_revenue(Indexer(spark, folder).royalty_logs)
+    return analytics.royalty_revenue(Indexer(spark, folder).royalties)
 
 
 def mint_revenue(spark: SparkSession, folder: str) -> DataFrame:
@@ -410,10 +409,11 @@ def latest_blocks_by_status(spark: SparkSession, folder: str, status: str = "inv
 
 
 def select_range_by_status(spark: SparkSession, folder: str, status: str | None = "valid") -> DataFrame:
-    """Blocks with ``status`` in the lower half of the ledger's block range."""
+    """Blocks with ``status`` from the lowest ledger block to the median one."""
     ix = Indexer(spark, folder)
-    lo, hi = ix.ledger_bounds()
-    return ledger.select_range_by_status(ix.tables.block_ledger, ix.tables.object_catalog, lo, (lo + hi) // 2, status)
+    lo, _ = ix.ledger_bounds()
+    return ledger.select_range_by_status(ix.tables.block_ledger, ix.tables.object_catalog, lo, ix.ledger_median(),
+                                         status)
 
 
 def ledger_catalog_mismatches(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,19 +1,27 @@
-"""NFT domain events derived from decoded logs.
-
-Every table here starts from ``event_source``: decoded logs of documents that
-process cleanly, each ``(tx_hash, log_index)`` once, without removed logs or
-logs of reverted transactions. Each log already carries its transaction's
-sender, callee and value, so no event needs a join back to transactions.
-
-Marketplace events map to trades through a small rule table (event name to
-direction and attribute names), passed as a parameter so another marketplace
-can be followed without code changes. Rule tables are broadcast; they hold
-one row per event name.
+"""NFT domain events derived from decoded logs, one transaction at a time.
+
+Every event of a transaction is read from that transaction's own logs: a
+trade takes omitted parties from the NFT transfer in the same transaction, a
+royalty belongs to a trade in it, an upgrade pairs its burns with its mints.
+So the kept, decoded logs are grouped once by transaction hash (one shuffle,
+groups the size of one transaction), and all five event tables are computed
+inside each transaction's row with array functions. Each event table is then
+an ``explode`` of one array, with no further shuffle or join.
+
+Kept logs are decoded logs of documents that process cleanly, without
+removed logs or logs of reverted transactions, each ``(tx_hash, log_index)``
+once. Marketplace events map to trades through a small rule table (event
+name to direction and attribute names), so another marketplace can be
+followed without code changes; rule tables, like the registry's token and
+upgrader addresses, are configuration of bounded size and are inlined into
+the plan as literals.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainloom.functions.hexcodec import ZERO_ADDRESS
@@ -48,6 +56,10 @@ UPGRADE_PRICE_ATTR = "amountPaid"
 
 EVENT_KINDS = ("transfer", "mint", "trade", "royalty", "upgrade")
 
+# Rule tables and address lists are configuration; larger ones are refused
+# rather than inlined into plans.
+MAX_INLINE_ROWS = 10_000
+
 
 def trade_rules(spark: SparkSession, rules=None) -> DataFrame:
     return spark.createDataFrame(rules or DEFAULT_TRADE_RULES, TRADE_RULE_SCHEMA)
@@ -57,230 +69,299 @@ def royalty_rules(spark: SparkSession, rules=None) -> DataFrame:
     return spark.createDataFrame(rules or DEFAULT_ROYALTY_RULES, ROYALTY_RULE_SCHEMA)
 
 
-def _attr(name_col):
-    return F.try_element_at(F.col("attributes"), name_col)
+@dataclass(frozen=True)
+class EventRules:
+    """Rules and address lists that drive event derivation."""
 
+    trade: list[tuple]
+    royalty: list[tuple]
+    tokens: list[str]
+    upgraders: list[str]
 
-def _amount(c):
-    return c.try_cast("decimal(38,0)")
 
+def _collect_bounded(df: DataFrame) -> list:
+    rows = df.limit(MAX_INLINE_ROWS + 1).collect()
+    if len(rows) > MAX_INLINE_ROWS:
+        raise ValueError("rule table too large to inline into plans")
+    return rows
 
-def event_source(decoded_logs: DataFrame) -> DataFrame:
-    """Decoded, kept logs, each ``(tx_hash, log_index)`` once.
 
-    ``decoded_logs`` is ``decode_logs`` output over cleanly processing
-    documents, one document per block. A log that still repeats (the same
-    transaction landed in two blocks' documents) keeps the copy of the
-    highest block number. The dedupe folds copies map-side before the
-    shuffle.
-    """
-    kept = decoded_logs.where(
-        ~F.coalesce(F.col("removed"), F.lit(False)) & F.coalesce(F.col("tx_success"), F.lit(True))
-    )
-    cols = [c for c in kept.columns if c not in ("tx_hash", "log_index")]
-    # Encoded logs get a null ordering key, which max_by skips; filtering on
-    # the decode result before the shuffle would repeat the decoding.
-    return kept.groupBy("tx_hash", "log_index").agg(
-        F.max_by(F.struct(*cols), F.when(F.col("type") == "decoded", F.col("block_number"))).alias("_e")
-    ).where(F.col("_e").isNotNull()).select("tx_hash", "log_index", "_e.*")
+def event_rules(registry: DataFrame, trades: DataFrame, royalties: DataFrame) -> EventRules:
+    """Collect the (bounded) rule tables and the registry's token and upgrader addresses."""
+    def addresses(kind):
+        sel = registry.where(F.col("type") == kind).select(F.lower("address").alias("a")).distinct()
+        return sorted(r["a"] for r in _collect_bounded(sel))
 
-
-def transfer_events(source: DataFrame) -> DataFrame:
-    """One row per ERC-721 ``Transfer`` (4 topics) with collection, token id and parties."""
-    t = source.where((F.col("name") == ERC721_TRANSFER) & (F.col("n_topics") == ERC721_TRANSFER_TOPICS))
-    return t.select(
-        "tx_hash",
-        "log_index",
-        "block_number",
-        F.col("block_timestamp").alias("timestamp"),
-        F.col("contract").alias("nft_address"),
-        _attr(F.lit("tokenId")).alias("nft_id"),
-        F.lower(_attr(F.lit("from"))).alias("from_address"),
-        F.lower(_attr(F.lit("to"))).alias("to_address"),
-        "tx_from",
-        "tx_to",
-        "tx_value_wei",
+    return EventRules(
+        trade=[tuple(r) for r in _collect_bounded(trades)],
+        royalty=[tuple(r) for r in _collect_bounded(royalties)],
+        tokens=addresses(TOKEN_TYPE),
+        upgraders=addresses(UPGRADER_TYPE),
     )
 
 
-TRANSFER_COLUMNS = [
-    "tx_hash", "log_index", "block_number", "timestamp", "nft_address", "nft_id", "from_address", "to_address",
-]
+def _lit_array(values: list[str]) -> Column:
+    return F.array(*[F.lit(v) for v in values]) if values else F.array().cast("array<string>")
 
 
-def mint_events(transfers: DataFrame) -> DataFrame:
-    """Transfers from the zero address, with the paying transaction's value split.
+def _lit_map(rules: list[tuple], fields: list[str]) -> Column:
+    """map<event name, struct<fields>> literal of a rule table."""
+    if not rules:
+        inner = ",".join(f"{f}:string" for f in fields)
+        return F.create_map().cast(f"map<string,struct<{inner}>>")
+    entries = []
+    for r in rules:
+        entries.append(F.lit(r[0]))
+        entries.append(F.struct(*[F.lit(v).cast("string").alias(f) for f, v in zip(fields, r[1:])]))
+    return F.create_map(*entries)
 
-    The transaction value is divided evenly (integer division) across its
-    mint rows and the remainder goes to the row with the lowest log index.
-    The split is computed per transaction, a group the size of one
-    transaction's logs.
-    """
-    m = transfers.where(F.col("from_address") == ZERO_ADDRESS)
-    w = Window.partitionBy("tx_hash")
-    n = F.count(F.lit(1)).over(w).cast("decimal(38,0)")
-    first = F.col("log_index") == F.min("log_index").over(w)
-    value = F.col("tx_value_wei")
-    rem = F.pmod(value, n)
-    share = ((value - rem) / n).cast("decimal(38,0)")
-    price = F.when(first, share + rem).otherwise(share).cast("decimal(38,0)")
-    return m.select(
-        "tx_hash",
-        "log_index",
-        "timestamp",
-        F.col("tx_to").alias("contract"),
-        F.col("tx_from").alias("sender"),
-        F.col("to_address").alias("minter"),
-        "nft_address",
-        "nft_id",
-        F.lit(ZERO_ADDRESS).alias("token_address"),
-        price.alias("price"),
-        "block_number",
-    )
 
+def _attr(log: Column, name) -> Column:
+    key = name if isinstance(name, Column) else F.lit(name)
+    return F.try_element_at(log["attributes"], key)
 
-def _first_transfer_per_token(transfers: DataFrame) -> DataFrame:
-    """The lowest-log-index transfer per (tx_hash, nft_address, nft_id)."""
-    return transfers.groupBy("tx_hash", "nft_address", "nft_id").agg(
-        F.min_by(F.struct("from_address", "to_address"), "log_index").alias("_t")
-    ).select(
-        "tx_hash", "nft_address", "nft_id",
-        F.col("_t.from_address").alias("t_from"), F.col("_t.to_address").alias("t_to"),
-    )
 
+def _amount(c: Column) -> Column:
+    return c.try_cast("decimal(38,0)")
 
-def token_payments(source: DataFrame, registry: DataFrame) -> DataFrame:
-    """Fungible-token transfers (3-topic ``Transfer``) of registered Token contracts.
 
-    One row per (tx_hash, payee) with the smallest paying token address.
-    """
-    tokens = registry.where(F.col("type") == TOKEN_TYPE).select(F.col("address").alias("contract")).distinct()
-    t = source.where(
-        (F.col("name") == ERC721_TRANSFER) & (F.col("n_topics") == TOKEN_TRANSFER_TOPICS)
-    ).join(F.broadcast(tokens), "contract", "left_semi")
-    return t.groupBy("tx_hash", F.lower(_attr(F.lit("to"))).alias("payee")).agg(
-        F.min("contract").alias("paid_token")
-    )
+LOG_STRUCT = "struct<log_index:bigint,contract:string,name:string,n_topics:int,attributes:map<string,string>>"
 
 
-def trade_events(source: DataFrame, transfers: DataFrame, registry: DataFrame,
-                 rules: DataFrame) -> DataFrame:
-    """One row per marketplace trade event log, by the rule table.
+def transaction_logs(decoded_logs: DataFrame) -> DataFrame:
+    """Kept decoded logs grouped per transaction, each log index once, in log order.
 
-    Parties the event omits come from the NFT transfer of the same
-    transaction, collection and token. The currency is the zero address
-    (native coin) unless a sell-direction offer was paid by a registered
-    token's transfer to the seller in the same transaction.
+    ``decoded_logs`` is ``decode_logs`` output over cleanly processing
+    documents, carrying each log's transaction sender, callee and value. Logs
+    that are encoded, removed or of a reverted transaction are nulled rather
+    than filtered (a filter would be pushed below the decoding projection and
+    decode twice) and ``collect_list`` skips them. If a transaction's logs
+    come from two blocks, the highest block's copy is used.
     """
-    r = F.broadcast(rules)
-    ev = source.join(r, source["name"] == rules["event_name"])
-    base = ev.select(
-        "tx_hash",
-        "log_index",
-        "block_number",
-        F.col("block_timestamp").alias("timestamp"),
-        "contract",
-        F.col("tx_from").alias("sender"),
-        "direction",
-        F.lower(_attr(F.col("buyer_attr"))).alias("ev_buyer"),
-        F.lower(_attr(F.col("seller_attr"))).alias("ev_seller"),
-        F.lower(_attr(F.col("collection_attr"))).alias("nft_address"),
-        _attr(F.col("token_attr")).alias("nft_id"),
-        _amount(_attr(F.col("price_attr"))).alias("price"),
+    keep = (
+        (F.col("type") == "decoded")
+        & ~F.coalesce(F.col("removed"), F.lit(False))
+        & F.coalesce(F.col("tx_success"), F.lit(True))
     )
-    tr = _first_transfer_per_token(transfers)
-    j = base.join(tr, ["tx_hash", "nft_address", "nft_id"], "left")
-    j = j.withColumn("buyer", F.coalesce("ev_buyer", "t_to")).withColumn(
-        "seller", F.coalesce("ev_seller", "t_from")
+    entry = F.when(keep, F.struct(
+        "block_number", "log_index", "contract", "name", "n_topics", "attributes",
+    ))
+    g = decoded_logs.groupBy("tx_hash").agg(
+        F.collect_list(entry).alias("_logs"),
+        F.max_by(F.struct("block_number", "block_timestamp", "tx_from", "tx_to", "tx_value_wei"),
+                 F.when(keep, F.col("block_number"))).alias("_tx"),
+    ).where(F.col("_tx").isNotNull())
+    top = F.col("_tx.block_number")
+    same_block = F.filter("_logs", lambda e: e["block_number"] == top)
+    ordered = F.array_sort(
+        same_block,
+        lambda a, b: F.when(a["log_index"] < b["log_index"], -1).when(a["log_index"] > b["log_index"], 1).otherwise(0),
     )
-    pay = token_payments(source, registry).withColumnRenamed("tx_hash", "pay_tx_hash")
-    j = j.join(pay, (F.col("tx_hash") == F.col("pay_tx_hash")) & (F.col("seller") == F.col("payee")), "left")
-    token = F.when((F.col("direction") == "sell") & F.col("paid_token").isNotNull(), F.col("paid_token")).otherwise(
-        F.lit(ZERO_ADDRESS)
+    nxt = F.slice(ordered, 2, F.greatest(F.size(ordered), F.lit(1)))
+    once = F.filter(
+        F.zip_with(ordered, nxt, lambda a, b: F.when(b.isNull() | (b["log_index"] != a["log_index"]), a)),
+        lambda e: e.isNotNull(),
     )
-    return j.select(
-        "tx_hash", "log_index", "timestamp", "contract", "sender", "direction", "buyer", "seller",
-        "nft_address", "nft_id", token.alias("token_address"), "price", "block_number",
+    logs = F.transform(once, lambda e: F.named_struct(
+        F.lit("log_index"), e["log_index"], F.lit("contract"), e["contract"], F.lit("name"), e["name"],
+        F.lit("n_topics"), e["n_topics"], F.lit("attributes"), e["attributes"],
+    ))
+    return g.select(
+        "tx_hash",
+        F.col("_tx.block_number").alias("block_number"),
+        F.col("_tx.block_timestamp").alias("timestamp"),
+        F.col("_tx.tx_from").alias("sender"),
+        F.col("_tx.tx_to").alias("tx_to"),
+        F.col("_tx.tx_value_wei").alias("tx_value_wei"),
+        logs.alias("logs"),
     )
 
 
-def royalty_logs(source: DataFrame, rules: DataFrame) -> DataFrame:
-    """Royalty logs by the rule table: collection, token, amount and receiver."""
-    ev = source.join(F.broadcast(rules), source["name"] == rules["event_name"])
-    return ev.select(
-        "tx_hash",
-        "log_index",
-        "block_number",
-        F.col("block_timestamp").alias("timestamp"),
-        "contract",
-        F.col("tx_from").alias("sender"),
-        F.lower(_attr(F.col("collection_attr"))).alias("nft_address"),
-        _attr(F.col("token_attr")).alias("nft_id"),
-        _amount(_attr(F.col("amount_attr"))).alias("price"),
-        F.lower(_attr(F.col("receiver_attr"))).alias("receiver"),
-    )
+TRADE_FIELDS = ["direction", "buyer_attr", "seller_attr", "collection_attr", "token_attr", "price_attr"]
+ROYALTY_FIELDS = ["collection_attr", "token_attr", "amount_attr", "receiver_attr"]
 
 
-def royalty_events(royalties: DataFrame, trades: DataFrame) -> DataFrame:
-    """Royalty payments tied to the lowest-log-index trade of the same token in the transaction."""
-    t = trades.groupBy("tx_hash", "nft_address", "nft_id").agg(
-        F.min_by(F.struct("direction", "buyer", "seller", "token_address"), "log_index").alias("_t")
+def derive_events(txs: DataFrame, rules: EventRules) -> DataFrame:
+    """Add per-transaction arrays ``transfers``, ``mints``, ``trades``, ``royalties``, ``upgrades``.
+
+    All are computed inside the row, in stages so that no stage repeats an
+    earlier one's work.
+    """
+    logs = F.col("logs")
+    zero = F.lit(ZERO_ADDRESS)
+    tokens, upgraders = _lit_array(rules.tokens), _lit_array(rules.upgraders)
+    trade_map = _lit_map(rules.trade, TRADE_FIELDS)
+    roy_map = _lit_map(rules.royalty, ROYALTY_FIELDS)
+
+    transfers = F.transform(
+        F.filter(logs, lambda l: (l["name"] == ERC721_TRANSFER) & (l["n_topics"] == ERC721_TRANSFER_TOPICS)),
+        lambda l: F.named_struct(
+            F.lit("log_index"), l["log_index"], F.lit("nft_address"), l["contract"],
+            F.lit("nft_id"), _attr(l, "tokenId"),
+            F.lit("from_address"), F.lower(_attr(l, "from")), F.lit("to_address"), F.lower(_attr(l, "to")),
+        ),
     )
-    j = royalties.join(t, ["tx_hash", "nft_address", "nft_id"], "left")
-    return j.select(
-        "tx_hash", "log_index", "timestamp", "contract", "sender",
-        F.col("_t.direction").alias("direction"),
-        F.col("_t.buyer").alias("buyer"),
-        F.col("_t.seller").alias("seller"),
-        "nft_address", "nft_id",
-        F.col("_t.token_address").alias("token_address"),
-        "price", "receiver", "block_number",
+    payments = F.transform(
+        F.filter(logs, lambda l: (l["name"] == ERC721_TRANSFER) & (l["n_topics"] == TOKEN_TRANSFER_TOPICS)
+                 & F.array_contains(tokens, l["contract"])),
+        lambda l: F.named_struct(F.lit("payee"), F.lower(_attr(l, "to")), F.lit("token"), l["contract"]),
     )
+    x = txs.withColumn("transfers", transfers).withColumn("_payments", payments)
 
+    # mints: the transaction value split evenly, the remainder to the first mint
+    mint_rows = F.filter("transfers", lambda t: t["from_address"] == zero)
+    x = x.withColumn("_mints", mint_rows)
+    n = F.size("_mints").cast("decimal(38,0)")
+    value = F.col("tx_value_wei")
+    rem = F.when(n > 0, F.pmod(value, n))
+    share = F.when(n > 0, ((value - rem) / n).cast("decimal(38,0)"))
+    x = x.withColumn("_rem", rem).withColumn("_share", share)
+    mints = F.transform("_mints", lambda t, i: F.named_struct(
+        F.lit("log_index"), t["log_index"], F.lit("nft_address"), t["nft_address"], F.lit("nft_id"), t["nft_id"],
+        F.lit("minter"), t["to_address"],
+        F.lit("price"), F.when(i == 0, F.col("_share") + F.col("_rem")).otherwise(F.col("_share")).cast(
+            "decimal(38,0)"),
+    ))
+    x = x.withColumn("mints", mints)
+
+    # trades: rule lookup, then parties from the transfer, then currency
+    t1 = F.transform(
+        F.filter(logs, lambda l: F.coalesce(F.map_contains_key(trade_map, l["name"]), F.lit(False))),
+        lambda l: F.named_struct(
+            F.lit("log_index"), l["log_index"], F.lit("contract"), l["contract"],
+            F.lit("direction"), trade_map[l["name"]]["direction"],
+            F.lit("ev_buyer"), F.lower(_attr(l, trade_map[l["name"]]["buyer_attr"])),
+            F.lit("ev_seller"), F.lower(_attr(l, trade_map[l["name"]]["seller_attr"])),
+            F.lit("nft_address"), F.lower(_attr(l, trade_map[l["name"]]["collection_attr"])),
+            F.lit("nft_id"), _attr(l, trade_map[l["name"]]["token_attr"]),
+            F.lit("price"), _amount(_attr(l, trade_map[l["name"]]["price_attr"])),
+        ),
+    )
+    x = x.withColumn("_t1", t1)
+    t2 = F.transform("_t1", lambda t: F.struct(
+        t.alias("t"),
+        F.try_element_at(F.filter("transfers", lambda r: (r["nft_address"] == t["nft_address"])
+                                  & (r["nft_id"] == t["nft_id"])), F.lit(1)).alias("tr"),
+    ))
+    x = x.withColumn("_t2", t2)
+    t3 = F.transform("_t2", lambda p: F.named_struct(
+        F.lit("t"), p["t"],
+        F.lit("buyer"), F.coalesce(p["t"]["ev_buyer"], p["tr"]["to_address"]),
+        F.lit("seller"), F.coalesce(p["t"]["ev_seller"], p["tr"]["from_address"]),
+    ))
+    x = x.withColumn("_t3", t3)
+    trades = F.transform("_t3", lambda p: F.named_struct(
+        F.lit("log_index"), p["t"]["log_index"], F.lit("contract"), p["t"]["contract"],
+        F.lit("direction"), p["t"]["direction"], F.lit("buyer"), p["buyer"], F.lit("seller"), p["seller"],
+        F.lit("nft_address"), p["t"]["nft_address"], F.lit("nft_id"), p["t"]["nft_id"],
+        F.lit("token_address"), F.when(
+            p["t"]["direction"] == "sell",
+            F.coalesce(F.array_min(F.transform(F.filter("_payments", lambda q: q["payee"] == p["seller"]),
+                                               lambda q: q["token"])), zero),
+        ).otherwise(zero),
+        F.lit("price"), p["t"]["price"],
+    ))
+    x = x.withColumn("trades", trades)
+
+    # royalties: tied to the lowest-log-index trade of the same token
+    r1 = F.transform(
+        F.filter(logs, lambda l: F.coalesce(F.map_contains_key(roy_map, l["name"]), F.lit(False))),
+        lambda l: F.named_struct(
+            F.lit("log_index"), l["log_index"], F.lit("contract"), l["contract"],
+            F.lit("nft_address"), F.lower(_attr(l, roy_map[l["name"]]["collection_attr"])),
+            F.lit("nft_id"), _attr(l, roy_map[l["name"]]["token_attr"]),
+            F.lit("price"), _amount(_attr(l, roy_map[l["name"]]["amount_attr"])),
+            F.lit("receiver"), F.lower(_attr(l, roy_map[l["name"]]["receiver_attr"])),
+        ),
+    )
+    x = x.withColumn("_r1", r1)
+    royalties = F.transform("_r1", lambda r: F.struct(
+        r.alias("r"),
+        F.try_element_at(F.filter("trades", lambda t: (t["nft_address"] == r["nft_address"])
+                                  & (t["nft_id"] == r["nft_id"])), F.lit(1)).alias("trade"),
+    ))
+    x = x.withColumn("royalties", royalties)
+
+    # upgrades: in transactions with an upgrader log, the k-th burn pairs with the k-th mint
+    up_logs = F.filter(logs, lambda l: F.array_contains(upgraders, l["contract"]))
+    x = x.withColumn("_up", up_logs)
+    paid = F.try_element_at(F.filter(F.transform("_up", lambda l: _amount(_attr(l, UPGRADE_PRICE_ATTR))),
+                                     lambda v: v.isNotNull()), F.lit(1))
+    x = x.withColumn("_paid", F.coalesce(paid, F.lit(0).cast("decimal(38,0)")).cast("decimal(38,0)")).withColumn(
+        "_upgrader", F.array_min(F.transform("_up", lambda l: l["contract"]))
+    ).withColumn("_burns", F.filter("transfers", lambda t: t["to_address"] == zero))
+    k = F.least(F.size("_burns"), F.size("_mints"))
+    ks = F.when((F.size("_up") > 0) & (k > 0), F.sequence(F.lit(1), k)).otherwise(F.array().cast("array<int>"))
+    upgrades = F.transform(ks, lambda i: F.named_struct(
+        F.lit("pair_index"), i,
+        F.lit("burn"), F.element_at("_burns", i), F.lit("mint"), F.element_at("_mints", i),
+    ))
+    x = x.withColumn("upgrades", upgrades)
+    return x.drop("_payments", "_mints", "_rem", "_share", "_t1", "_t2", "_t3", "_r1", "_up", "_burns")
+
+
+def transfer_events(derived: DataFrame) -> DataFrame:
+    """One row per ERC-721 ``Transfer`` (4 topics) with collection, token id and parties."""
+    x = derived.select("tx_hash", "block_number", "timestamp", "sender", "tx_to", F.explode("transfers").alias("e"))
+    return x.select(
+        "tx_hash", F.col("e.log_index").alias("log_index"), "block_number", "timestamp",
+        F.col("e.nft_address").alias("nft_address"), F.col("e.nft_id").alias("nft_id"),
+        F.col("e.from_address").alias("from_address"), F.col("e.to_address").alias("to_address"),
+    )
 
-def upgrade_events(source: DataFrame, transfers: DataFrame, registry: DataFrame) -> DataFrame:
-    """Burned token paired with minted token in transactions of an Upgrader contract.
 
-    Burns (transfers to the zero address) and mints (from it) are numbered
-    by log index within each qualifying transaction; the k-th burn pairs with
-    the k-th mint. The price is the ``amountPaid`` of an upgrader log in the
-    transaction, else 0.
-    """
-    upgraders = registry.where(F.col("type") == UPGRADER_TYPE).select(
-        F.col("address").alias("contract")
-    ).distinct()
-    up_logs = source.join(F.broadcast(upgraders), "contract", "left_semi")
-    per_tx = up_logs.groupBy("tx_hash").agg(
-        F.min("contract").alias("upgrader"),
-        F.min_by(_amount(_attr(F.lit(UPGRADE_PRICE_ATTR))),
-                 F.when(_attr(F.lit(UPGRADE_PRICE_ATTR)).isNotNull(), F.col("log_index"))).alias("paid"),
+TRANSFER_COLUMNS = [
+    "tx_hash", "log_index", "block_number", "timestamp", "nft_address", "nft_id", "from_address", "to_address",
+]
+
+
+def mint_events(derived: DataFrame) -> DataFrame:
+    """Transfers from the zero address, with the paying transaction's value split across them."""
+    x = derived.select("tx_hash", "block_number", "timestamp", "sender", "tx_to", F.explode("mints").alias("e"))
+    return x.select(
+        "tx_hash", F.col("e.log_index").alias("log_index"), "timestamp",
+        F.col("tx_to").alias("contract"), "sender", F.col("e.minter").alias("minter"),
+        F.col("e.nft_address").alias("nft_address"), F.col("e.nft_id").alias("nft_id"),
+        F.lit(ZERO_ADDRESS).alias("token_address"), F.col("e.price").alias("price"), "block_number",
     )
-    tr = transfers.join(per_tx.select("tx_hash"), "tx_hash", "left_semi")
-    w = Window.partitionBy("tx_hash").orderBy("log_index")
-    burns = tr.where(F.col("to_address") == ZERO_ADDRESS).select(
-        "tx_hash", F.row_number().over(w).alias("pair_index"),
-        F.col("from_address").alias("burner"), F.col("nft_address").alias("from_nft"),
-        F.col("nft_id").alias("from_id"),
+
+
+def trade_events(derived: DataFrame) -> DataFrame:
+    """One row per marketplace trade event log, by the rule table."""
+    x = derived.select("tx_hash", "block_number", "timestamp", "sender", F.explode("trades").alias("e"))
+    return x.select(
+        "tx_hash", F.col("e.log_index").alias("log_index"), "timestamp", F.col("e.contract").alias("contract"),
+        "sender", F.col("e.direction").alias("direction"), F.col("e.buyer").alias("buyer"),
+        F.col("e.seller").alias("seller"), F.col("e.nft_address").alias("nft_address"),
+        F.col("e.nft_id").alias("nft_id"), F.col("e.token_address").alias("token_address"),
+        F.col("e.price").alias("price"), "block_number",
     )
-    mints = tr.where(F.col("from_address") == ZERO_ADDRESS).select(
-        "tx_hash", F.row_number().over(w).alias("pair_index"),
-        F.col("to_address").alias("minter"), F.col("nft_address").alias("to_nft"),
-        F.col("nft_id").alias("to_id"), "timestamp", "tx_from", "block_number",
+
+
+def royalty_events(derived: DataFrame) -> DataFrame:
+    """Royalty payments with direction, parties and currency of their trade (null without one)."""
+    x = derived.select("tx_hash", "block_number", "timestamp", "sender", F.explode("royalties").alias("e"))
+    return x.select(
+        "tx_hash", F.col("e.r.log_index").alias("log_index"), "timestamp", F.col("e.r.contract").alias("contract"),
+        "sender", F.col("e.trade.direction").alias("direction"), F.col("e.trade.buyer").alias("buyer"),
+        F.col("e.trade.seller").alias("seller"), F.col("e.r.nft_address").alias("nft_address"),
+        F.col("e.r.nft_id").alias("nft_id"), F.col("e.trade.token_address").alias("token_address"),
+        F.col("e.r.price").alias("price"), F.col("e.r.receiver").alias("receiver"), "block_number",
     )
-    pairs = burns.join(mints, ["tx_hash", "pair_index"]).join(per_tx, "tx_hash")
-    return pairs.select(
-        "tx_hash",
-        F.col("pair_index").cast("int").alias("pair_index"),
-        "timestamp",
-        F.col("upgrader").alias("contract"),
-        F.col("tx_from").alias("sender"),
-        F.col("burner").alias("from_address"),
-        "from_nft", "from_id",
-        F.col("minter").alias("to_address"),
-        "to_nft", "to_id",
-        F.lit(ZERO_ADDRESS).alias("ccy_address"),
-        F.coalesce(F.col("paid"), F.lit(0).cast("decimal(38,0)")).cast("decimal(38,0)").alias("price"),
-        "block_number",
+
+
+def upgrade_events(derived: DataFrame) -> DataFrame:
+    """Burned token paired with minted token, with the upgrader and the price paid."""
+    x = derived.select("tx_hash", "block_number", "timestamp", "sender", "_paid", "_upgrader",
+                       F.explode("upgrades").alias("e"))
+    return x.select(
+        "tx_hash", F.col("e.pair_index").cast("int").alias("pair_index"), "timestamp",
+        F.col("_upgrader").alias("contract"), "sender",
+        F.col("e.burn.from_address").alias("from_address"), F.col("e.burn.nft_address").alias("from_nft"),
+        F.col("e.burn.nft_id").alias("from_id"),
+        F.col("e.mint.to_address").alias("to_address"), F.col("e.mint.nft_address").alias("to_nft"),
+        F.col("e.mint.nft_id").alias("to_id"),
+        F.lit(ZERO_ADDRESS).alias("ccy_address"), F.col("_paid").alias("price"), "block_number",
     )
 
 
@@ -290,63 +371,46 @@ EVENT_STRUCT = (
 )
 
 
-def all_events(transfers: DataFrame, mints: DataFrame, trades: DataFrame, royalties: DataFrame,
-               upgrades: DataFrame) -> DataFrame:
-    """The five event tables in one shape: tx_hash, kind order, kind, log index, token, parties, price."""
+def events_array(derived: DataFrame) -> DataFrame:
+    """Per transaction: every event as (kind, log_index, nft_address, nft_id, from, to, price).
+
+    Ordered by kind (transfer, mint, trade, royalty, upgrade), then log index
+    (pair index for upgrades). Built inside the row from the five arrays.
+    """
     null_s = F.lit(None).cast("string")
     null_p = F.lit(None).cast("decimal(38,0)")
 
-    def shape(df, kind, idx, nft, nid, frm, to, price):
-        return df.select(
-            "tx_hash",
-            F.lit(EVENT_KINDS.index(kind)).alias("kind_order"),
-            F.lit(kind).alias("kind"),
-            idx.cast("bigint").alias("log_index"),
-            nft.alias("nft_address"), nid.alias("nft_id"),
-            frm.alias("from_address"), to.alias("to_address"),
-            price.cast("decimal(38,0)").alias("price"),
+    def ev(kind, idx, nft, nid, frm, to, price):
+        return F.named_struct(
+            F.lit("kind"), F.lit(kind), F.lit("log_index"), idx.cast("bigint"),
+            F.lit("nft_address"), nft, F.lit("nft_id"), nid,
+            F.lit("from_address"), frm, F.lit("to_address"), to, F.lit("price"), price.cast("decimal(38,0)"),
         )
 
-    parts = [
-        shape(transfers, "transfer", F.col("log_index"), F.col("nft_address"), F.col("nft_id"),
-              F.col("from_address"), F.col("to_address"), null_p),
-        shape(mints, "mint", F.col("log_index"), F.col("nft_address"), F.col("nft_id"),
-              null_s, F.col("minter"), F.col("price")),
-        shape(trades, "trade", F.col("log_index"), F.col("nft_address"), F.col("nft_id"),
-              F.col("seller"), F.col("buyer"), F.col("price")),
-        shape(royalties, "royalty", F.col("log_index"), F.col("nft_address"), F.col("nft_id"),
-              F.col("seller"), F.col("buyer"), F.col("price")),
-        shape(upgrades, "upgrade", F.col("pair_index"), F.col("to_nft"), F.col("to_id"),
-              F.col("from_address"), F.col("to_address"), F.col("price")),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def attach_events(transactions: DataFrame, events: DataFrame) -> DataFrame:
-    """Each transaction with its events, ordered by kind then log index.
-
-    Events are grouped per transaction (a group the size of one
-    transaction's logs) and joined to the transactions; a transaction without
-    events gets an empty array.
-    """
-    per_tx = events.groupBy("tx_hash").agg(
-        F.array_sort(F.collect_list(F.struct(
-            "kind_order", "log_index", "kind", "nft_address", "nft_id", "from_address", "to_address", "price",
-        ))).alias("_ev")
-    )
-    j = transactions.select("block_number", "tx_hash").join(per_tx, "tx_hash", "left")
-    ev = F.transform(
-        F.coalesce(F.col("_ev"), F.array().cast(f"array<struct<kind_order:int,log_index:bigint,kind:string,"
-                                                f"nft_address:string,nft_id:string,from_address:string,"
-                                                f"to_address:string,price:decimal(38,0)>>")),
-        lambda e: F.named_struct(
-            F.lit("kind"), e["kind"], F.lit("log_index"), e["log_index"],
-            F.lit("nft_address"), e["nft_address"], F.lit("nft_id"), e["nft_id"],
-            F.lit("from_address"), e["from_address"], F.lit("to_address"), e["to_address"],
-            F.lit("price"), e["price"],
-        ),
+    parts = F.concat(
+        F.transform("transfers", lambda e: ev("transfer", e["log_index"], e["nft_address"], e["nft_id"],
+                                              e["from_address"], e["to_address"], null_p)),
+        F.transform("mints", lambda e: ev("mint", e["log_index"], e["nft_address"], e["nft_id"],
+                                          null_s, e["minter"], e["price"])),
+        F.transform("trades", lambda e: ev("trade", e["log_index"], e["nft_address"], e["nft_id"],
+                                           e["seller"], e["buyer"], e["price"])),
+        F.transform("royalties", lambda e: ev("royalty", e["r"]["log_index"], e["r"]["nft_address"],
+                                              e["r"]["nft_id"], e["trade"]["seller"], e["trade"]["buyer"],
+                                              e["r"]["price"])),
+        F.transform("upgrades", lambda e: ev("upgrade", e["pair_index"], e["mint"]["nft_address"],
+                                             e["mint"]["nft_id"], e["burn"]["from_address"],
+                                             e["mint"]["to_address"], F.col("_paid"))),
     )
-    return j.select("block_number", "tx_hash", ev.alias("events"))
+    return derived.select("tx_hash", parts.alias("events"))
+
+
+def attach_events(transactions: DataFrame, derived: DataFrame) -> DataFrame:
+    """Each decoded transaction with its events; an empty array when it has none.
+
+    One join on the transaction hash; the events are already gathered per
+    transaction.
+    """
+    ev = events_array(derived)
+    j = transactions.select("block_number", "tx_hash").join(ev, "tx_hash", "left")
+    empty = F.array().cast(f"array<{EVENT_STRUCT}>")
+    return j.select("block_number", "tx_hash", F.coalesce(F.col("events"), empty).alias("events"))

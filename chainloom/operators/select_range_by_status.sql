@@ -1,5 +1,5 @@
--- Valid ledger blocks with a path, in the lower half of the ledger's block range.
-WITH b AS (SELECT min(block_number) AS lo, (min(block_number) + max(block_number)) // 2 AS mid FROM block_ledger)
+-- Valid ledger blocks with a path, from the lowest ledger block to the median one.
+WITH b AS (SELECT min(block_number) AS lo, quantile_disc(block_number, 0.5) AS mid FROM block_ledger)
 SELECT block_number, gcs_path AS path FROM block_ledger, b
 WHERE status = 'valid' AND block_number BETWEEN b.lo AND b.mid AND trim(gcs_path) <> ''
 ORDER BY block_number

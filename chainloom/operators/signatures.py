@@ -101,6 +101,20 @@ def build_signature_catalog(entries: DataFrame) -> DataFrame:
     )
 
 
+def local_catalog(spark, catalog: DataFrame) -> DataFrame:
+    """The catalog as a small local table when its size is within the bound.
+
+    The catalog is built from the fixed-size config table. Within the bound
+    its rows are brought to the driver once and planned as a local relation,
+    so every decoding plan carries a few kilobytes instead of the catalog's
+    own build; beyond it the catalog stays distributed and cached.
+    """
+    rows = catalog.limit(BROADCAST_CATALOG_ROWS + 1).collect()
+    if len(rows) > BROADCAST_CATALOG_ROWS:
+        return catalog.cache()
+    return spark.createDataFrame(rows, catalog.schema)
+
+
 def catalog_for_join(catalog: DataFrame) -> DataFrame:
     """The catalog as a join side: broadcast when its row count is bounded."""
     n = catalog.count()

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +22,7 @@ from chainloom.operators import assemble, events
 from chainloom.operators.decode import decode_calls, decode_logs
 from chainloom.operators.documents import LENIENT, latest_valid_per_block, valid_typed_documents
 from chainloom.operators.flatten import flatten_logs, flatten_receipts, flatten_transactions
-from chainloom.operators.signatures import build_signature_catalog, resolve_proxy_abis
+from chainloom.operators.signatures import build_signature_catalog, local_catalog, resolve_proxy_abis
 from chainloom.session import configure, new_run_folder
 from chainloom.sources.registry import accepted_registry, load_contract_registry
 from chainloom.sources.store import BlockStore
@@ -67,8 +68,7 @@ class Indexer:
         key = (id(self.spark), self.tables.path("config_files"))
         cat = _CATALOGS.get(key)
         if cat is None:
-            cat = build_signature_catalog(self.abi_entries).cache()
-            cat.count()
+            cat = local_catalog(self.spark, build_signature_catalog(self.abi_entries))
             _CATALOGS[key] = cat
         return cat
 
@@ -115,39 +115,39 @@ class Indexer:
 
     # events -----------------------------------------------------------------
     @cached_property
-    def event_source(self) -> DataFrame:
+    def event_rules(self) -> events.EventRules:
+        return events.event_rules(self.accepted, events.trade_rules(self.spark), events.royalty_rules(self.spark))
+
+    @cached_property
+    def derived_events(self) -> DataFrame:
+        """Per transaction: its kept logs and the five event arrays.
+
+        Event jobs read it several times, one event table each, so it is
+        persisted: block documents are parsed and decoded once per job.
+        """
         dl = decode_logs(flatten_logs(self.processed_documents), self.catalog)
-        return events.event_source(dl)
+        txs = events.transaction_logs(dl)
+        return events.derive_events(txs, self.event_rules).persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def transfers(self) -> DataFrame:
-        return events.transfer_events(self.event_source)
+        return events.transfer_events(self.derived_events)
 
     @cached_property
     def mints(self) -> DataFrame:
-        return events.mint_events(self.transfers)
+        return events.mint_events(self.derived_events)
 
     @cached_property
     def trades(self) -> DataFrame:
-        return events.trade_events(
-            self.event_source, self.transfers, self.accepted, events.trade_rules(self.spark)
-        )
-
-    @cached_property
-    def royalty_logs(self) -> DataFrame:
-        return events.royalty_logs(self.event_source, events.royalty_rules(self.spark))
+        return events.trade_events(self.derived_events)
 
     @cached_property
     def royalties(self) -> DataFrame:
-        return events.royalty_events(self.royalty_logs, self.trades)
+        return events.royalty_events(self.derived_events)
 
     @cached_property
     def upgrades(self) -> DataFrame:
-        return events.upgrade_events(self.event_source, self.transfers, self.accepted)
-
-    @cached_property
-    def all_events(self) -> DataFrame:
-        return events.all_events(self.transfers, self.mints, self.trades, self.royalties, self.upgrades)
+        return events.upgrade_events(self.derived_events)
 
     def watchlist(self) -> list[str]:
         from chainloom.operators.feed import watchlist_addresses
@@ -159,6 +159,12 @@ class Indexer:
 
         return listing(self.tables.bucket_objects)
 
+    def ledger_median(self) -> int:
+        """The median ledger block number (discrete; robust to stray numbers)."""
+        r = self.tables.block_ledger.agg(
+            F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY block_number)")).first()
+        return int(r[0] or 0)
+
     def ledger_bounds(self) -> tuple[int, int]:
         """The lowest and highest ledger block numbers (a one-row aggregate)."""
         r = self.tables.block_ledger.agg(F.min("block_number"), F.max("block_number")).first()
