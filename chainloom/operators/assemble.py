@@ -3,9 +3,9 @@
 A block document holds its transactions and receipts side by side, so
 pairing happens inside the row. The call and every log of a pair are decoded
 by broadcast joins to the signature catalog, and the logs are folded back
-into a map per transaction. The fold groups by ``(path, line_no, tx_hash)``;
-documents arrive hash-partitioned on ``(path, line_no)`` from the
-de-duplication step, so Spark can group without another shuffle.
+into a map per transaction. The fold groups by keys that include the block
+number, which the documents are already hash-partitioned by from the
+one-document-per-block step, so Spark can group without another shuffle.
 """
 
 from __future__ import annotations
@@ -79,27 +79,18 @@ def assemble_transactions(docs: DataFrame, catalog: DataFrame) -> DataFrame:
 
     ``function`` is the decoded or encoded call; ``logs`` maps
     ``tx_hash_logIndex`` to the decoded or encoded log (empty when the
-    receipt has none). Also returns, in ``dropped``, pairs whose status is
-    something else; see ``dropped_transactions``.
+    receipt has none). Logs are decoded and folded back per transaction
+    first; the fold groups by keys that include the block number the
+    documents are already partitioned by, so it adds no shuffle. Calls are
+    decoded after it, so the Arrow step for nested call arguments (which
+    hides the partitioning from the planner) comes after the fold.
     """
     p = paired_rows(docs).where("status_ok")
-    calls_in = p.select(
-        "path", "line_no", "block_number", "block_timestamp", "tx_hash", "tx_position", "rc",
-        F.col("tx_position").alias("position"),
-        hex_to_long(F.col("tx.transactionIndex")).cast("int").alias("index"),
-        F.lower(F.col("tx.from")).alias("origin_from"),
-        F.lower(F.col("tx.to")).alias("to_address"),
-        F.col("tx.input").alias("input"),
+    x = p.select(
+        "path", "line_no", "block_number", "tx_hash", "tx",
         receipt_success(F.col("rc.status")).alias("tx_success"),
+        F.explode_outer("rc.logs").alias("lg"),
     )
-    calls = decode_calls(calls_in, catalog)
-    fn = F.struct(*[F.col(c).alias(c) if c != "data" else F.col("data") for c in FUNCTION_FIELDS])
-    c = calls.select(
-        "path", "line_no", "block_number", "tx_hash", "index", "origin_from",
-        F.col("to_address").alias("origin_to"), "tx_success", fn.alias("function"),
-        F.col("rc.logs").alias("rc_logs"),
-    )
-    x = c.select("*", F.explode_outer("rc_logs").alias("lg")).drop("rc_logs")
     lg = F.col("lg")
     logs_in = x.select(
         "*",
@@ -122,17 +113,24 @@ def assemble_transactions(docs: DataFrame, catalog: DataFrame) -> DataFrame:
             ).alias("value"),
         ),
     )
-    g = dl.groupBy("path", "line_no", "block_number", "tx_hash").agg(
-        F.first("index").alias("index"),
-        F.first("origin_from").alias("origin_from"),
-        F.first("origin_to").alias("origin_to"),
+    g = dl.groupBy("block_number", "path", "line_no", "tx_hash").agg(
+        F.first("tx").alias("tx"),
         F.first("tx_success").alias("tx_success"),
-        F.first("function").alias("function"),
         F.collect_list(entry).alias("_entries"),
     )
-    return g.select(
-        "path", "line_no", "block_number", "tx_hash", "index", "origin_from", "origin_to", "tx_success",
-        "function",
+    calls_in = g.select(
+        "path", "line_no", "block_number", "tx_hash", "tx_success", "_entries",
+        F.lit(0).alias("position"),
+        hex_to_long(F.col("tx.transactionIndex")).cast("int").alias("index"),
+        F.lower(F.col("tx.from")).alias("origin_from"),
+        F.lower(F.col("tx.to")).alias("to_address"),
+        F.col("tx.input").alias("input"),
+    )
+    calls = decode_calls(calls_in, catalog)
+    fn = F.struct(*[F.col(c) for c in FUNCTION_FIELDS])
+    return calls.select(
+        "path", "line_no", "block_number", "tx_hash", "index", "origin_from",
+        F.col("to_address").alias("origin_to"), "tx_success", fn.alias("function"),
         F.map_from_entries(_last_entry_per_key(F.col("_entries"))).alias("logs"),
     )
 
