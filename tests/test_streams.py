@@ -43,3 +43,30 @@ def test_status_counts_stream_equals_batch(spark, data_dir):
     t = Indexer(spark, folder).tables
     batch = status_counts(update_block_status(t.block_ledger, t.status_requests).where("not rejected"))
     assert _set(jobs.stream_status_counts(spark, folder), ["status", "blocks"]) == _set(batch, ["status", "blocks"])
+
+
+def test_watched_blocks_stream_equals_batch_filter(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.01")
+    landed = jobs.stream_watched_blocks(spark, folder)
+    batch = jobs.filter_watched_blocks(spark, folder)
+    ok = landed.where(F.col("error").isNull())
+    assert _set(ok, ["delivery_id", "block_number", "n_transactions"]) == _set(
+        batch.where(F.col("error").isNull()).select(
+            "delivery_id", "block_number", F.size("kept_tx_hashes").alias("n_transactions")),
+        ["delivery_id", "block_number", "n_transactions"])
+    assert landed.where(F.col("error").isNotNull()).count() == batch.where(F.col("error").isNotNull()).count()
+    # every landed body is a raw document the validator accepts under the lenient profile
+    from chainloom.operators.documents import LENIENT, validate_blocks
+    docs = ok.select(F.col("delivery_id").alias("path"), F.col("block_number").cast("int").alias("line_no"),
+                     "body", F.current_timestamp().alias("landed_at"))
+    assert validate_blocks(docs, LENIENT).where("not valid").count() == 0
+
+
+def test_hourly_volume_stream_equals_batch(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.01")
+    got = jobs.stream_hourly_trade_volume(spark, folder)
+    trades = jobs.trade_events(spark, folder)
+    want = trades.groupBy("nft_address", F.date_trunc("hour", "timestamp").alias("hour_start")).agg(
+        F.count("*").alias("trades"), F.sum("price").alias("volume"))
+    cols = ["nft_address", "hour_start", "trades", "volume"]
+    assert _set(got, cols) == _set(want, cols)
