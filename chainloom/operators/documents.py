@@ -129,8 +129,93 @@ def _array_first_error(arr: Column, per_item) -> Column:
     return F.try_element_at(F.filter(errs, lambda e: e.isNotNull()), F.lit(1))
 
 
+def _variant_struct(fields, nested: dict[str, str] | None = None) -> str:
+    """struct type with a VARIANT per field, or a given nested type for some."""
+    nested = nested or {}
+    return "struct<" + ",".join(f"`{k}`:{nested.get(k, 'variant')}" for k, _, _ in fields) + ">"
+
+
+_LOG_V = _variant_struct(LOG_FIELDS, {"topics": "array<variant>"})
+_RECEIPT_V = _variant_struct(RECEIPT_FIELDS, {"logs": f"array<{_LOG_V}>"})
+_TX_V = _variant_struct(TX_FIELDS)
+_DOC_V = _variant_struct(BLOCK_FIELDS, {"transactions": f"array<{_TX_V}>", "receipts": f"array<{_RECEIPT_V}>"})
+
+
+def _scalar_ok(v: Column, kind: str, nullable: bool, optional: bool) -> Column:
+    """A field of the VARIANT-leaved struct meets its rule (cheap scalar checks only)."""
+    present = v.isNotNull()
+    if kind == "any":
+        return present
+    if kind == "array":
+        ok = F.coalesce(F.schema_of_variant(v).startswith("ARRAY"), F.lit(False))
+    elif kind == "boolean":
+        ok = F.coalesce(F.schema_of_variant(v) == "BOOLEAN", F.lit(False))
+    else:
+        ok = F.coalesce(F.schema_of_variant(v) == "STRING", F.lit(False))
+    if nullable:
+        ok = ok | F.coalesce(F.is_variant_null(v), F.lit(False))
+    return (~present & F.lit(optional)) | (present & ok)
+
+
+def _all(conds: list[Column]) -> Column:
+    out = conds[0]
+    for c in conds[1:]:
+        out = out & c
+    return out
+
+
+def valid_fast(doc: Column, profile: str = STRICT) -> Column:
+    """True when the document meets the schema, checked in one typed pass.
+
+    The whole document is read once into a struct whose leaves stay VARIANT
+    (one traversal); each leaf then needs only a scalar type check. A
+    document whose containers have the wrong shape fails the read and is
+    reported not valid here; ``validation_error`` then names the first
+    failing rule.
+    """
+    lenient = profile == LENIENT
+    s = F.try_variant_get(doc, "$", _DOC_V)
+
+    def tx_ok(t):
+        return _all([
+            _scalar_ok(t[k], kind, nul or (lenient and k == "to"), lenient and k in LENIENT_OPTIONAL_TX)
+            for k, kind, nul in TX_FIELDS
+        ])
+
+    def log_ok(lg):
+        return _all([
+            lg[k].isNotNull() if k == "topics" else _scalar_ok(lg[k], kind, nul, False)
+            for k, kind, nul in LOG_FIELDS
+        ])
+
+    def receipt_ok(r):
+        own = _all([
+            r[k].isNotNull() if k == "logs" else _scalar_ok(r[k], kind, nul, False)
+            for k, kind, nul in RECEIPT_FIELDS
+        ])
+        return own & F.coalesce(F.forall(r["logs"], log_ok), F.lit(False))
+
+    return F.coalesce(
+        s.isNotNull()
+        & _scalar_ok(s["block"], "string", False, False)
+        & _scalar_ok(s["timestamp"], "string", False, False)
+        & F.forall(s["transactions"], tx_ok)
+        & F.forall(s["receipts"], receipt_ok),
+        F.lit(False),
+    )
+
+
 def validation_error(doc: Column, profile: str = STRICT) -> Column:
-    """First failing rule and field of a parsed document, null when valid."""
+    """First failing rule and field of a parsed document, null when valid.
+
+    Valid documents, the common case, are recognised by ``valid_fast``; the
+    rule-by-rule search for the first error runs only for the others.
+    """
+    return F.when(~valid_fast(doc, profile), detailed_error(doc, profile))
+
+
+def detailed_error(doc: Column, profile: str = STRICT) -> Column:
+    """First failing rule and field, checked key by key."""
     lenient = profile == LENIENT
     top = _first_error(
         [_field_error(doc, None, k, kind, nul, False, False) for k, kind, nul in BLOCK_FIELDS]
@@ -264,35 +349,36 @@ def latest_valid_per_block(block_files: DataFrame, processed_only: bool = False)
     """One valid document per payload block number, in a single shuffle.
 
     Every landed row is parsed once, map-side, and checked under the lenient
-    profile (and, with ``processed_only``, also as ``process_blocks`` would:
+    profile (with ``processed_only``, as ``process_blocks`` would instead:
     strictly valid, non-empty, decodable). The rows are then grouped by
     payload block number and the latest landed document wins, then the
     greatest path and line. Repeated copies of a document fold in the
     map-side partial aggregate, so neither copies nor a block landed many
     times concentrate on one reducer. The parsed VARIANT is what crosses the
-    shuffle; the typed view is taken after it.
+    shuffle; the typed view, and ``process_ok`` when a job reads it, are
+    taken after it.
 
     Columns as ``valid_typed_documents``.
     """
     doc = F.try_parse_json(F.col("body"))
     p = block_files.select("path", "line_no", "landed_at", "body", doc.alias("doc"))
-    lenient_ok = validation_error(F.col("doc"), LENIENT).isNull()
-    strict_ok = validation_error(F.col("doc"), STRICT).isNull()
+    if processed_only:
+        keep = (validation_error(F.col("doc"), STRICT).isNull()
+                & decoding_error(typed_block(F.col("doc"))).isNull() & (F.length("body") > 0))
+    else:
+        keep = validation_error(F.col("doc"), LENIENT).isNull()
     number = hex_to_long(F.try_variant_get(F.col("doc"), "$.block", "string"))
-    checked = p.select(
-        "path", "line_no", "landed_at", "doc", number.alias("block_number"),
-        lenient_ok.alias("lenient_ok"),
-        (strict_ok & decoding_error(typed_block(F.col("doc"))).isNull() & (F.length("body") > 0)).alias("process_ok"),
-    )
-    keep = F.col("process_ok") if processed_only else F.col("lenient_ok")
+    checked = p.select("path", "line_no", "landed_at", "doc", number.alias("block_number"), keep.alias("keep"))
     # Rows that fail the check get a null ordering key, which max_by skips.
     # (A filter here would be pushed below the projection and repeat the
     # parse and the checks inside it.)
     win = checked.groupBy("block_number").agg(
-        F.max_by(F.struct("path", "line_no", "landed_at", "doc", "process_ok"),
-                 F.when(keep, F.struct("landed_at", "path", "line_no"))).alias("w")
+        F.max_by(F.struct("path", "line_no", "landed_at", "doc"),
+                 F.when(F.col("keep"), F.struct("landed_at", "path", "line_no"))).alias("w")
     ).where(F.col("w").isNotNull())
     blk = typed_block(F.col("w.doc"))
+    process_ok = F.lit(True) if processed_only else (
+        validation_error(F.col("w.doc"), STRICT).isNull() & decoding_error(blk).isNull())
     return win.select(
         F.col("w.path").alias("path"),
         F.col("w.line_no").alias("line_no"),
@@ -300,5 +386,5 @@ def latest_valid_per_block(block_files: DataFrame, processed_only: bool = False)
         "block_number",
         hex_to_timestamp(blk["timestamp"]).alias("block_timestamp"),
         blk.alias("blk"),
-        F.col("w.process_ok").alias("process_ok"),
+        process_ok.alias("process_ok"),
     )
