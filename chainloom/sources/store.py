@@ -84,6 +84,19 @@ class BlockStore:
         )
         return latest.select("block_number", "_b.*")
 
+    def export_documents(self, path: str, block_numbers: DataFrame | None = None) -> None:
+        """Write the current decoded blocks as JSON documents, one per line.
+
+        Each line is ``{block_number, timestamp, transactions}`` with every
+        field written, nulls included, for consumers that want the document
+        form rather than Parquet.
+        """
+        blocks = self.read_decoded(block_numbers)
+        if blocks is None:
+            return
+        blocks.select("block_number", "timestamp", "transactions").write.mode("errorifexists").option(
+            "ignoreNullFields", "false").json(path)
+
     def decoded_numbers(self) -> DataFrame | None:
         df = self._read(self._path("decoded"))
         if df is None:

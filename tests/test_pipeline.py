@@ -85,3 +85,20 @@ def test_reprocess_from_ledger_paths(spark, setup):
     assert (got[99]["found"], got[99]["outcome"], got[99]["stage"]) == (False, "failed", "not_in_ledger")
     current = {r["block_number"]: r["status"] for r in ix.store.current_ledger(ledger).collect()}
     assert current[16] == "valid" and current[19] == "invalid"
+
+
+def test_storage_listing_and_document_export(spark, setup):
+    import tempfile as _t
+
+    from chainloom.sources.objects import list_storage_objects
+
+    ix, cat, objs = setup
+    pipeline.process_blocks(spark, ix.tables.block_files, cat, objs, ix.catalog, ix.store)
+    out = _t.mkdtemp(prefix="export-") + "/docs"
+    ix.store.export_documents(out)
+    lines = spark.read.text(out).collect()
+    docs = [json.loads(r["value"]) for r in lines]
+    assert {d["block_number"] for d in docs} == {2, 16}
+    listed = list_storage_objects(spark, out, with_md5=True).collect()
+    assert listed and all(r["size"] > 0 for r in listed if r["name"].endswith(".json"))
+    assert all(len(r["md5_hash"]) == 24 for r in listed)
