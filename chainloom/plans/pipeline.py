@@ -19,7 +19,6 @@ import time
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from chainloom.functions.hexcodec import hex_to_long
 from chainloom.functions.paths import block_number_from_path, is_blank, is_multi_document, raw_path
@@ -304,13 +303,23 @@ def reprocess_blocks(spark: SparkSession, block_files: DataFrame, ledger: DataFr
 def with_positions(df: DataFrame, order_cols: list) -> DataFrame:
     """Add ``position`` (from 1) in ``order_cols`` order without a single-partition window.
 
-    The frame is range-sorted, then ``zipWithIndex`` numbers rows from the
-    per-partition counts, so every partition is numbered in parallel.
+    The frame is range-sorted; each row's index within its partition comes
+    from ``monotonically_increasing_id`` and each partition's offset from a
+    count per partition (one row per partition, brought to the driver and
+    inlined as a map). The sorted frame is persisted so both passes see the
+    same partitioning.
     """
-    s = df.orderBy(*order_cols)
-    schema = StructType([*s.schema.fields, StructField("position", LongType(), False)])
-    rdd = s.rdd.zipWithIndex().map(lambda r: (*r[0], r[1] + 1))
-    return s.sparkSession.createDataFrame(rdd, schema)
+    s = df.orderBy(*order_cols).select(
+        "*", F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_mid")
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    counts = sorted((r["_pid"], r["count"]) for r in s.groupBy("_pid").count().collect())
+    offsets, total = [], 0
+    for pid, n in counts:
+        offsets += [F.lit(pid), F.lit(total)]
+        total += n
+    offset = F.create_map(*offsets)[F.col("_pid")] if offsets else F.lit(0)
+    within = F.col("_mid") - F.shiftleft(F.col("_pid").cast("bigint"), 33)
+    return s.withColumn("position", (offset + within + 1).cast("bigint")).drop("_pid", "_mid")
 
 
 SELECTORS = ("sample", "numbers", "status", "worklist", "range")

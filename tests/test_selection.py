@@ -66,3 +66,9 @@ def test_patches_replace_top_level_keys(spark, data_dir):
         for k, v in patches[r["block_number"]].items():
             assert body[k] == v
         assert r["reset_status"] == "pending"
+
+
+def test_positions_follow_order_across_partitions(spark):
+    df = spark.range(0, 5000, 1, 7).select((F.col("id") * 7919 % 5000).alias("k"))
+    got = pipeline.with_positions(df, [F.col("k").desc()]).collect()
+    assert sorted((r["position"], r["k"]) for r in got) == [(i + 1, 4999 - i) for i in range(5000)]
