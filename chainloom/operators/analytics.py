@@ -36,13 +36,15 @@ def contract_event_summary(decoded_logs: DataFrame, registry: DataFrame) -> Data
     sum of the ``price`` attribute over logs that have one; a value wider than
     38 digits is left out of the sum and counted in ``overflowed``.
     """
+    # only the price attribute crosses the de-duplication shuffle, not the whole map
     logs = _once_per_log(decoded_logs.select(
-        "tx_hash", "log_index", "block_number", "contract", "type", "name", "attributes"), only_decoded=True)
+        "tx_hash", "log_index", "block_number", "contract", "type", "name",
+        F.try_element_at(F.col("attributes"), F.lit("price")).alias("price_text")), only_decoded=True)
     names = registry.where(F.col("reject_reason").isNull()).select(
         F.col("address").alias("contract"), F.col("name").alias("contract_name")
     )
     j = logs.join(F.broadcast(names), "contract")
-    raw = F.try_element_at(F.col("attributes"), F.lit("price"))
+    raw = F.col("price_text")
     value = raw.try_cast("decimal(38,0)")
     return j.groupBy("contract_name", F.col("name").alias("event_name")).agg(
         F.count(F.lit(1)).alias("logs"),

@@ -14,7 +14,6 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +22,7 @@ from chainloom.operators.decode import decode_calls, decode_logs
 from chainloom.operators.documents import LENIENT, latest_valid_per_block, valid_typed_documents
 from chainloom.operators.flatten import flatten_logs, flatten_receipts, flatten_transactions
 from chainloom.operators.signatures import build_signature_catalog, local_catalog, resolve_proxy_abis
-from chainloom.session import configure, new_run_folder
+from chainloom.session import configure, ensure_checkpoint_dir, new_run_folder
 from chainloom.sources.registry import accepted_registry, load_contract_registry
 from chainloom.sources.store import BlockStore
 from chainloom.tables import Tables
@@ -123,11 +122,15 @@ class Indexer:
         """Per transaction: its kept logs and the five event arrays.
 
         Event jobs read it several times, one event table each, so it is
-        persisted: block documents are parsed and decoded once per job.
+        written once with ``checkpoint()`` to the shared checkpoint folder:
+        block documents are parsed and decoded once per job, the copy
+        survives lost executors, and it holds no executor memory while later
+        jobs run.
         """
         dl = decode_logs(flatten_logs(self.processed_documents), self.catalog)
         txs = events.transaction_logs(dl)
-        return events.derive_events(txs, self.event_rules).persist(StorageLevel.MEMORY_AND_DISK)
+        ensure_checkpoint_dir(self.spark)
+        return events.derive_events(txs, self.event_rules).checkpoint(eager=True)
 
     @cached_property
     def transfers(self) -> DataFrame:

@@ -38,6 +38,7 @@ from chainloom.operators.documents import (
     validation_error,
 )
 from chainloom.operators.ledger import latest_blocks_by_status, select_range_by_status
+from chainloom.session import ensure_checkpoint_dir
 from chainloom.sources.store import BlockStore, new_run_id
 from chainloom.sources.worklist import read_worklist
 
@@ -306,12 +307,14 @@ def with_positions(df: DataFrame, order_cols: list) -> DataFrame:
     The frame is range-sorted; each row's index within its partition comes
     from ``monotonically_increasing_id`` and each partition's offset from a
     count per partition (one row per partition, brought to the driver and
-    inlined as a map). The sorted frame is persisted so both passes see the
-    same partitioning.
+    inlined as a map). The sorted frame is checkpointed to the shared
+    checkpoint folder so both passes see the same rows in the same
+    partitions.
     """
+    ensure_checkpoint_dir(df.sparkSession)
     s = df.orderBy(*order_cols).select(
         "*", F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_mid")
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+    ).checkpoint(eager=True)
     counts = sorted((r["_pid"], r["count"]) for r in s.groupBy("_pid").count().collect())
     offsets, total = [], 0
     for pid, n in counts:
