@@ -28,45 +28,52 @@ def _undirected(edges: DataFrame) -> DataFrame:
     return e.distinct()
 
 
-def connected_components(edges: DataFrame, vertices: DataFrame) -> DataFrame:
-    """Component of every vertex: the smallest vertex id of its component.
+def _digest(edges: DataFrame) -> tuple:
+    """Count and hash sum of an edge table: equal for equal tables."""
+    row = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+    return tuple(row)
+
+
+def component_labels(edges: DataFrame) -> DataFrame:
+    """``v`` and ``component``, the smallest id it is connected to, of every id with an edge.
 
     Alternates the large-star and small-star steps of Kiveris et al.,
-    "Connected Components in MapReduce and Beyond" (SoCC 2014), which
-    converge in O(log^2 n) rounds whatever the graph's diameter. Each step
-    is a grouped ``min`` over neighbourhoods (combined map-side, so a hub
-    vertex does not overload one task) and a join. ``edges`` has columns
-    ``a`` and ``b``; ``vertices`` has ``v``.
+    "Connected Components in MapReduce and Beyond" (SoCC 2014), until the
+    edges no longer change, which takes O(log^2 n) rounds whatever the
+    graph's diameter. Each step is a grouped ``min`` over neighbourhoods
+    (combined map-side, so a hub does not overload one task) and a join.
+    ``edges`` has columns ``a`` and ``b``.
     """
     e = _cut(_undirected(edges))
-    for _ in range(MAX_ROUNDS):
+    before = _digest(e)
+    while before[0]:
         # large star: link each neighbour larger than u to the minimum of u's neighbourhood
         both = e.select("u", "v").unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        m = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
-        large = both.where(F.col("v") > F.col("u")).join(m, "u").select(
-            F.col("v").alias("a"), F.col("m").alias("b")
-        )
-        e1 = _cut(_undirected(large))
+        m = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("m", "u").alias("m"))
+        large = both.where(F.col("v") > F.col("u")).join(m, "u").select(F.col("v").alias("a"), F.col("m").alias("b"))
+        e = _cut(_undirected(large))
         # small star: link u and its smaller neighbours to the minimum of those
-        small_n = e1.select(F.col("v").alias("u"), F.col("u").alias("v"))  # v < u
-        m2 = small_n.groupBy("u").agg(F.min("v").alias("m"))
-        small = small_n.join(m2, "u").select(F.col("v").alias("a"), F.col("m").alias("b")).unionByName(
-            m2.select(F.col("u").alias("a"), F.col("m").alias("b"))
+        smaller = e.select(F.col("v").alias("u"), F.col("u").alias("v"))
+        m = smaller.groupBy("u").agg(F.min("v").alias("m"))
+        small = smaller.join(m, "u").select(F.col("v").alias("a"), F.col("m").alias("b")).unionByName(
+            m.select(F.col("u").alias("a"), F.col("m").alias("b"))
         )
-        e2 = _cut(_undirected(small))
-        changed = e2.join(e, ["u", "v"], "left_anti").limit(1).count() + e.join(
-            e2, ["u", "v"], "left_anti").limit(1).count()
-        e = e2
-        if changed == 0:
+        e = _cut(_undirected(small))
+        after = _digest(e)
+        if after == before:
             break
-    # after convergence every edge joins a vertex to its component's minimum
-    label = e.groupBy("v").agg(F.min("u").alias("c"))
-    roots = e.select(F.col("u").alias("v")).distinct().withColumn("c", F.col("v"))
-    labels = label.unionByName(roots).groupBy("v").agg(F.min("c").alias("c"))
-    out = vertices.select("v").distinct().join(labels, "v", "left").select(
-        "v", F.coalesce("c", "v").alias("component")
+        before = after
+    # every edge now joins an id to the minimum of its component
+    return e.select("v", F.col("u").alias("component")).unionByName(
+        e.select(F.col("u").alias("v"), F.col("u").alias("component")).distinct()
+    )
+
+
+def connected_components(edges: DataFrame, vertices: DataFrame) -> DataFrame:
+    """Component of every vertex ``v``: the smallest vertex id of its component."""
+    return vertices.select("v").distinct().join(component_labels(edges), "v", "left").select(
+        "v", F.coalesce("component", "v").alias("component")
     )
-    return out
 
 
 def wallet_clusters(transfers: DataFrame) -> DataFrame:
