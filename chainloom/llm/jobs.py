@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainloom.llm import copies, pieces, quality, secrets
+from chainloom.llm import copies, pieces, quality, secrets, similar
 from chainloom.llm.text import spans_text
 
 
@@ -48,3 +48,8 @@ def encode_pieces(spark: SparkSession, folder: str) -> DataFrame:
 def find_copies(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, the copy of its text that stays and the number of copies."""
     return copies.mark_copies(_documents(spark, folder))
+
+
+def link_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near duplicates of every document: four-word shingles, 85 % in common."""
+    return similar.near_duplicates(_documents(spark, folder), shingle_words=4, percent=85)
