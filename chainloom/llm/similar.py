@@ -40,6 +40,8 @@ from chainloom.session import ensure_checkpoint_dir
 SHINGLE_WORDS = 5
 PERCENT = 80
 SKETCH_WORDS = 8
+#: Sets that are compared with each other in one task.
+BLOCK = 4000
 #: Entries a task remembers before it starts afresh.
 REMEMBERED = 500_000
 
@@ -141,6 +143,37 @@ def _sets(text: Column, size: int) -> Column:
     return F.pandas_udf(made, "array<int>")(text)
 
 
+def _apart(members: DataFrame, percent: int) -> DataFrame:
+    """``x`` and ``y``: sets of one center in different components that their parity bits allow to be linked.
+
+    The sets outside a center's largest component are compared with all its
+    members, block by block, so a task never holds more than two blocks.
+    """
+    sizes = members.groupBy("center", "component").count().groupBy("center").agg(
+        F.max_by("component", F.struct("count", "component")).alias("largest"),
+        F.ceil(F.sum("count") / BLOCK).alias("blocks"),
+        F.count(F.lit(1)).alias("components"),
+    ).where("components > 1")
+    rows = members.join(sizes, "center").withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")))
+    each = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    columns = ["center", "node", "n", "bits", "component", "i", "j", "asks"]
+    asking = rows.where("component != largest").withColumns({"i": F.col("own"), "j": each, "asks": F.lit(True)})
+    asked = rows.withColumns({"i": each, "j": F.col("own"), "asks": F.lit(False)})
+
+    def compare(block: pd.DataFrame) -> pd.DataFrame:
+        x, y = block[block.asks], block[~block.asks]
+        found = []
+        if len(x) and len(y):
+            y_bits, y_n = np.stack(y.bits.to_numpy()), y.n.to_numpy(np.int64)
+            for bits, n, component, node in zip(x.bits, x.n, x.component, x.node, strict=True):
+                distance = np.bitwise_count(y_bits ^ bits).sum(axis=1, dtype=np.int64)
+                near = (distance * (100 + percent) <= (y_n + n) * (100 - percent)) & (np.minimum(y_n, n) * 100 >= np.maximum(y_n, n) * percent)
+                found += [(min(node, other), max(node, other)) for other in y.node[near & (y.component != component)]]
+        return pd.DataFrame(found, columns=["x", "y"], dtype="int64")
+
+    return asking.select(columns).unionByName(asked.select(columns)).groupBy("center", "i", "j").applyInPandas(compare, "x long, y long")
+
+
 class _Join:
     """The steps of one join, on documents that stay the same."""
 
@@ -155,11 +188,23 @@ class _Join:
             .checkpoint()
         )
 
-    def stars(self) -> DataFrame:
-        """``key``, ``center`` and ``node``: every set that shares a key with a smaller-numbered one, the center."""
+    def shared(self) -> DataFrame:
+        """``key`` and ``node`` of the sets that share a key with another."""
         rows = self.sketched.select("node", F.explode("keys").alias("key"))
         by_key = Window.partitionBy("key").orderBy("node").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return rows.select("key", F.first("node").over(by_key).alias("center"), "node").where("center != node")
+        later = rows.select("key", F.first("node").over(by_key).alias("least"), "node").where("least != node").distinct().checkpoint()
+        return later.select("key", "node").unionByName(later.select("key", F.col("least").alias("node")).distinct())
+
+    def stars(self, shared: DataFrame) -> DataFrame:
+        """``key``, ``center`` and ``node``: the members of each key with the one to compare them with.
+
+        The center is the set that meets most others over all its keys: in a
+        group of near copies, the text from which the others were made.
+        """
+        met = shared.groupBy("key").agg(F.count(F.lit(1)).alias("members"))
+        weight = shared.join(met, "key").groupBy("node").agg(F.sum("members").alias("weight"))
+        center = shared.join(weight, "node").groupBy("key").agg(F.max_by("node", F.struct("weight", "node")).alias("center"))
+        return shared.join(center, "key").where("center != node")
 
     def links(self, pairs: DataFrame) -> DataFrame:
         """``a`` and ``b``: the document ids of those pairs of sets that are similar enough."""
@@ -190,18 +235,15 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent
     other than ``doc_id`` and ``text`` are not read.
     """
     join = _Join(docs, shingle_words, percent)
-    stars = join.stars().checkpoint()
+    stars = join.stars(join.shared()).checkpoint()
     links = join.links(stars.select(F.col("center").alias("x"), F.col("node").alias("y")))
 
-    # Sets that share a key but are not yet connected. The largest component
-    # of a key needs no comparison within itself.
+    # Sets that met the same center but are not yet connected. The largest
+    # component needs no comparison within itself.
     found = component_labels(links).withColumnRenamed("v", "doc_id")
-    label = join.nodes.select("node", "doc_id").join(found, "doc_id", "left").select("node", F.coalesce("component", "doc_id").alias("component"))
-    open_keys = stars.join(label, "node").join(label.select(F.col("node").alias("center"), F.col("component").alias("c")), "center").where("component != c").select("key").distinct()
-    members = stars.join(open_keys, "key", "left_semi").select("key", "node").distinct().join(label, "node").checkpoint()
-    largest = members.groupBy("key", "component").count().groupBy("key").agg(F.max_by("component", F.struct("count", "component")).alias("largest"))
-    apart = members.join(largest, "key").where("component != largest").select("key", F.col("node").alias("x"), F.col("component").alias("c"))
-    pairs = apart.join(members, "key").where("component != c").select(F.least("x", "node").alias("x"), F.greatest("x", "node").alias("y"))
+    label = join.nodes.join(found, "doc_id", "left").select("node", "n", "bits", F.coalesce("component", "doc_id").alias("component"))
+    members = stars.select("center", "node").distinct().join(label, "node").checkpoint()
+    pairs = _apart(members, percent)
     more = join.links(pairs)
 
     if not more.isEmpty():
