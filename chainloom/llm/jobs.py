@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainloom.llm import copies, pieces, quality, secrets, similar
+from chainloom.llm import copies, language, packing, personal, pieces, quality, secrets, similar
 from chainloom.llm.text import spans_text
 
 
@@ -53,3 +53,30 @@ def find_copies(spark: SparkSession, folder: str) -> DataFrame:
 def link_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near duplicates of every document: four-word shingles, 85 % in common."""
     return similar.near_duplicates(_documents(spark, folder), shingle_words=4, percent=85)
+
+
+def pack_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's pieces in sequences of 1024 tokens, similar documents side by side."""
+    return packing.pack(_documents(spark, folder))
+
+
+def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, by a model that three quarters of the labelled ones teach.
+
+    ``held_out`` marks the quarter that it never sees.
+    """
+    docs = _documents(spark, folder)
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = language.learn(docs.where(~held_out))
+    return language.identify(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "spans")
+
+
+def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts of the plain kinds, a digest of their spans, and all spans."""
+    found = personal.find_personal_data(_documents(spark, folder))
+    return found.select(
+        "doc_id",
+        *(F.size(_of_kind("spans", k)).cast("long").alias(f"n_{k}") for k in personal.BASE),
+        F.sha2(spans_text(F.filter("spans", lambda s: s["kind"].isin(*personal.BASE))), 256).alias("base_sha256"),
+        spans_text(F.col("spans")).alias("spans"),
+    )
