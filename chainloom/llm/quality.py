@@ -19,7 +19,7 @@ from chainloom.llm.text import BLANK, whole_text, words
 SYMBOLS = "#*$%&|<>"
 #: Rows whose texts the driver holds to order the rules, and how often each is judged for one timing.
 SAMPLE_ROWS = 200
-REPEATS = 10
+REPEATS = 5
 
 
 def symbol_count(text: Column) -> Column:
@@ -112,7 +112,7 @@ def order_rules(docs: DataFrame, rules: dict[str, Column], sample_rows: int = SA
     The driver takes ``sample_rows`` texts, judges them by each rule alone
     and times that, less the time of a rule that does nothing.
     """
-    sample = docs.sparkSession.createDataFrame(docs.select("text").take(sample_rows), "text string")
+    sample = docs.sparkSession.createDataFrame(docs.select("text").take(sample_rows), "text string").coalesce(1)
     sample = sample.select("text", F.explode(F.sequence(F.lit(1), F.lit(REPEATS))).alias("n"))
 
     def judged(rule: Column) -> tuple[float, int]:
@@ -158,5 +158,6 @@ def judge(docs: DataFrame) -> DataFrame:
 
 def keep_good(docs: DataFrame) -> DataFrame:
     """The documents that pass every rule, with all their columns."""
-    good = judge(docs).where("kept").select("doc_id").distinct()
+    # a filter on the verdict itself would be pushed below the figures and compute them anew for every word
+    good = judge(docs).groupBy("doc_id").agg(F.bool_or("kept").alias("kept")).where("kept")
     return docs.join(good, "doc_id", "left_semi").select(docs.columns)
