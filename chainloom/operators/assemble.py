@@ -108,7 +108,7 @@ def assemble_transactions(docs: DataFrame, catalog: DataFrame) -> DataFrame:
         F.struct(
             _log_key(F.col("tx_hash"), F.col("log_index"), F.col("lg.logIndex")).alias("key"),
             F.struct(
-                "type", F.col("log_index").cast("int").alias("index"), "removed", "contract", "signature", "name",
+                "type", F.col("log_index").try_cast("int").alias("index"), "removed", "contract", "signature", "name",
                 "attributes", "topics", "data", "decode_error",
             ).alias("value"),
         ),
@@ -121,7 +121,7 @@ def assemble_transactions(docs: DataFrame, catalog: DataFrame) -> DataFrame:
     calls_in = g.select(
         "path", "line_no", "block_number", "tx_hash", "tx_success", "_entries",
         F.lit(0).alias("position"),
-        hex_to_long(F.col("tx.transactionIndex")).cast("int").alias("index"),
+        hex_to_long(F.col("tx.transactionIndex")).try_cast("int").alias("index"),
         F.lower(F.col("tx.from")).alias("origin_from"),
         F.lower(F.col("tx.to")).alias("to_address"),
         F.col("tx.input").alias("input"),

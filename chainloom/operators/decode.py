@@ -109,14 +109,15 @@ def _native_values(params: Column) -> Column:
 
     def convert(x):
         content = F.substring(d, (x["off"] + 32) * 2 + 1, x["ln"] * 2)
-        dyn_value = F.when(x["kind"] == "string", F.decode(F.unhex(content), "UTF-8")).otherwise(
-            F.concat(F.lit("0x"), content))
+        text = F.try_validate_utf8(F.unhex(content).cast("string"))
+        dyn_value = F.when(x["kind"] == "string", text).otherwise(F.concat(F.lit("0x"), content))
         error = (
             F.when(x["missing"], F.lit("missing topic"))
             .when(~x["indexed"] & ~F.col("_dok"), F.lit("data is not hex"))
             .when(~x["wok"], F.lit("data too short"))
             .when(x["dyn"] & (x["off"] + 32 > nb), F.lit("offset out of range"))
             .when(x["dyn"] & (x["off"] + 32 + x["ln"] > nb), F.lit("length out of range"))
+            .when((x["kind"] == "string") & x["dyn"] & text.isNull(), F.lit("text is not UTF-8"))
         )
         value = F.when(error.isNull(), F.when(x["dyn"], dyn_value).otherwise(
             _decode_word(x["kind"], x["type"], x["w"])))
@@ -151,9 +152,14 @@ def _decode_columns(df: DataFrame, matched: Column, params: Column, nested: Colu
     df = df.withColumn("_vals", F.when(matched, _native_values(params)))
     native_err = F.try_element_at(F.filter("_vals", lambda v: v["error"].isNotNull()), F.lit(1))["error"]
     df = df.withColumn("_nerr", native_err)
+    # a generated name can repeat a declared one; the later parameter wins, as map keys are unique
+    names = F.transform("_vals", lambda v: v["name"])
+    last_of_name = F.when(F.size(F.array_distinct(names)) == F.size(names), F.col("_vals")).otherwise(
+        F.filter("_vals", lambda v, i: ~F.array_contains(F.slice(names, i + 2, F.size(names)), v["name"]))
+    )
     native = F.struct(
         F.when(F.col("_nerr").isNull(), F.map_from_entries(
-            F.transform("_vals", lambda v: F.struct(v["name"], v["value"]))
+            F.transform(last_of_name, lambda v: F.struct(v["name"], v["value"]))
         )).alias("args"),
         F.col("_nerr").alias("error"),
     )

@@ -82,9 +82,20 @@ def distinct_documents(block_files: DataFrame) -> DataFrame:
     )
 
 
+LAST_ITEM = "end of document"
+
+
 def parse_documents(docs: DataFrame) -> DataFrame:
-    """Add ``doc``: the body as VARIANT, null when not JSON or keys repeat."""
-    return docs.withColumn("doc", F.try_parse_json("body"))
+    """Add ``doc``: the body as VARIANT, null when not one JSON value or when keys repeat.
+
+    The JSON parser ignores whatever follows the first value. So the body is
+    parsed as the first item of an array whose second and last item is known.
+    """
+    items = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(f',"{LAST_ITEM}"]')))
+    alone = F.try_variant_get("_items", "$[1]", "string") == LAST_ITEM
+    return docs.withColumn("_items", items).withColumn(
+        "doc", F.when(alone, F.try_variant_get("_items", "$[0]", "variant"))
+    ).drop("_items")
 
 
 def _field_error(elem: Column, where: Column, key: str, kind: str, nullable: bool,

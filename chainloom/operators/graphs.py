@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 from chainloom.functions.hexcodec import ZERO_ADDRESS
 from chainloom.session import ensure_checkpoint_dir
 
-MAX_ROUNDS = 200
-
 
 def _cut(df: DataFrame) -> DataFrame:
     ensure_checkpoint_dir(df.sparkSession)
@@ -98,48 +96,57 @@ def _token_key(nft, nid):
     return F.concat_ws(":", nft, nid)
 
 
+def _follow(edges: DataFrame) -> DataFrame:
+    """Where each ``src`` ends and after how many edges, by pointer doubling.
+
+    ``edges`` has one row per ``src`` with its ``dst``. Each round doubles the
+    distance covered, so a chain of n edges takes log2(n) rounds. Ids whose
+    walk never ends have gone round a cycle by then; they come back with
+    ``ends`` false and some id on their cycle.
+    """
+    jumps = _cut(edges.select("src", "dst", F.lit(1).cast("bigint").alias("depth")))
+    limit = jumps.count()
+    while True:
+        ahead = jumps.select(F.col("src").alias("dst"), F.col("dst").alias("next"), F.col("depth").alias("more"))
+        jumps = _cut(jumps.join(ahead, "dst", "left").select(
+            "src", F.coalesce("next", "dst").alias("dst"),
+            (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), F.col("next").isNull().alias("ends"),
+        ))
+        # a walk longer than all edges together repeats itself
+        if jumps.where(~F.col("ends") & (F.col("depth") <= limit)).isEmpty():
+            return jumps
+
+
 def token_lineage(upgrades: DataFrame) -> DataFrame:
     """Follow upgrade chains from each original token to its final descendant.
 
     Edges run from the burned token to the minted one. A token with several
     outgoing edges follows the earliest (block time, then tx hash). Roots are
     tokens that are sources but never targets. A walk stops where no edge
-    leaves or on reaching a token it already visited. One round advances
-    every open walk by one edge.
+    leaves; one that enters a cycle goes round it once and stops at the token
+    where it came in.
     """
     e = upgrades.select(
         _token_key("from_nft", "from_id").alias("src"), "from_nft", "from_id",
         _token_key("to_nft", "to_id").alias("dst"), "to_nft", "to_id", "timestamp", "tx_hash",
     )
-    nxt = e.groupBy("src").agg(
-        F.min_by(F.struct("dst", "to_nft", "to_id"), F.struct("timestamp", "tx_hash")).alias("n")
-    ).select("src", F.col("n.dst").alias("dst"), F.col("n.to_nft").alias("to_nft"), F.col("n.to_id").alias("to_id"))
-    nxt = _cut(nxt)
-    targets = e.select(F.col("dst").alias("src")).distinct()
-    roots = e.select("src", "from_nft", "from_id").distinct().join(targets, "src", "left_anti")
-    walk = roots.select(
-        F.col("from_nft").alias("root_nft"), F.col("from_id").alias("root_id"),
-        F.col("src").alias("cur"), F.col("from_nft").alias("final_nft"), F.col("from_id").alias("final_id"),
-        F.lit(0).alias("depth"), F.array("src").alias("seen"), F.lit(True).alias("open"),
+    nxt = _cut(e.groupBy("src").agg(F.min_by("dst", F.struct("timestamp", "tx_hash")).alias("dst")))
+    walks = _follow(nxt)
+    # Walks without an end all land on cycles, and every token of a cycle is landed on from within it.
+    around = walks.where(~F.col("ends")).select(F.col("dst").alias("src")).distinct()
+    cycle_edges = nxt.join(around, "src", "left_semi")
+    cycles = component_labels(cycle_edges.select(F.col("src").alias("a"), F.col("dst").alias("b")))
+    lengths = cycles.groupBy("component").agg(F.count(F.lit(1)).alias("length"))
+    entry = around.join(cycles.withColumnRenamed("v", "src"), "src", "left").join(lengths, "component", "left").select(
+        F.col("src").alias("dst"), F.coalesce("length", F.lit(1)).alias("length")
+    )
+    reached = _follow(nxt.join(around, "src", "left_anti")).join(entry, "dst", "left")
+    names = e.select(F.col("dst"), F.col("to_nft").alias("final_nft"), F.col("to_id").alias("final_id")).dropDuplicates(["dst"])
+    roots = e.select("src", "from_nft", "from_id").distinct().join(e.select(F.col("dst").alias("src")), "src", "left_anti")
+    return roots.join(reached, "src").join(names, "dst").select(
+        F.col("from_nft").alias("root_nft"), F.col("from_id").alias("root_id"), "final_nft", "final_id",
+        (F.col("depth") + F.coalesce("length", F.lit(0))).cast("int").alias("depth"),
     )
-    walk = _cut(walk)
-    for _ in range(MAX_ROUNDS):
-        j = walk.join(nxt, (walk["cur"] == nxt["src"]) & walk["open"], "left")
-        step = F.col("dst").isNotNull()
-        repeated = step & F.array_contains(F.col("seen"), F.col("dst"))
-        walk2 = j.select(
-            "root_nft", "root_id",
-            F.when(step, F.col("dst")).otherwise(F.col("cur")).alias("cur"),
-            F.when(step, F.col("to_nft")).otherwise(F.col("final_nft")).alias("final_nft"),
-            F.when(step, F.col("to_id")).otherwise(F.col("final_id")).alias("final_id"),
-            F.when(step, F.col("depth") + 1).otherwise(F.col("depth")).alias("depth"),
-            F.when(step, F.array_append("seen", "dst")).otherwise(F.col("seen")).alias("seen"),
-            (step & ~repeated).alias("open"),
-        )
-        walk = _cut(walk2)
-        if walk.where("open").limit(1).count() == 0:
-            break
-    return walk.select("root_nft", "root_id", "final_nft", "final_id", F.col("depth").cast("int").alias("depth"))
 
 
 def wash_trade_rings(trades: DataFrame) -> DataFrame:

@@ -60,21 +60,30 @@ def document_block_number(path, line_no, doc) -> F.Column:
 def evaluate_documents(docs: DataFrame, decoded_numbers: DataFrame | None, force: bool) -> DataFrame:
     """Per distinct document: block number, skip flag, first failing stage and error.
 
-    ``docs`` has path, line_no, body, landed_at. ``decoded_numbers`` lists
-    blocks already decoded; they are skipped unless ``force``.
+    ``docs`` has path, line_no, body, landed_at and, in a rerun of chosen
+    blocks, ``wanted``, the block the document is processed for.
+    ``decoded_numbers`` lists blocks already decoded; they are skipped unless
+    ``force``. Object names are matched by the path's number and stored
+    blocks (``stored`` true) by the payload's, under which they are stored.
+    ``ledger_number`` is the block whose status the document decides.
     """
+    if "wanted" not in docs.columns:
+        docs = docs.withColumn("wanted", F.lit(None).cast("bigint"))
     p = parse_documents(docs)
     doc = F.col("doc")
     blk = typed_block(doc)
     x = p.select(
         "path", "line_no", "body", "landed_at", "doc",
         document_block_number(F.col("path"), F.col("line_no"), doc).alias("block_number"),
-        payload_block_number(doc).alias("payload_number"),
-    )
+        payload_block_number(doc).alias("payload_number"), "wanted",
+    ).withColumn("ledger_number", F.coalesce("wanted", "payload_number", "block_number"))
     if not force and decoded_numbers is not None:
-        dn = decoded_numbers.select("block_number").distinct().withColumn("_decoded", F.lit(True))
-        x = x.join(dn, "block_number", "left")
-        skip = F.coalesce(F.col("_decoded"), F.lit(False))
+        named = decoded_numbers.where(~F.col("stored")).select("block_number", F.lit(True).alias("_named")).distinct()
+        stored = decoded_numbers.where("stored").select(
+            F.col("block_number").alias("payload_number"), F.lit(True).alias("_stored")
+        ).distinct()
+        x = x.join(named, "block_number", "left").join(stored, "payload_number", "left")
+        skip = F.coalesce("_named", "_stored", F.lit(False))
     else:
         skip = F.lit(False)
     empty = F.coalesce(F.length("body") == 0, F.lit(True))
@@ -93,20 +102,20 @@ def evaluate_documents(docs: DataFrame, decoded_numbers: DataFrame | None, force
         .when(d_err.isNotNull(), d_err)
     )
     return x.select(
-        "path", "line_no", "landed_at", "block_number", "payload_number",
+        "path", "line_no", "landed_at", "block_number", "payload_number", "ledger_number",
         skip.alias("skipped"), stage.alias("stage"), error.alias("error"),
         F.when(~skip & stage.isNull(), doc).alias("doc"),
     )
 
 
 def _decodable(evaluated: DataFrame) -> DataFrame:
-    """Documents that passed every check before storage, as typed documents."""
+    """Documents that passed every check before storage, as typed documents under their payload's block number."""
     from chainloom.functions.hexcodec import hex_to_timestamp
 
     ok = evaluated.where(~F.col("skipped") & F.col("stage").isNull())
     blk = typed_block(F.col("doc"))
     return ok.select(
-        "path", "line_no", "block_number",
+        "path", "line_no", F.col("payload_number").alias("block_number"),
         hex_to_timestamp(blk["timestamp"]).alias("block_timestamp"),
         blk.alias("blk"),
     )
@@ -128,7 +137,7 @@ def process_documents(spark: SparkSession, docs: DataFrame, catalog: DataFrame,
         now = F.lit(started).cast("timestamp")
         attempted = ev.where(~F.col("skipped"))
         store.append_ledger(attempted.select(
-            "block_number", F.col("path").alias("gcs_path"), F.lit("processing").alias("status"),
+            F.col("ledger_number").alias("block_number"), F.col("path").alias("gcs_path"), F.lit("processing").alias("status"),
             F.lit(None).cast("string").alias("errors"), now.alias("created_at"), now.alias("updated_at"),
             F.lit(run_id).alias("run_id"), F.lit(1).alias("seq"),
         ))
@@ -154,13 +163,14 @@ def process_documents(spark: SparkSession, docs: DataFrame, catalog: DataFrame,
             error.alias("error"),
             (F.col("payload_number").isNotNull()
              & ~F.col("payload_number").eqNullSafe(F.col("block_number"))).alias("path_mismatch"),
+            "ledger_number",
         )
         out_path = store.run_path(run_id, "outcomes")
         out.write.mode("errorifexists").parquet(out_path)
         outcomes = spark.read.parquet(out_path)
         finished = F.lit(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)).cast("timestamp")
         store.append_ledger(outcomes.where(F.col("outcome") != "skipped").select(
-            "block_number", F.col("path").alias("gcs_path"), F.col("outcome").alias("status"),
+            F.col("ledger_number").alias("block_number"), F.col("path").alias("gcs_path"), F.col("outcome").alias("status"),
             F.when(F.col("stage").isNotNull(), F.concat_ws(": ", "stage", "error")).alias("errors"),
             now.alias("created_at"), finished.alias("updated_at"),
             F.lit(run_id).alias("run_id"), F.lit(2).alias("seq"),
@@ -212,10 +222,10 @@ def outcome_summary(entries: DataFrame, duration_seconds: float) -> DataFrame:
 
 
 def already_decoded(object_catalog: DataFrame, bucket_objects: DataFrame, store: BlockStore) -> DataFrame:
-    """Block numbers decoded per the catalog, the latest listing or the store."""
-    dn = decoded_block_numbers(object_catalog, bucket_objects)
+    """Block numbers decoded per the catalog or the latest listing, and those ``stored`` by earlier runs."""
+    dn = decoded_block_numbers(object_catalog, bucket_objects).select("block_number", F.lit(False).alias("stored"))
     stored = store.decoded_numbers()
-    return dn if stored is None else dn.unionByName(stored).distinct()
+    return dn if stored is None else dn.unionByName(stored.withColumn("stored", F.lit(True)))
 
 
 def process_blocks(spark: SparkSession, block_files: DataFrame, object_catalog: DataFrame,
@@ -271,9 +281,8 @@ def reprocess_blocks(spark: SparkSession, block_files: DataFrame, ledger: DataFr
     ).select("block_number", "d.*")
     chosen = win.select("path", "line_no", "body", "landed_at", F.col("block_number").alias("wanted"))
     run_id = new_run_id()
-    _, outcomes = process_documents(spark, chosen.drop("wanted"), catalog, store, None, force, run_id)
-    by_doc = outcomes.join(chosen.select("path", "line_no", "wanted"), ["path", "line_no"])
-    per_block = by_doc.select(F.col("wanted").alias("block_number"), "outcome", "stage", "error")
+    _, outcomes = process_documents(spark, chosen, catalog, store, None, force, run_id)
+    per_block = outcomes.select(F.col("ledger_number").alias("block_number"), "outcome", "stage", "error")
     j = req.join(known.select("block_number").withColumn("_known", F.lit(True)), "block_number", "left").join(
         per_block, "block_number", "left"
     )
@@ -289,7 +298,7 @@ def reprocess_blocks(spark: SparkSession, block_files: DataFrame, ledger: DataFr
     )
     out_path = store.run_path(run_id, "reprocess")
     res.write.mode("errorifexists").parquet(out_path)
-    missing = res.where(F.col("found") & (F.col("stage") == "download"))
+    missing = res.where(F.col("found") & (F.col("error") == "no stored document"))
     store.append_ledger(missing.select(
         "block_number", F.lit(None).cast("string").alias("gcs_path"), F.lit("invalid").alias("status"),
         F.lit("download: no stored document").alias("errors"), F.current_timestamp().alias("created_at"),

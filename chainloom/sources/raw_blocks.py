@@ -7,7 +7,7 @@ row with ``error`` set so the failure travels with the data.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainloom.operators.documents import distinct_documents
@@ -19,14 +19,22 @@ def read_text_objects(spark, path: str, recursive: bool = True) -> DataFrame:
     Each line of a file is one document, so JSON-Lines objects holding many
     blocks and single-document files read alike; ``line_no`` counts from 0.
     """
-    df = (
+    lines = (
         spark.read.option("recursiveFileLookup", str(recursive).lower())
         .text(path)
         .select(F.col("_metadata.file_path").alias("path"),
                 F.col("_metadata.file_modification_time").alias("landed_at"),
-                F.col("value").alias("body"))
+                F.col("value").alias("body"),
+                F.col("_metadata.file_block_start").alias("split"),
+                F.monotonically_increasing_id().alias("row"))
+    )
+    # A split's rows are numbered in a row. Its first line follows the lines of the file's earlier splits.
+    splits = lines.groupBy("path", "split").agg(F.min("row").alias("first"), F.count(F.lit(1)).alias("n"))
+    earlier = Window.partitionBy("path").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select("path", "split", (F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first")).alias("offset"))
+    return lines.join(offsets, ["path", "split"]).select(
+        "path", (F.col("row") + F.col("offset")).cast("int").alias("line_no"), "body", "landed_at"
     )
-    return df.select("path", F.lit(0).alias("line_no"), "body", "landed_at")
 
 
 def read_raw_blocks(block_files: DataFrame, paths: DataFrame) -> DataFrame:

@@ -121,7 +121,8 @@ class BlockStore:
         allrows = b.unionByName(log)
         g = allrows.groupBy("block_number").agg(
             F.max_by(F.struct("gcs_path", "status", "errors", "updated_at"),
-                     F.struct("run_id", "seq", "updated_at")).alias("_l"),
+                     # of a block's documents in one run, a valid one decides, then the greatest path
+                     F.struct("run_id", "seq", "updated_at", F.col("status") == "valid", "gcs_path")).alias("_l"),
             F.min("created_at").alias("created_at"),
         )
         return g.select(

@@ -25,8 +25,10 @@ def setup(spark, data_dir):
     empty_txs = json.loads(block_doc(17, 1772323212, []))
     bad_hex = json.loads(good)
     bad_hex["timestamp"] = "0xzz"
+    bad_hex["block"] = hex(18)
     missing = json.loads(good)
     del missing["receipts"][0]["logsBloom"]
+    missing["block"] = hex(19)
     rows = [
         ("raw/16.json", 0, good, 1),
         ("raw/17.json", 0, json.dumps(empty_txs), 1),
@@ -98,7 +100,22 @@ def test_storage_listing_and_document_export(spark, setup):
     ix.store.export_documents(out)
     lines = spark.read.text(out).collect()
     docs = [json.loads(r["value"]) for r in lines]
-    assert {d["block_number"] for d in docs} == {2, 16}
+    assert {d["block_number"] for d in docs} == {16}
     listed = list_storage_objects(spark, out, with_md5=True).collect()
     assert listed and all(r["size"] > 0 for r in listed if r["name"].endswith(".json"))
     assert all(len(r["md5_hash"]) == 24 for r in listed)
+
+
+def test_blocks_keep_their_own_number_and_faults(spark, setup):
+    """Stream-named files share the path number 2; their payloads name different blocks."""
+    ix, cat, objs = setup
+    transfer = [{"hash": txhash(5), "from": A, "to": V1, "logs": [nft_transfer(V1, A, B, 5)]}]
+    oversized = json.loads(block_doc(32, 1772323300, transfer))
+    oversized["transactions"][0]["transactionIndex"] = "0xffffffff"
+    rows = [("raw/stream_1_v2.json", 0, block_doc(31, 1772323300, transfer)), ("raw/stream_2_v2.json", 0, json.dumps(oversized))]
+    files = spark.createDataFrame(rows, "path string, line_no int, body string").withColumn("landed_at", F.current_timestamp())
+    first = pipeline.process_blocks(spark, files.where("path like '%_1_%'"), cat, objs, ix.catalog, ix.store)
+    assert [r["outcome"] for r in first.collect()] == ["valid"]
+    second = {r["path"]: r["outcome"] for r in pipeline.process_blocks(spark, files, cat, objs, ix.catalog, ix.store).collect()}
+    assert second == {"raw/stream_1_v2.json": "skipped", "raw/stream_2_v2.json": "valid"}
+    assert {r["block_number"] for r in ix.store.read_decoded().collect()} == {31, 32}
