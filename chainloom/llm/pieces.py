@@ -27,6 +27,8 @@ MARK = "▁"
 MODEL = "piece_bpe_32k.model"
 #: Distinct words a task remembers between batches before it starts afresh.
 REMEMBERED = 200_000
+#: Texts whose words are in memory at once.
+TEXTS = 500
 
 _marked_word = re.compile(f"{MARK}+[^{MARK}]*")
 
@@ -63,10 +65,11 @@ def pieces(text: Column, model_path: str | None = None) -> Column:
         model = _model(model_path or os.path.join(os.environ["TOKENIZER_DIR"], MODEL))
         table: dict[str, list[int]] = {}
         for batch in batches:
-            if len(table) > REMEMBERED:
-                table.clear()
-            ids = encode_batch(model, list(batch), table)
-            yield pd.DataFrame({"ids": ids, "decoded": model.decode(ids, num_threads=1) if ids else []})
+            for first in range(0, len(batch), TEXTS):
+                if len(table) > REMEMBERED:
+                    table.clear()
+                ids = encode_batch(model, list(batch[first : first + TEXTS]), table)
+                yield pd.DataFrame({"ids": ids, "decoded": model.decode(ids, num_threads=1)})
 
     return encoded(text)
 
