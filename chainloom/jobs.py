@@ -106,7 +106,7 @@ def enrich_with_contracts(spark: SparkSession, folder: str) -> DataFrame:
         F.col("address"), F.lit(True).alias("known"), F.col("name").alias("contract_name"), "protocol",
         F.col("type").alias("contract_type"), "group_name",
     )
-    j = ix.logs.join(F.broadcast(reg), "address", "left")
+    j = ix.logs.join(reg, "address", "left")
     return j.select(
         "block_number", "tx_hash", "log_index", "address", F.coalesce("known", F.lit(False)).alias("known"),
         "contract_name", "protocol", "contract_type", "group_name",
@@ -473,24 +473,23 @@ def reprocess_blocks(spark: SparkSession, folder: str, limit: int = 100) -> Data
 
 
 def run_backfill(spark: SparkSession, folder: str) -> DataFrame:
-    """Backfill every raw catalog object in the ledger's block range, in batches of 100."""
+    """Backfill every raw object of the catalog, in batches of 100."""
     ix = Indexer(spark, folder)
     t = ix.tables
-    lo, hi = ix.ledger_bounds()
     rows, _ = pipeline.run_backfill(
         spark, t.block_files, t.bucket_objects, t.object_catalog, t.block_ledger, t.worklists, ix.catalog,
-        ix.store, {"range": {"min_block": lo, "max_block": hi}},
+        ix.store, {"range": {}},
     )
     return rows
 
 
 def run_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Totals of that backfill, per batch and overall."""
     ix = Indexer(spark, folder)
     t = ix.tables
-    lo, hi = ix.ledger_bounds()
     _, summary = pipeline.run_backfill(
         spark, t.block_files, t.bucket_objects, t.object_catalog, t.block_ledger, t.worklists, ix.catalog,
-        ix.store, {"range": {"min_block": lo, "max_block": hi}},
+        ix.store, {"range": {}},
     )
     return summary
 
@@ -559,7 +558,7 @@ def stream_decoded_logs(spark: SparkSession, folder: str) -> DataFrame:
 def stream_hourly_trade_volume(spark: SparkSession, folder: str) -> DataFrame:
     ix = Indexer(spark, folder)
     return streams.stream_hourly_trade_volume(
-        spark, ix.tables, _stream_root(spark, "hourly_volume"), ix.catalog, events.trade_rules(spark)
+        spark, ix.tables, _stream_root(spark, "hourly_volume"), ix.catalog
     )
 
 

@@ -43,7 +43,7 @@ def contract_event_summary(decoded_logs: DataFrame, registry: DataFrame) -> Data
     names = registry.where(F.col("reject_reason").isNull()).select(
         F.col("address").alias("contract"), F.col("name").alias("contract_name")
     )
-    j = logs.join(F.broadcast(names), "contract")
+    j = logs.join(names, "contract")
     raw = F.col("price_text")
     value = raw.try_cast("decimal(38,0)")
     return j.groupBy("contract_name", F.col("name").alias("event_name")).agg(
@@ -58,7 +58,7 @@ def decode_coverage(decoded_logs: DataFrame, registry: DataFrame) -> DataFrame:
     logs = _once_per_log(decoded_logs.select(
         "tx_hash", "log_index", "block_number", "contract", "type", "decode_error"))
     reg = registry.select(F.col("address").alias("contract")).distinct().withColumn("_reg", F.lit(True))
-    j = logs.join(F.broadcast(reg), "contract", "left")
+    j = logs.join(reg, "contract", "left")
     registered = F.coalesce(F.col("_reg"), F.lit(False))
     enc = F.col("type") == "encoded"
     g = j.groupBy("contract").agg(
@@ -81,7 +81,7 @@ def unknown_selectors(decoded_calls: DataFrame, registry: DataFrame) -> DataFram
     g = cheap.select("to_address", sel.alias("selector"), "block_number", "tx_hash").groupBy(
         "to_address", "selector").agg(F.count_distinct("block_number", "tx_hash").alias("calls")).where(
         F.col("selector").isNotNull())
-    j = g.join(F.broadcast(reg), "to_address", "left")
+    j = g.join(reg, "to_address", "left")
     return j.select(
         "to_address", "selector", "calls", F.coalesce(F.col("_reg"), F.lit(False)).alias("registered")
     ).orderBy(F.col("calls").desc(), "to_address", "selector")

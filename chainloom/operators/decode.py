@@ -23,7 +23,7 @@ from chainloom.functions.hexcodec import (
     word_to_int_text,
     word_to_uint_text,
 )
-from chainloom.operators.signatures import catalog_for_join, event_catalog, function_catalog
+from chainloom.operators.signatures import event_catalog, function_catalog
 
 DECODE_LOG_COLUMNS = [
     "block_number", "tx_hash", "log_index", "contract", "type", "signature", "name",
@@ -187,9 +187,8 @@ def decode_logs(logs: DataFrame, catalog: DataFrame) -> DataFrame:
     kept; ``decode_error`` says why when an event matched but its data did
     not fit. ``signature`` is topic0. Extra input columns are kept.
     """
-    ev_cat = event_catalog(catalog)
-    use_python = _has_nested(ev_cat)
-    ev = catalog_for_join(ev_cat)
+    ev = event_catalog(catalog)
+    use_python = _has_nested(ev)
     j = logs.join(
         ev,
         (F.col("address") == F.col("ev_address"))
@@ -226,9 +225,8 @@ def decode_calls(transactions: DataFrame, catalog: DataFrame) -> DataFrame:
     ``0x``, a function has the input's 4-byte selector and the arguments fit
     the ABI layout. Otherwise encoded with ``data`` the input.
     """
-    fn_cat = function_catalog(catalog)
-    use_python = _has_nested(fn_cat)
-    fn = catalog_for_join(fn_cat)
+    fn = function_catalog(catalog)
+    use_python = _has_nested(fn)
     sel = F.lower(F.substring("input", 1, 10))
     j = transactions.withColumn("_sel", F.when(F.length("input") >= 10, sel)).join(
         fn,

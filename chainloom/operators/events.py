@@ -12,16 +12,15 @@ Kept logs are decoded logs of documents that process cleanly, without
 removed logs or logs of reverted transactions, each ``(tx_hash, log_index)``
 once. Marketplace events map to trades through a small rule table (event
 name to direction and attribute names), so another marketplace can be
-followed without code changes; rule tables, like the registry's token and
-upgrader addresses, are configuration of bounded size and are inlined into
-the plan as literals.
+followed without code changes. The rules and the registry's token and upgrader
+addresses are configuration and stand in the plan as literals.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chainloom.functions.hexcodec import ZERO_ADDRESS
@@ -38,17 +37,10 @@ DEFAULT_TRADE_RULES = [
     ("OfferTaken", "sell", None, "seller", "collection", "tokenId", "price"),
     ("Redeemed", "buy", None, None, "collection", "tokenId", "price"),
 ]
-TRADE_RULE_SCHEMA = (
-    "event_name string, direction string, buyer_attr string, seller_attr string, "
-    "collection_attr string, token_attr string, price_attr string"
-)
 
 # Default royalty rules: event name, attribute of the collection, token id,
 # amount and receiver.
 DEFAULT_ROYALTY_RULES = [("RoyaltyPaid", "collection", "tokenId", "amount", "receiver")]
-ROYALTY_RULE_SCHEMA = (
-    "event_name string, collection_attr string, token_attr string, amount_attr string, receiver_attr string"
-)
 
 UPGRADER_TYPE = "Upgrader"
 TOKEN_TYPE = "Token"
@@ -56,18 +48,6 @@ UPGRADE_PRICE_ATTR = "amountPaid"
 
 EVENT_KINDS = ("transfer", "mint", "trade", "royalty", "upgrade")
 
-# Rule tables and address lists are configuration; larger ones are refused
-# rather than inlined into plans.
-MAX_INLINE_ROWS = 10_000
-
-
-def trade_rules(spark: SparkSession, rules=None) -> DataFrame:
-    return spark.createDataFrame(rules or DEFAULT_TRADE_RULES, TRADE_RULE_SCHEMA)
-
-
-def royalty_rules(spark: SparkSession, rules=None) -> DataFrame:
-    return spark.createDataFrame(rules or DEFAULT_ROYALTY_RULES, ROYALTY_RULE_SCHEMA)
-
 
 @dataclass(frozen=True)
 class EventRules:
@@ -79,32 +59,20 @@ class EventRules:
     upgraders: list[str]
 
 
-def _collect_bounded(df: DataFrame) -> list:
-    rows = df.limit(MAX_INLINE_ROWS + 1).collect()
-    if len(rows) > MAX_INLINE_ROWS:
-        raise ValueError("rule table too large to inline into plans")
-    return rows
-
-
-def event_rules(registry: DataFrame, trades: DataFrame, royalties: DataFrame) -> EventRules:
-    """Collect the (bounded) rule tables and the registry's token and upgrader addresses."""
-    def addresses(kind):
-        sel = registry.where(F.col("type") == kind).select(F.lower("address").alias("a")).distinct()
-        return sorted(r["a"] for r in _collect_bounded(sel))
-
-    return EventRules(
-        trade=[tuple(r) for r in _collect_bounded(trades)],
-        royalty=[tuple(r) for r in _collect_bounded(royalties)],
-        tokens=addresses(TOKEN_TYPE),
-        upgraders=addresses(UPGRADER_TYPE),
-    )
+def event_rules(registry: DataFrame, trade: list[tuple] = DEFAULT_TRADE_RULES,
+                royalty: list[tuple] = DEFAULT_ROYALTY_RULES) -> EventRules:
+    """The rules with the token and upgrader addresses of the registry file."""
+    rows = registry.where(F.col("type").isin(TOKEN_TYPE, UPGRADER_TYPE)).select("type", F.lower("address").alias("a")).distinct().collect()
+    addresses = {kind: sorted(r["a"] for r in rows if r["type"] == kind) for kind in (TOKEN_TYPE, UPGRADER_TYPE)}
+    return EventRules(trade, royalty, addresses[TOKEN_TYPE], addresses[UPGRADER_TYPE])
 
 
-def _lit_array(values: list[str]) -> Column:
-    return F.array(*[F.lit(v) for v in values]) if values else F.array().cast("array<string>")
+def one_of(value: Column, values: list[str]) -> Column:
+    """Whether a value is in a list, by a hash lookup; never null."""
+    return F.coalesce(value.isin(values), F.lit(False)) if values else F.lit(False)
 
 
-def _lit_map(rules: list[tuple], fields: list[str]) -> Column:
+def rule_map(rules: list[tuple], fields: list[str]) -> Column:
     """map<event name, struct<fields>> literal of a rule table."""
     if not rules:
         inner = ",".join(f"{f}:string" for f in fields)
@@ -189,9 +157,8 @@ def derive_events(txs: DataFrame, rules: EventRules) -> DataFrame:
     """
     logs = F.col("logs")
     zero = F.lit(ZERO_ADDRESS)
-    tokens, upgraders = _lit_array(rules.tokens), _lit_array(rules.upgraders)
-    trade_map = _lit_map(rules.trade, TRADE_FIELDS)
-    roy_map = _lit_map(rules.royalty, ROYALTY_FIELDS)
+    trade_map = rule_map(rules.trade, TRADE_FIELDS)
+    roy_map = rule_map(rules.royalty, ROYALTY_FIELDS)
 
     transfers = F.transform(
         F.filter(logs, lambda l: (l["name"] == ERC721_TRANSFER) & (l["n_topics"] == ERC721_TRANSFER_TOPICS)),
@@ -203,7 +170,7 @@ def derive_events(txs: DataFrame, rules: EventRules) -> DataFrame:
     )
     payments = F.transform(
         F.filter(logs, lambda l: (l["name"] == ERC721_TRANSFER) & (l["n_topics"] == TOKEN_TRANSFER_TOPICS)
-                 & F.array_contains(tokens, l["contract"])),
+                 & one_of(l["contract"], rules.tokens)),
         lambda l: F.named_struct(F.lit("payee"), F.lower(_attr(l, "to")), F.lit("token"), l["contract"]),
     )
     x = txs.withColumn("transfers", transfers).withColumn("_payments", payments)
@@ -283,7 +250,7 @@ def derive_events(txs: DataFrame, rules: EventRules) -> DataFrame:
     x = x.withColumn("royalties", royalties)
 
     # upgrades: in transactions with an upgrader log, the k-th burn pairs with the k-th mint
-    up_logs = F.filter(logs, lambda l: F.array_contains(upgraders, l["contract"]))
+    up_logs = F.filter(logs, lambda l: one_of(l["contract"], rules.upgraders))
     x = x.withColumn("_up", up_logs)
     paid = F.try_element_at(F.filter(F.transform("_up", lambda l: _amount(_attr(l, UPGRADE_PRICE_ATTR))),
                                      lambda v: v.isNotNull()), F.lit(1))

@@ -6,7 +6,8 @@ any of its logs comes from a watched address (compared lower-cased); the
 transactions of matching receipts are kept with all of those receipts' logs.
 Blocks are handled as VARIANT values inside the row, so the kept documents
 keep every field they arrived with, and the filter is a projection with no
-shuffle. The watchlist is a short array literal taken from the registry.
+shuffle. The watchlist comes from the registry file; each log's address is
+looked up in it by hash.
 """
 
 from __future__ import annotations
@@ -15,25 +16,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chainloom.functions.hexcodec import hex_to_long, hex_to_timestamp
+from chainloom.operators.events import one_of
 
 WATCH_GROUP = "lanternfoxes"
 WATCH_TYPE = "NFT"
-MAX_WATCHLIST = 100_000
 UNREADABLE = "unreadable body"
 
 
 def watchlist_addresses(registry: DataFrame, group: str = WATCH_GROUP, contract_type: str = WATCH_TYPE) -> list[str]:
-    """Lower-cased addresses of one registry group's contracts of one type.
-
-    The registry is a fixed-size configuration table; the list is checked
-    against ``MAX_WATCHLIST`` before it is inlined into plans.
-    """
+    """Lower-cased addresses of one registry group's contracts of one type."""
     rows = (
         registry.where((F.col("group_name") == group) & (F.col("type") == contract_type))
-        .select(F.lower("address").alias("a")).distinct().limit(MAX_WATCHLIST + 1).collect()
+        .select(F.lower("address").alias("a")).distinct().collect()
     )
-    if len(rows) > MAX_WATCHLIST:
-        raise ValueError("watchlist too large to inline; filter with a join instead")
     return sorted(r["a"] for r in rows)
 
 
@@ -46,29 +41,27 @@ def _str(v: Column, path: str) -> Column:
 
 
 def delivery_blocks(deliveries: DataFrame) -> DataFrame:
-    """One row per delivered block (``b`` as VARIANT), or one row with ``error`` per unreadable body."""
+    """One row per delivered block (``b`` as VARIANT), or one row with ``error`` per unreadable body.
+
+    A body without blocks gives one row whose ``b`` is null, which keeps nothing.
+    """
     doc = F.try_parse_json(F.col("body"))
     blocks = F.coalesce(_arr(doc, "$"), _arr(doc, "$.data"))
     x = deliveries.select("delivery_id", blocks.alias("blocks"))
-    readable = x.where(F.col("blocks").isNotNull()).select(
-        "delivery_id", F.posexplode("blocks").alias("block_pos", "b"), F.lit(None).cast("string").alias("error")
-    )
-    unreadable = x.where(F.col("blocks").isNull()).select(
-        "delivery_id", F.lit(None).cast("int").alias("block_pos"), F.lit(None).cast("variant").alias("b"),
-        F.lit(UNREADABLE).alias("error"),
+    return x.select(
+        "delivery_id", F.when(F.col("blocks").isNull(), UNREADABLE).alias("error"),
+        F.posexplode_outer("blocks").alias("block_pos", "b"),
     )
-    return readable.unionByName(unreadable)
 
 
 def filter_block(b: Column, watch: list[str]) -> dict[str, Column]:
     """Kept transactions and matching receipts of one delivered block."""
-    watched = F.array(*[F.lit(a) for a in watch]) if watch else F.array().cast("array<string>")
     rcs = F.coalesce(_arr(b, "$.receipts"), F.array().cast("array<variant>"))
     txs = F.coalesce(_arr(b, "$.block.transactions"), F.array().cast("array<variant>"))
     matched = F.filter(
         rcs,
         lambda r: F.coalesce(
-            F.exists(_arr(r, "$.logs"), lambda lg: F.array_contains(watched, F.lower(_str(lg, "$.address")))),
+            F.exists(_arr(r, "$.logs"), lambda lg: one_of(F.lower(_str(lg, "$.address")), watch)),
             F.lit(False),
         ),
     )

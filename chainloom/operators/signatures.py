@@ -3,8 +3,8 @@
 ``resolve_proxy_abis`` gives a proxy the entries of its implementation's ABI
 as well as its own. ``build_signature_catalog`` adds canonical signatures,
 Keccak hashes and the parameter layout. Both work on the small, fixed-size
-config table; the resulting catalog is the broadcast side of every decoding
-join, and ``catalog_for_join`` checks its size before hinting a broadcast.
+config table. Decoding joins to the resulting catalog; Spark knows its size and
+picks the join.
 """
 
 from __future__ import annotations
@@ -28,10 +28,6 @@ DESCRIPTION_SCHEMA = (
     f"n_inputs:int,anonymous:boolean,nested:boolean,params:{PARAM_SCHEMA},layout_json:string>"
 )
 
-# Catalogs at most this many rows are broadcast to decoding joins; larger
-# ones fall back to a shuffled join.
-BROADCAST_CATALOG_ROWS = 200_000
-
 
 @F.pandas_udf(StringType())
 def _describe(entries: pd.Series) -> pd.Series:
@@ -70,7 +66,7 @@ def resolve_proxy_abis(registry: DataFrame, config_files: DataFrame) -> DataFram
     impl = _entries(
         acc.where(F.col("implementation").isNotNull())
         .select("address", "implementation")
-        .join(F.broadcast(files), F.col("implementation") == F.col("impl_address")),
+        .join(files, F.col("implementation") == F.col("impl_address")),
         "abi",
     ).select("address", "entry_json", F.lit(True).alias("from_implementation"))
     described = (
@@ -101,26 +97,6 @@ def build_signature_catalog(entries: DataFrame) -> DataFrame:
     )
 
 
-def local_catalog(spark, catalog: DataFrame) -> DataFrame:
-    """The catalog as a small local table when its size is within the bound.
-
-    The catalog is built from the fixed-size config table. Within the bound
-    its rows are brought to the driver once and planned as a local relation,
-    so every decoding plan carries a few kilobytes instead of the catalog's
-    own build; beyond it the catalog stays distributed and cached.
-    """
-    rows = catalog.limit(BROADCAST_CATALOG_ROWS + 1).collect()
-    if len(rows) > BROADCAST_CATALOG_ROWS:
-        return catalog.cache()
-    return spark.createDataFrame(rows, catalog.schema)
-
-
-def catalog_for_join(catalog: DataFrame) -> DataFrame:
-    """The catalog as a join side: broadcast when its row count is bounded."""
-    n = catalog.count()
-    return F.broadcast(catalog) if n <= BROADCAST_CATALOG_ROWS else catalog
-
-
 def event_catalog(catalog: DataFrame) -> DataFrame:
     """Events keyed by (address, topic0, n_topics), one entry per key.
 

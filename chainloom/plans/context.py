@@ -5,9 +5,8 @@ catalog from the config table, typed documents from the landed block files,
 flat tables, decoded logs and calls, and the NFT event tables. Every job
 builds on the same definitions, so each is one Spark plan over the inputs.
 
-The signature catalog comes from the fixed-size config table. It is built
-once per ``Indexer``, cached, and its row count checked before it is
-broadcast into decoding joins.
+The signature catalog is built from the config table and written once per
+``Indexer``, so every plan starts from a small table of known size.
 """
 
 from __future__ import annotations
@@ -21,17 +20,13 @@ from chainloom.operators import assemble, events
 from chainloom.operators.decode import decode_calls, decode_logs
 from chainloom.operators.documents import LENIENT, latest_valid_per_block, valid_typed_documents
 from chainloom.operators.flatten import flatten_logs, flatten_receipts, flatten_transactions
-from chainloom.operators.signatures import build_signature_catalog, local_catalog, resolve_proxy_abis
+from chainloom.operators.signatures import build_signature_catalog, resolve_proxy_abis
 from chainloom.session import configure, ensure_checkpoint_dir, new_run_folder
 from chainloom.sources.registry import accepted_registry, load_contract_registry
 from chainloom.sources.store import BlockStore
 from chainloom.tables import Tables
 
 
-# Signature catalogs already built in this process, per session and config table.
-_CATALOGS: dict[tuple[int, str], DataFrame] = {}
-
-
 class Indexer:
     """Lazily built tables of one indexer deployment.
 
@@ -64,12 +59,9 @@ class Indexer:
 
     @cached_property
     def catalog(self) -> DataFrame:
-        key = (id(self.spark), self.tables.path("config_files"))
-        cat = _CATALOGS.get(key)
-        if cat is None:
-            cat = local_catalog(self.spark, build_signature_catalog(self.abi_entries))
-            _CATALOGS[key] = cat
-        return cat
+        path = new_run_folder(self.spark, "signatures")
+        build_signature_catalog(self.abi_entries).coalesce(1).write.parquet(path)
+        return self.spark.read.parquet(path)
 
     # documents -------------------------------------------------------------
     @cached_property
@@ -115,7 +107,7 @@ class Indexer:
     # events -----------------------------------------------------------------
     @cached_property
     def event_rules(self) -> events.EventRules:
-        return events.event_rules(self.accepted, events.trade_rules(self.spark), events.royalty_rules(self.spark))
+        return events.event_rules(self.accepted)
 
     @cached_property
     def derived_events(self) -> DataFrame:

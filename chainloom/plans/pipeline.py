@@ -231,8 +231,11 @@ def already_decoded(object_catalog: DataFrame, bucket_objects: DataFrame, store:
 def process_blocks(spark: SparkSession, block_files: DataFrame, object_catalog: DataFrame,
                    bucket_objects: DataFrame, catalog: DataFrame, store: BlockStore,
                    force: bool = False) -> DataFrame:
-    """Process every distinct document of ``block_files``; one outcome row per document."""
-    docs = distinct_documents(block_files)
+    """Process every distinct document of ``block_files``; one outcome row per document.
+
+    Documents that the store holds in a patched form are processed in that form.
+    """
+    docs = distinct_documents(store.current_files(block_files))
     _, outcomes = process_documents(
         spark, docs, catalog, store, already_decoded(object_catalog, bucket_objects, store), force
     )
@@ -250,7 +253,8 @@ def ledger_documents(block_files: DataFrame, targets: DataFrame) -> DataFrame:
         "block_number",
         F.when(is_blank(F.col("gcs_path")), raw_path(F.col("block_number"))).otherwise(F.col("gcs_path")).alias("path"),
     )
-    docs = distinct_documents(block_files)
+    # only the named files are compared and sent on
+    docs = distinct_documents(block_files.join(t.select("path"), "path", "left_semi"))
     j = t.join(docs, "path")
     multi = is_multi_document(F.col("path"), F.col("line_no"))
     payload = hex_to_long(F.get_json_object("body", "$.block"))
@@ -274,7 +278,7 @@ def reprocess_blocks(spark: SparkSession, block_files: DataFrame, ledger: DataFr
         req = numbers.select(F.col("block_number").cast("bigint")).where(F.col("block_number").isNotNull()).distinct()
     req = req.persist(StorageLevel.MEMORY_AND_DISK)
     known = current.join(req, "block_number", "left_semi").select("block_number", "gcs_path")
-    docs = ledger_documents(block_files, known)
+    docs = ledger_documents(store.current_files(block_files), known)
     # one document per block: the latest landed, then the greatest line
     win = docs.groupBy("block_number").agg(
         F.max_by(F.struct("path", "line_no", "body", "landed_at"), F.struct("landed_at", "line_no")).alias("d")
@@ -339,35 +343,44 @@ SELECTORS = ("sample", "numbers", "status", "worklist", "range")
 
 def backfill_worklist(spark: SparkSession, selector: str, params: dict, object_catalog: DataFrame,
                       ledger: DataFrame, worklists: DataFrame) -> DataFrame:
-    """The ordered work list (position, path) of one selector."""
+    """The ordered work list of one selector: ``position``, ``block_number`` and ``path``.
+
+    An entry with a block number stands for that block, one without for all
+    that its file holds. A range without bounds and status lists every raw
+    object of the catalog.
+    """
+    columns = ["position", "block_number", "path"]
+    whole_file = F.lit(None).cast("bigint").alias("block_number")
     if selector == "sample":
         s = sample_blocks(object_catalog, params.get("count", 1000), params.get("seed", 0), params.get("prefix", "raw/"))
-        lst = s.select("path", F.xxhash64(F.lit(params.get("seed", 0)), F.col("path")).alias("_o"))
-        return with_positions(lst, ["_o", "path"]).select("position", "path")
+        lst = s.select("path", whole_file, F.xxhash64(F.lit(params.get("seed", 0)), F.col("path")).alias("_o"))
+        return with_positions(lst, ["_o", "path"]).select(columns)
     if selector == "numbers":
         nums = params["numbers"]
         req = nums if isinstance(nums, DataFrame) else spark.createDataFrame([(int(n),) for n in nums], "block_number bigint")
         found = select_blocks_by_number(req, object_catalog, params.get("file_type", "raw")).where("found")
-        return with_positions(found.select("block_number", "path"), ["block_number"]).select("position", "path")
+        return with_positions(found.select("block_number", "path"), ["block_number"]).select(columns)
     if selector == "status":
         top = latest_blocks_by_status(ledger, params["status"], params.get("limit", 100))
-        return with_positions(top, [F.col("block_number").desc()]).select("position", "path")
+        return with_positions(top, [F.col("block_number").desc()]).select(columns)
     if selector == "worklist":
         wl = read_worklist(worklists, params.get("list_name"))
         as_path = F.when(F.col("kind") == "number", raw_path(F.col("block_number"))).otherwise(F.col("value"))
         if params.get("list_name") is None:
-            lst = wl.select("list_name", "line_no", as_path.alias("path"))
-            return with_positions(lst, ["list_name", "line_no"]).select("position", "path")
+            lst = wl.select("list_name", "line_no", "block_number", as_path.alias("path"))
+            return with_positions(lst, ["list_name", "line_no"]).select(columns)
         nums = wl.where(F.col("kind") == "number")
-        lst = wl.select("line_no", as_path.alias("path"))
+        lst = wl.select("line_no", "block_number", as_path.alias("path"))
         if nums.limit(1).count() > 0:
             found = select_blocks_by_number(nums.select("block_number"), object_catalog).where("found")
-            mapped = nums.join(found, "block_number").select("line_no", "path")
-            lst = mapped
-        return with_positions(lst, ["line_no"]).select("position", "path")
+            lst = nums.join(found, "block_number").select("line_no", "block_number", "path")
+        return with_positions(lst, ["line_no"]).select(columns)
     if selector == "range":
+        if not params:
+            objects = object_catalog.where(F.col("file_type") == "raw").select("path", whole_file)
+            return with_positions(objects, ["path"]).select(columns)
         r = select_range_by_status(ledger, object_catalog, params["min_block"], params["max_block"], params.get("status"))
-        return with_positions(r, ["block_number"]).select("position", "path")
+        return with_positions(r, ["block_number"]).select(columns)
     raise ValueError(f"unknown selector {selector!r}")
 
 
@@ -380,10 +393,12 @@ def run_backfill(spark: SparkSession, block_files: DataFrame, bucket_objects: Da
     ``selectors`` maps one selector name (sample, numbers, status, worklist,
     range) to its parameters. With ``sync_first`` the catalog is upserted
     from the latest listing and written before selection. Entries are cut
-    into consecutive batches of ``batch_size`` numbered from 1; a path
-    listed twice is processed once, at its first position.
+    into consecutive batches of ``batch_size`` numbered from 1; an entry
+    listed twice is processed once, at its first position. Of a file with
+    many blocks, only the listed ones are processed.
     """
     chosen = [k for k, v in selectors.items() if v is not None]
+    by_ledger = "status" in selectors or (selectors.get("range") or {}).get("status") is not None
     if len(chosen) != 1 or chosen[0] not in SELECTORS:
         raise ValueError("exactly one selector of sample, numbers, status, worklist or range is required")
     run_id = new_run_id()
@@ -394,24 +409,38 @@ def run_backfill(spark: SparkSession, block_files: DataFrame, bucket_objects: Da
         cat = spark.read.parquet(store.write_catalog(synced, run_id))
     current = store.current_ledger(ledger)
     wl = backfill_worklist(spark, chosen[0], selectors[chosen[0]], cat, current, worklists)
-    first = wl.groupBy("path").agg(F.min("position").alias("position"))
-    wl = wl.join(first, ["path", "position"], "left_semi").withColumn(
+    wl = wl.groupBy("path", "block_number").agg(F.min("position").alias("position")).withColumn(
         "batch_index", (F.floor((F.col("position") - 1) / F.lit(batch_size)) + 1).cast("int")
     )
     wl_path = store.run_path(run_id, "worklist")
     wl.write.mode("errorifexists").parquet(wl_path)
     wl = spark.read.parquet(wl_path)
-    docs = distinct_documents(block_files).join(wl.select("path"), "path", "left_semi")
+    files = store.current_files(block_files).join(wl.select("path"), "path", "left_semi")
+    docs = distinct_documents(files).alias("d")
+    payload = hex_to_long(F.get_json_object("d.body", "$.block"))
+    multi = is_multi_document(F.col("d.path"), F.col("d.line_no"))
+    asked = wl.select(F.col("path").alias("_path"), F.col("block_number").alias("wanted"))
+    listed = (F.col("d.path") == F.col("_path")) & (F.col("wanted").isNull() | ~multi | (payload == F.col("wanted")))
+    # blocks chosen by their ledger rows update those rows, others the rows of their payload's number
+    docs = docs.join(asked, listed).drop("_path") if by_ledger else docs.join(asked, listed, "left_semi")
     decoded = already_decoded(cat, bucket_objects, store)
     _, outcomes = process_documents(spark, docs, catalog, store, decoded, force, run_id + "-p")
-    # one row per entry: a multi-document path reports its worst outcome
+    # one row per entry; an entry for a whole file reports the worst outcome in it
     rank = F.when(F.col("outcome") == "invalid", 3).when(F.col("outcome") == "valid", 2).otherwise(1)
-    per_path = outcomes.groupBy("path").agg(
-        F.max_by(F.struct("block_number", "outcome", "stage", "error"), F.struct(rank, F.col("line_no"))).alias("o")
+    number = "ledger_number" if by_ledger else "block_number"
+    done = outcomes.select(
+        F.col("path").alias("_path"), F.col(number).alias("_number"), "line_no",
+        F.struct("block_number", "outcome", "stage", "error").alias("o"), rank.alias("rank"),
+    )
+    own = F.col("block_number").isNull() | F.col("_number").eqNullSafe(F.col("block_number"))
+    if not by_ledger:
+        own = own | ~is_multi_document(F.col("_path"), F.col("line_no"))
+    per_entry = wl.join(done, (F.col("path") == F.col("_path")) & own).groupBy("position").agg(
+        F.max_by("o", F.struct("rank", "line_no")).alias("o")
     )
-    rows = wl.join(per_path, "path", "left").select(
+    rows = wl.join(per_entry, "position", "left").select(
         "batch_index", "position",
-        F.coalesce(F.col("o.block_number"), block_number_from_path(F.col("path"))).alias("block_number"),
+        F.coalesce("block_number", "o.block_number", block_number_from_path(F.col("path"))).alias("block_number"),
         "path",
         F.coalesce(F.col("o.outcome"), F.lit("invalid")).alias("outcome"),
         F.when(F.col("o").isNull(), F.lit("download")).otherwise(F.col("o.stage")).alias("stage"),
@@ -422,7 +451,7 @@ def run_backfill(spark: SparkSession, block_files: DataFrame, bucket_objects: Da
     rows = spark.read.parquet(rows_path)
     summary = outcome_summary(rows, time.time() - t0)
     summary.coalesce(1).write.mode("errorifexists").json(store.run_path(run_id, "results_summary"))
-    rows.coalesce(1).write.mode("errorifexists").json(store.run_path(run_id, "results_detail"))
+    rows.write.mode("errorifexists").json(store.run_path(run_id, "results_detail"))
     return rows, summary
 
 
@@ -485,7 +514,7 @@ def repair_blocks(spark: SparkSession, block_files: DataFrame, ledger: DataFrame
         .when(F.col("_known").isNull(), F.lit("not_in_ledger"))
     )
     verdict = c.select("patch_id", "block_number", reason.isNull().alias("applied"), reason.alias("reason"))
-    docs = patched_documents(block_files, current, patches, winner_only=True)
+    docs = patched_documents(store.current_files(block_files), current, patches, winner_only=True)
     landed = docs.select("path", "line_no", "body", F.current_timestamp().alias("landed_at"),
                          F.col("block_number").alias("wanted"))
     raw_path_ = store.write_raw(landed, run_id)

@@ -96,7 +96,7 @@ def load_contract_registry(
         .agg(F.max("abi_ok").alias("abi_ok"), F.max_by(F.to_json("abi"), "abi_ok").alias("abi_text"))
         .withColumn("has_file", F.lit(True))
     )
-    joined = reg.join(F.broadcast(files), ["group_name", "address"], "left")
+    joined = reg.join(files, ["group_name", "address"], "left")
     reason = (
         F.when(~F.col("meta_ok"), F.lit("bad_metadata"))
         .when(F.col("has_file").isNull(), F.lit("missing_abi"))
@@ -113,10 +113,3 @@ def load_contract_registry(
 def accepted_registry(registry: DataFrame) -> DataFrame:
     """Registry rows without a reject reason."""
     return registry.where(F.col("reject_reason").isNull())
-
-
-def watchlist(registry: DataFrame, group: str = "lanternfoxes", contract_type: str = "NFT") -> DataFrame:
-    """Lower-cased addresses of one group's contracts of one type."""
-    return registry.where(
-        (F.col("group_name") == group) & (F.col("type") == contract_type)
-    ).select(F.lower("address").alias("address")).distinct()

@@ -141,6 +141,22 @@ class BlockStore:
         docs.write.mode("errorifexists").parquet(path)
         return path
 
+    def patched_documents(self) -> DataFrame | None:
+        """The documents that were patched, each as its latest run left it."""
+        df = self._read(self._path("raw"), "path string, line_no int, body string, landed_at timestamp, run_id string")
+        if df is None:
+            return None
+        latest = F.max_by(F.struct("body", "landed_at"), "run_id").alias("d")
+        return df.groupBy("path", "line_no").agg(latest).select("path", "line_no", "d.*")
+
+    def current_files(self, block_files: DataFrame) -> DataFrame:
+        """The landed documents, with those that were patched in their patched form."""
+        files = block_files.select("path", "line_no", "body", "landed_at")
+        patched = self.patched_documents()
+        if patched is None:
+            return files
+        return files.join(patched.select("path", "line_no"), ["path", "line_no"], "left_anti").unionByName(patched)
+
     def write_catalog(self, catalog: DataFrame, run_id: str) -> str:
         path = self._path("catalog", f"version={run_id}")
         catalog.write.mode("errorifexists").parquet(path)

@@ -119,3 +119,36 @@ def test_blocks_keep_their_own_number_and_faults(spark, setup):
     second = {r["path"]: r["outcome"] for r in pipeline.process_blocks(spark, files, cat, objs, ix.catalog, ix.store).collect()}
     assert second == {"raw/stream_1_v2.json": "skipped", "raw/stream_2_v2.json": "valid"}
     assert {r["block_number"] for r in ix.store.read_decoded().collect()} == {31, 32}
+
+
+LEDGER = "block_number bigint, gcs_path string, status string, errors string, created_at timestamp, updated_at timestamp"
+
+
+def test_backfill_takes_only_the_listed_blocks_of_a_file(spark, setup):
+    ix, cat, objs = setup
+    transfer = [{"hash": txhash(6), "from": A, "to": V1, "logs": [nft_transfer(V1, A, B, 6)]}]
+    path = "raw/backfill_50.jsonl"
+    rows = [(path, n, block_doc(50 + n, 1772323300, transfer) if n != 2 else "{", None) for n in range(4)]
+    files = spark.createDataFrame(rows, "path string, line_no int, body string, landed_at timestamp")
+    now = F.current_timestamp()
+    ledger = spark.createDataFrame([(50, path, "pending"), (51, path, "pending"), (52, path, "pending"), (53, path, "valid")],
+                                   "block_number bigint, gcs_path string, status string")
+    ledger = ledger.select("*", F.lit(None).cast("string").alias("errors"), now.alias("created_at"), now.alias("updated_at"))
+    worklists = spark.createDataFrame([], "list_name string, line_no int, line string")
+    entries, _ = pipeline.run_backfill(spark, files, objs, cat, ledger, worklists, ix.catalog, ix.store,
+                                       {"status": {"status": "pending"}}, sync_first=False)
+    got = {r["block_number"]: (r["position"], r["outcome"], r["stage"]) for r in entries.collect()}
+    assert got == {52: (1, "invalid", "download"), 51: (2, "valid", None), 50: (3, "valid", None)}
+    assert {r["block_number"] for r in ix.store.read_decoded().collect()} == {50, 51}
+
+
+def test_later_runs_use_patched_documents(spark, setup):
+    ix, cat, objs = setup
+    ledger = spark.createDataFrame([(16, "raw/16.json", "valid", None, None, None)], LEDGER)
+    patches = spark.createDataFrame([(1, 16, "raw", '{"timestamp": "0x1"}', None)],
+                                    "patch_id bigint, block_number bigint, target string, patch string, submitted_at timestamp")
+    repaired = pipeline.repair_blocks(spark, ix.tables.block_files, ledger, patches, ix.catalog, ix.store).collect()
+    assert [(r["applied"], r["outcome"]) for r in repaired] == [(True, "valid")]
+    numbers = spark.createDataFrame([(16,)], "block_number bigint")
+    pipeline.reprocess_blocks(spark, ix.tables.block_files, ledger, ix.catalog, ix.store, numbers=numbers).collect()
+    assert ix.store.read_decoded(numbers).selectExpr("unix_timestamp(timestamp) AS t").first()["t"] == 1
