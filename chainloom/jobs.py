@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainloom.functions.paths import decoded_path, feed_path, raw_path
-from chainloom.operators import analytics, catalog, events, graphs, ledger
+from chainloom.operators import analytics, catalog, earnings, events, graphs, ledger
 from chainloom.operators.assemble import paired_gas
 from chainloom.operators.documents import validate_blocks as _validate_blocks
 from chainloom.operators.feed import filter_watched_blocks as _filter_watched_blocks
@@ -528,6 +528,18 @@ def backfill_contract(spark: SparkSession, folder: str) -> DataFrame:
                                       _collection_addresses(ix), lo)
 
 
+def marketplace_fee_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Protocol fees of each marketplace per day."""
+    ix = Indexer(spark, folder)
+    return earnings.marketplace_fee_revenue(ix.trades, ix.tables.fee_rules)
+
+
+def wallet_realized_profit(spark: SparkSession, folder: str) -> DataFrame:
+    """Profit of each wallet per collection from tokens it had bought or minted."""
+    ix = Indexer(spark, folder)
+    return earnings.wallet_realized_profit(ix.trades, ix.transfers, ix.mints)
+
+
 # ---------------------------------------------------------------- streams
 
 

@@ -17,6 +17,7 @@ TABLE_NAMES = (
     "block_patches",
     "worklists",
     "config_files",
+    "fee_rules",
 )
 
 
@@ -88,3 +89,7 @@ class Tables:
     @cached_property
     def config_files(self) -> DataFrame:
         return self.read("config_files")
+
+    @cached_property
+    def fee_rules(self) -> DataFrame:
+        return self.read("fee_rules")
