@@ -166,7 +166,7 @@ def _apart(members: DataFrame, percent: int) -> DataFrame:
         if len(x) and len(y):
             y_bits, y_n = np.stack(y.bits.to_numpy()), y.n.to_numpy(np.int64)
             for bits, n, component, node in zip(x.bits, x.n, x.component, x.node, strict=True):
-                distance = np.bitwise_count(y_bits ^ bits).sum(axis=1, dtype=np.int64)
+                distance = np.bitwise_count((y_bits ^ bits).view(U)).sum(axis=1, dtype=np.int64)  # of a negative number it takes the absolute value
                 near = (distance * (100 + percent) <= (y_n + n) * (100 - percent)) & (np.minimum(y_n, n) * 100 >= np.maximum(y_n, n) * percent)
                 found += [(min(node, other), max(node, other)) for other in y.node[near & (y.component != component)]]
         return pd.DataFrame(found, columns=["x", "y"], dtype="int64")
