@@ -25,11 +25,10 @@ chance that any two are confused is 3 %.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
-import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -42,8 +41,10 @@ PERCENT = 80
 SKETCH_WORDS = 8
 #: Sets that are compared with each other in one task.
 BLOCK = 4000
-#: Entries a task remembers before it starts afresh.
+#: Sets whose keys a task remembers to have sent before it starts afresh.
 REMEMBERED = 500_000
+#: Text whose words are hashed at once, if no single text is longer.
+HASHED_BYTES = 1 << 18
 
 U = np.uint64
 
@@ -55,31 +56,53 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> U(33))
 
 
-class WordHashes(dict):
-    """64-bit hashes of words, computed once for each."""
+# A value for every byte, the same for A-Z as for a-z; blanks have none.
+BYTES = mix(np.arange(1, 257, dtype=U))
+BYTES[ord("A") : ord("Z") + 1] = BYTES[ord("a") : ord("z") + 1]
+BYTES[list(b" \t\n\v\f\r")] = 0
+#: A byte's value is multiplied by this once for each place it stands further right in its word.
+PLACE = U(0x9E3779B97F4A7C13)
 
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > REMEMBERED:
-            self.clear()
-        self[word] = h = xxhash.xxh3_64_intdigest(word)
-        return h
 
+def word_hashes(texts: list[bytes]) -> list[np.ndarray]:
+    """64-bit hashes of the words of each text, in order."""
+    value = BYTES[np.frombuffer(b"\n".join([b"", *texts, b""]), np.uint8)]
+    starts = np.flatnonzero((value[1:] != 0) & (value[:-1] == 0)) + 1
+    if not len(starts):
+        return [np.zeros(0, U)] * len(texts)
+    lengths = np.diff(starts, append=len(value))
+    place = np.arange(len(value) - starts[0]) - np.repeat(starts - starts[0], lengths)
+    factors = np.cumprod(np.full(lengths.max(), PLACE))
+    hashes = mix(np.add.reduceat(value[starts[0] :] * factors[place], starts - starts[0]))
+    ends = np.cumsum([len(t) + 1 for t in texts])
+    return np.split(hashes, np.searchsorted(starts, ends[:-1]))
 
-def shingle_set(text: str, size: int, hashes: WordHashes) -> np.ndarray:
-    """The distinct shingles of ``size`` words as sorted hashes; A-Z are lowered.
+
+def shingle_sets(texts: Iterable[str], size: int) -> Iterator[np.ndarray]:
+    """For each text, the distinct shingles of ``size`` words as sorted hashes; A-Z are lowered.
 
     A text of fewer words is one shingle, a text without words has none.
     """
-    words = text.encode("utf-8", "surrogatepass").lower().split()
-    h = np.fromiter(map(hashes.__getitem__, words), U, len(words))
-    if not len(h):
-        return h
-    size = min(size, len(h))
     factors = mix(np.arange(1, size + 1, dtype=U)) | U(1)
-    total = np.full(len(h) - size + 1, size, U)
-    for i, factor in enumerate(factors):
-        total += h[i : len(h) - size + 1 + i] * factor
-    return np.unique(mix(total))
+
+    def shingles(h: np.ndarray) -> np.ndarray:
+        if not len(h):
+            return h
+        width = min(size, len(h))
+        total = np.full(len(h) - width + 1, width, U)
+        for i in range(width):
+            total += h[i : len(h) - width + 1 + i] * factors[i]
+        return np.unique(mix(total))
+
+    held, count = [], 0
+    for text in texts:
+        held.append(text.encode("utf-8", "surrogatepass"))
+        count += len(held[-1])
+        if count >= HASHED_BYTES:
+            yield from map(shingles, word_hashes(held))
+            held, count = [], 0
+    if held:
+        yield from map(shingles, word_hashes(held))
 
 
 def difference(n: int, percent: int) -> int:
@@ -116,11 +139,10 @@ def parity_bits(shingles: np.ndarray) -> np.ndarray:
 
 def _sketches(text: Column, size: int, percent: int) -> Column:
     def sketched(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        hashes, seen = WordHashes(), set()
+        seen = set()
         for batch in batches:
             rows = []
-            for t in batch:
-                s = shingle_set(t, size, hashes)
+            for s in shingle_sets(batch, size):
                 node = int(mix(np.bitwise_xor.reduce(s, keepdims=True) + U(len(s))).view(np.int64)[0]) if len(s) else 0
                 # copies of a text in one task send their keys once
                 rows.append((len(s), node, parity_bits(s), None if node in seen or not len(s) else part_keys(s, percent)))
@@ -136,9 +158,8 @@ def _sets(text: Column, size: int) -> Column:
     """Shingle sets in 32 bits each: enough to compare two sets of one pair."""
 
     def made(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        hashes = WordHashes()
         for batch in batches:
-            yield pd.Series([(shingle_set(t, size, hashes) >> U(32)).astype(np.uint32).view(np.int32) for t in batch], dtype=object)
+            yield pd.Series([(s >> U(32)).astype(np.uint32).view(np.int32) for s in shingle_sets(batch, size)], dtype=object)
 
     return F.pandas_udf(made, "array<int>")(text)
 
