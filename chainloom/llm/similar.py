@@ -168,31 +168,42 @@ def _apart(members: DataFrame, percent: int) -> DataFrame:
     """``x`` and ``y``: sets of one center in different components that their parity bits allow to be linked.
 
     The sets outside a center's largest component are compared with all its
-    members, block by block, so a task never holds more than two blocks.
+    members, block by block. Two such blocks are a cell; cells are dealt to
+    as many bins as fill them with about ``BLOCK`` rows each, so a task never
+    holds a whole large group and small ones are compared many at a time.
     """
     sizes = members.groupBy("center", "component").count().groupBy("center").agg(
         F.max_by("component", F.struct("count", "component")).alias("largest"),
         F.ceil(F.sum("count") / BLOCK).alias("blocks"),
+        F.sum("count").alias("members"),
         F.count(F.lit(1)).alias("components"),
-    ).where("components > 1")
+    ).where("components > 1").checkpoint()
+    bins = (sizes.agg(F.sum(F.col("members") * F.col("blocks"))).first()[0] or 0) // BLOCK + 1
     rows = members.join(sizes, "center").withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")))
     each = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    columns = ["center", "node", "n", "bits", "component", "i", "j", "asks"]
+    columns = ["node", "n", "bits", "component", F.xxhash64("center", "i", "j").alias("cell"), "asks"]
     asking = rows.where("component != largest").withColumns({"i": F.col("own"), "j": each, "asks": F.lit(True)})
     asked = rows.withColumns({"i": each, "j": F.col("own"), "asks": F.lit(False)})
 
-    def compare(block: pd.DataFrame) -> pd.DataFrame:
-        x, y = block[block.asks], block[~block.asks]
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(["cell", "asks"])
+        bits = np.stack(rows.bits.to_numpy()).view(U)  # of a negative number, bitwise_count takes the absolute value
+        n = rows.n.to_numpy(np.int64)
+        node, component = rows.node.to_numpy(), rows.component.to_numpy()
+        _, first, size = np.unique(rows.cell.to_numpy(), return_index=True, return_counts=True)
+        asks = np.add.reduceat(rows.asks.to_numpy(np.int64), first)
         found = []
-        if len(x) and len(y):
-            y_bits, y_n = np.stack(y.bits.to_numpy()), y.n.to_numpy(np.int64)
-            for bits, n, component, node in zip(x.bits, x.n, x.component, x.node, strict=True):
-                distance = np.bitwise_count((y_bits ^ bits).view(U)).sum(axis=1, dtype=np.int64)  # of a negative number it takes the absolute value
-                near = (distance * (100 + percent) <= (y_n + n) * (100 - percent)) & (np.minimum(y_n, n) * 100 >= np.maximum(y_n, n) * percent)
-                found += [(min(node, other), max(node, other)) for other in y.node[near & (y.component != component)]]
+        for start, end, asking in zip(first, first + size, asks, strict=True):
+            y = slice(start, end - asking)
+            for x in range(end - asking, end):
+                distance = np.bitwise_count(bits[y] ^ bits[x]).sum(axis=1, dtype=np.int64)
+                near = (distance * (100 + percent) <= (n[y] + n[x]) * (100 - percent)) & (component[y] != component[x])
+                near &= np.minimum(n[y], n[x]) * 100 >= np.maximum(n[y], n[x]) * percent
+                found += [(min(node[x], other), max(node[x], other)) for other in node[y][near]]
         return pd.DataFrame(found, columns=["x", "y"], dtype="int64")
 
-    return asking.select(columns).unionByName(asked.select(columns)).groupBy("center", "i", "j").applyInPandas(compare, "x long, y long")
+    cells = asking.select(columns).unionByName(asked.select(columns))
+    return cells.groupBy(F.pmod("cell", F.lit(bins)).alias("bin")).applyInPandas(compare, "x long, y long")
 
 
 class _Join:
