@@ -1,13 +1,17 @@
 """Packing documents into training sequences by lexical retrieval.
 
-Documents that stand in one window should be about the same things. The
-corpus is cut into shards of neighbouring documents, and each shard gets an
-inverted index with BM25 weights. A seed document asks the index for its
-nearest unused neighbours; they follow it and fill the window. The last one
-is cut at the window's end and goes on in the next window, where it is the
-new seed. So every token is used once and only a partition's last sequence
-has padding. Shards are made from the stream of a partition's rows, so
-nothing is shuffled and a task holds one shard.
+Documents that stand in one window should be about the same things. BM25
+says how much a term weighs in a document, by counts over the whole corpus.
+The corpus is sorted by each document's heaviest terms and cut into shards,
+so documents on one topic meet wherever they are stored. A frequent topic is
+divided by its documents' next terms.
+
+Each shard gets an inverted index. A seed document asks it for its nearest
+unused neighbours; they follow it and fill the window. The last one is cut at
+the window's end and goes on in the next window, where it is the new seed. So
+every token is used once and only a partition's last sequence has padding. A
+task holds one shard at a time. A document lies in one shard only: it does
+not meet those that share its lighter terms but were sorted elsewhere.
 """
 
 from __future__ import annotations
@@ -17,18 +21,27 @@ import os
 import zlib
 from collections.abc import Iterator
 from functools import cache
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from chainloom.llm.text import whole_text
+from chainloom.session import ensure_checkpoint_dir
 
 WINDOW = 1024
 #: Token ids after which a shard is closed.
 SHARD_TOKENS = 1_000_000
+#: Shards that a task makes one after the other.
+SHARDS_PER_TASK = 4
+#: Token ids are below this, so two bytes hold one.
+TERMS = 1 << 16
+#: Terms by which a document is sorted.
+TOPIC_TERMS = 3
 RANKS = "byte_bpe_50k.tiktoken"
 END_OF_TEXT = {"<|endoftext|>": 50256}
 #: How the vocabulary splits a text before it merges bytes.
@@ -52,10 +65,55 @@ def token_ids(encoding: tiktoken.Encoding, text: str) -> np.ndarray:
     return np.append(encoding.encode_to_numpy(text, allowed_special="all"), np.uint32(0)).astype("<u4")
 
 
+class Corpus(NamedTuple):
+    """Counts over all documents."""
+
+    held: np.ndarray  # for each token id, the documents that hold it; all hold the separator 0
+    rare: np.ndarray  # what BM25 makes of that
+    tokens: int
+
+    def weights(self, term: np.ndarray, count: np.ndarray, length: np.ndarray | int) -> np.ndarray:
+        """BM25 weights of terms that occur ``count`` times in documents of ``length`` tokens."""
+        count = count.astype(np.float32)
+        norm = K1 * (1 - B + B * length * (float(self.held[0]) / self.tokens))
+        return self.rare[term] * count * (K1 + 1) / (count + norm)
+
+    def topic(self, ids: np.ndarray, least: float) -> int:
+        """The document's heaviest terms as one number, the heaviest first; only terms that ``least`` documents hold count."""
+        terms, counts = np.unique(ids, return_counts=True)
+        weight = self.weights(terms, counts, len(ids)) * (self.held[terms] >= least)
+        weight[0] = 0  # the separator, which also stands for missing terms
+        key = 0
+        for _ in range(TOPIC_TERMS):
+            top = weight.argmax()
+            key = key * TERMS + int(terms[top])
+            weight[top] = 0
+        return key
+
+
+def count_terms(encoded: DataFrame) -> Corpus:
+    """The counts over documents whose ``ids`` are two bytes each."""
+
+    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = np.zeros(TERMS + 1, np.int64)  # the last place counts tokens
+        for batch in batches:
+            for ids in batch.ids:
+                held[np.unique(np.frombuffer(ids, "<u2"))] += 1
+                held[TERMS] += len(ids) // 2
+        term = np.flatnonzero(held)
+        yield pd.DataFrame({"term": term, "n": held[term]})
+
+    total = encoded.select("ids").mapInPandas(counted, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toPandas()
+    held = np.zeros(TERMS + 1, np.int64)
+    held[total.term.to_numpy(np.int64)] = total.n
+    held, tokens = held[:TERMS], int(held[TERMS])
+    return Corpus(held, np.log1p((held[0] - held + 0.5) / (held + 0.5)).astype(np.float32), tokens)
+
+
 class Index:
     """An inverted index of one shard: for each token id, the documents that hold it and their BM25 weights."""
 
-    def __init__(self, docs: list[np.ndarray]):
+    def __init__(self, docs: list[np.ndarray], corpus: Corpus):
         self.terms, counts = zip(*(np.unique(d, return_counts=True) for d in docs), strict=True)
         term = np.concatenate(self.terms)
         count = np.concatenate(counts).astype(np.float32)
@@ -63,11 +121,8 @@ class Index:
         length = np.array([len(d) for d in docs], np.float32)
         order = np.argsort(term, kind="stable")
         self.doc = doc[order]
-        self.first = np.searchsorted(term[order], np.arange(term.max() + 2))
-        held = np.diff(self.first)
-        rare = np.log1p((len(docs) - held + 0.5) / (held + 0.5)).astype(np.float32)
-        norm = K1 * (1 - B + B * length / length.mean())
-        self.weight = (rare[term] * count * (K1 + 1) / (count + norm[doc]))[order]
+        self.first = np.searchsorted(term[order], np.arange(TERMS + 1))
+        self.weight = corpus.weights(term, count, length[doc])[order]
         self.unused = np.ones(len(docs), bool)
 
     def neighbours(self, seed: int) -> np.ndarray:
@@ -80,12 +135,12 @@ class Index:
         return left[np.argsort(-score[left], kind="stable")]
 
 
-def reading_order(docs: list[np.ndarray], room: int, window: int) -> Iterator[int]:
+def reading_order(docs: list[np.ndarray], corpus: Corpus, room: int, window: int) -> Iterator[int]:
     """The documents of a shard, each once, seeds followed by the neighbours that fill their windows.
 
     ``room`` is what the current window still takes.
     """
-    index = Index(docs)
+    index = Index(docs, corpus)
     seed = 0
     while True:
         index.unused[seed] = False
@@ -113,18 +168,26 @@ def pack(docs: DataFrame, window: int = WINDOW, shard_tokens: int = SHARD_TOKENS
     the tokenizer's file on the executors, by default TOKENIZER_DIR.
     """
 
-    def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoding = tokenizer(folder)
+        for batch in batches:
+            yield batch.map(lambda text: token_ids(encoding, text).astype("<u2").tobytes())
+
+    def topics(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for batch in batches:
+            yield batch.map(lambda ids: corpus.topic(np.frombuffer(ids, "<u2"), least)).astype("int64")
+
+    def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sequence, offset = TaskContext.get().partitionId() << 33, 0
 
         def shard(names: list, docs: list[np.ndarray]) -> pd.DataFrame:
             nonlocal sequence, offset
             rows = []
-            for n in reading_order(docs, window - offset, window):
+            for n in reading_order(docs, corpus, window - offset, window):
                 ids, start = docs[n], 0
                 while start < len(ids):
                     part = ids[start : start + window - offset]
-                    rows.append((names[n], start, len(part), zlib.crc32(part.tobytes()), len(ids), sequence, offset))
+                    rows.append((names[n], start, len(part), zlib.crc32(part.astype("<u4")), len(ids), sequence, offset))
                     start += len(part)
                     offset += len(part)
                     if offset == window:
@@ -133,9 +196,9 @@ def pack(docs: DataFrame, window: int = WINDOW, shard_tokens: int = SHARD_TOKENS
 
         names, ids, held = [], [], 0
         for batch in batches:
-            for name, text in zip(batch.doc_id, batch.text, strict=True):
+            for name, held_ids in zip(batch.doc_id, batch.ids, strict=True):
                 names.append(None if pd.isna(name) else int(name))
-                ids.append(token_ids(encoding, text))
+                ids.append(np.frombuffer(held_ids, "<u2"))
                 held += len(ids[-1])
                 if held >= shard_tokens:
                     yield shard(names, ids)
@@ -143,4 +206,12 @@ def pack(docs: DataFrame, window: int = WINDOW, shard_tokens: int = SHARD_TOKENS
         if ids:
             yield shard(names, ids)
 
-    return docs.select("doc_id", whole_text().alias("text")).mapInPandas(packed, PIECES)
+    ensure_checkpoint_dir(docs.sparkSession)
+    # the row's number keeps copies of a text apart, so they can be dealt to several tasks
+    encoded = docs.select("doc_id", F.pandas_udf(encode, "binary")(whole_text()).alias("ids"), F.monotonically_increasing_id().alias("row")).checkpoint()
+    corpus = count_terms(encoded)
+    # a term that few documents hold gathers no shard
+    least = max(2, corpus.held[0] * shard_tokens / max(corpus.tokens, 1) / 8)
+    tasks = -(-corpus.tokens // (SHARDS_PER_TASK * shard_tokens)) or 1
+    sorted_by_topic = encoded.withColumn("topic", F.pandas_udf(topics, "long")("ids")).repartitionByRange(tasks, "topic", "row").sortWithinPartitions("topic", "row")
+    return sorted_by_topic.select("doc_id", "ids").mapInPandas(packed, PIECES)
