@@ -31,15 +31,20 @@ BASE = {
     "card": r"[0-9](?:[\x20-]?+[0-9]){12,}+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
+# Identity and phone numbers in their usual layouts, not as part of a longer dotted or dashed number.
+LAYOUTS = r"(?:[0-9]{3}-[0-9]{2}-[0-9]{4}|\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4})"
+WHOLE_LAYOUT = r"(?<![0-9A-Za-z+(])(?<![0-9][.-])" + LAYOUTS + r"(?![0-9A-Za-z])(?![.-][0-9])"
+# Where a number in no usual layout ends at the latest: before one that has a layout, an IP address or a new sentence.
+NEXT = WHOLE_LAYOUT + r"|(?<![0-9.])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]|\.\x20"
 PROPOSED = {
-    "number": r"(?<![0-9A-Za-z+(])[0-9(][0-9()\x20.-]{6,18}[0-9](?![0-9A-Za-z])",
+    "number": WHOLE_LAYOUT + r"|(?<![0-9A-Za-z+(])[0-9(](?:(?!" + NEXT + r")[0-9()\x20.-]){7,19}(?<=[0-9])(?![0-9A-Za-z])",
     "mail": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}\x20?[(\[](?:at|AT)[)\]]\x20?[A-Za-z0-9-]{1,63}(?:\x20?[(\[](?:dot|DOT)[)\]]\x20?|\.)[A-Za-z]{2,24}",
 }
 #: What a text must hold to be searched for a kind at all.
 NEEDS = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": r"[0-9][0-9\x20-]{11}", "phone": r"\+[0-9]", "number": r"[0-9]", "mail": r"[(\[](?:at|AT)[)\]]"}
 
 # Layouts of personal numbers, and of dates, amounts and short numbers.
-PERSONAL_LAYOUT = r"^(?:[0-9]{3}-[0-9]{2}-[0-9]{4}|\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4})$"
+PERSONAL_LAYOUT = f"^{LAYOUTS}$"
 OTHER_LAYOUT = r"^(?:(?:19|20)[0-9]{2}[ .-].*|[0-9]{1,2}[.-][0-9]{1,2}[.-](?:19|20)?[0-9]{2}|[0-9]+|[0-9]+\.[0-9]+|[0-9]{1,3}(?:[ .][0-9]{3})+)$"
 # Frequent given names before a span, and units after one.
 NAMES = r"\b(?:Anna|Ana|Carlos|Carmen|David|Emma|Hans|James|Jean|John|José|Juan|Laura|Luis|Maria|María|Marie|Mary|Michael|Peter|Pierre|Robert|Thomas)\b"
