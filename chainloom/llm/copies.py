@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chainloom.llm.text import BLANK, salted_join, whole_text
+from chainloom.llm.text import BLANK, row_key, salted_join, whole_text
+from chainloom.session import ensure_checkpoint_dir
 
 #: Characters covered by the prefix hash.
 PREFIX = 128
@@ -27,12 +28,8 @@ def text_hash(text: Column) -> Column:
     return F.sha2(unspaced(text), 256)
 
 
-def copy_groups(docs: DataFrame) -> DataFrame:
-    """``text_sha256``, ``keep_id`` and ``group_size`` of each text that several rows share.
-
-    The row with the longest original text stays, and of these the one with
-    the smallest ``doc_id``. A null text counts as empty.
-    """
+def _candidates(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``chars`` and ``text_sha256`` of the rows that share length and prefix with another."""
     bare = docs.select("doc_id", whole_text().alias("text")).withColumn("bare", unspaced(F.col("text")))
     keyed = bare.select(
         "doc_id",
@@ -42,7 +39,10 @@ def copy_groups(docs: DataFrame) -> DataFrame:
     )
     shared = keyed.groupBy("length", "prefix").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
     candidates = salted_join(keyed, shared, ["length", "prefix"], "left_semi")
-    hashed = candidates.select("doc_id", F.char_length("text").alias("chars"), text_hash(F.col("text")).alias("text_sha256"))
+    return candidates.select("doc_id", F.char_length("text").alias("chars"), text_hash(F.col("text")).alias("text_sha256"))
+
+
+def _groups(hashed: DataFrame) -> DataFrame:
     return (
         hashed.groupBy("text_sha256")
         .agg(F.min_by("doc_id", F.struct(-F.col("chars"), "doc_id")).alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
@@ -50,6 +50,15 @@ def copy_groups(docs: DataFrame) -> DataFrame:
     )
 
 
+def copy_groups(docs: DataFrame) -> DataFrame:
+    """``text_sha256``, ``keep_id`` and ``group_size`` of each text that several rows share.
+
+    The row with the longest original text stays, and of these the one with
+    the smallest ``doc_id``. A null text counts as empty.
+    """
+    return _groups(_candidates(docs))
+
+
 def mark_copies(docs: DataFrame) -> DataFrame:
     """One row per document: ``doc_id``, ``keep_id``, ``group_size``, ``kept``, ``text_sha256``.
 
@@ -69,6 +78,14 @@ def mark_copies(docs: DataFrame) -> DataFrame:
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
-    """The documents without copies: of equal texts one row stays, with all its columns."""
-    dropped = mark_copies(docs).where(~F.col("kept")).select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").dropDuplicates(["doc_id"])
+    """The documents without copies: of equal texts one row stays, with all its columns.
+
+    Only texts that share length and prefix with another are hashed in full.
+    Ids may be null, which counts as the largest, or stand for several texts.
+    """
+    ensure_checkpoint_dir(docs.sparkSession)
+    name = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", row_key().alias("row"))
+    hashed = _candidates(docs.select(name.alias("doc_id"), "text")).checkpoint()
+    copies = salted_join(hashed, _groups(hashed), ["text_sha256"], "inner")
+    dropped = copies.where("doc_id.row != keep_id.row").select(F.col("doc_id.row").alias("_row"))
+    return docs.withColumn("_row", row_key()).join(dropped, "_row", "left_anti").dropDuplicates(["_row"]).select(docs.columns)

@@ -19,6 +19,11 @@ def whole_text(column: str = "text") -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 
 
+def row_key() -> Column:
+    """A hash of ``doc_id`` and ``text``, for ids that are null or repeated: only rows that share both share it."""
+    return F.xxhash64("doc_id", whole_text())
+
+
 def words(text: Column) -> Column:
     """The words of a text, in order; an empty array if there are none."""
     return F.array_remove(F.split(text, BLANK + "+"), "")
