@@ -157,7 +157,8 @@ def judge(docs: DataFrame) -> DataFrame:
 
 
 def keep_good(docs: DataFrame) -> DataFrame:
-    """The documents that pass every rule, with all their columns."""
-    # a filter on the verdict itself would be pushed below the figures and compute them anew for every word
-    good = judge(docs).groupBy("doc_id").agg(F.bool_or("kept").alias("kept")).where("kept")
-    return docs.join(good, "doc_id", "left_semi").select(docs.columns)
+    """The documents that pass every rule, with all their columns; each row is judged for itself, whatever its ``doc_id``."""
+    judged = judge(docs.select(F.struct(*docs.columns).alias("doc_id"), "text"))
+    # a filter on a deterministic verdict would be pushed below the figures and compute them anew for every word
+    verdict = F.when(F.monotonically_increasing_id() >= 0, F.col("kept"))
+    return judged.select("doc_id", verdict.alias("kept")).where("kept").select("doc_id.*")

@@ -32,7 +32,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chainloom.llm.text import salted_join, whole_text
+from chainloom.llm.text import row_key, salted_join, whole_text
 from chainloom.operators.graphs import component_labels
 from chainloom.session import ensure_checkpoint_dir
 
@@ -290,6 +290,14 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent
 
 
 def keep_one(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
-    """One document of each component, the one with the smallest ``doc_id``, with all its columns."""
-    kept = near_duplicates(docs, shingle_words, percent).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """One document of each component, the one with the smallest ``doc_id``, with all its columns.
+
+    Ids may be null, which counts as the largest, or stand for several texts.
+    Rows that share both id and text stay or go together.
+    """
+    keyed = docs.withColumn("_row", row_key())
+    component = near_duplicates(keyed.select(F.col("_row").alias("doc_id"), "text"), shingle_words, percent)
+    component = component.select(F.col("doc_id").alias("_row"), "component_id").distinct()
+    smallest = F.min_by("_row", F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))
+    kept = keyed.select("_row", "doc_id").distinct().join(component, "_row").groupBy("component_id").agg(smallest.alias("_row"))
+    return keyed.join(kept, "_row", "left_semi").select(docs.columns)
