@@ -155,13 +155,13 @@ def _sketches(text: Column, size: int, percent: int) -> Column:
 
 
 def _sets(text: Column, size: int) -> Column:
-    """Shingle sets in 32 bits each: enough to compare two sets of one pair."""
+    """Shingle sets, with all 64 bits of each hash."""
 
     def made(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
-            yield pd.Series([(s >> U(32)).astype(np.uint32).view(np.int32) for s in shingle_sets(batch, size)], dtype=object)
+            yield pd.Series([s.view(np.int64) for s in shingle_sets(batch, size)], dtype=object)
 
-    return F.pandas_udf(made, "array<int>")(text)
+    return F.pandas_udf(made, "array<long>")(text)
 
 
 def _apart(members: DataFrame, percent: int) -> DataFrame:
