@@ -57,15 +57,16 @@ def _script(word: str) -> int:
 def learn(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE) -> Model:
     """A model of the texts' languages, from columns ``text`` and ``lang``; rows with a null in either are skipped.
 
-    Languages with more than ``texts_per_language`` texts are sampled by the
-    texts' hashes down to about that number, which bounds the model.
+    Copies of a text count once. Languages with more than
+    ``texts_per_language`` texts are sampled by the texts' hashes down to
+    about that number, which bounds the model.
     """
     rows = labelled.select("text", "lang").dropna()
-    sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+    sizes = {r["lang"]: r["count"] for r in rows.select("lang", F.xxhash64("text")).distinct().groupBy("lang").count().collect()}
     if not sizes:
         return Model([], {}, np.zeros((1, 0), np.float32), np.zeros((len(SCRIPTS), 0), np.float32))
     share = F.create_map(*(F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, texts_per_language / n))))
-    sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.element_at(share, F.col("lang")) * 1_000_000)
+    sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.element_at(share, F.col("lang")) * 1_000_000).distinct()
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
