@@ -5,12 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainloom.llm import copies, language, packing, personal, pieces, quality, secrets, similar
+from chainloom.llm import alignment, copies, language, nearest, packing, personal, pieces, quality, ranking, secrets, similar
 from chainloom.llm.text import spans_text
 
 
+def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+
+
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.parquet(f"{folder.rstrip('/')}/documents.parquet")
+    return _table(spark, folder, "documents")
 
 
 def _of_kind(spans: str, kind: str) -> Column:
@@ -80,3 +84,19 @@ def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(spans_text(F.filter("spans", lambda s: s["kind"].isin(*personal.BASE))), 256).alias("base_sha256"),
         spans_text(F.col("spans")).alias("spans"),
     )
+
+
+def find_nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five most similar embeddings of every fiftieth one, by exact inner products of rounded components."""
+    rows = _table(spark, folder, "embeddings").withColumn("vector", nearest.quantised(F.col("embedding")))
+    return nearest.nearest(rows, F.col("vec_id") % 50 == 0, k=5)
+
+
+def rank_for_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty documents closest to each benchmark item, which may have leaked it."""
+    return ranking.rank(_documents(spark, folder), _table(spark, folder, "benchmark"), k=20)
+
+
+def align_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two vocabularies lie on each other in every document."""
+    return alignment.align_documents(_documents(spark, folder))

@@ -5,35 +5,29 @@ deleted one takes back what it had added, and a revised one does both. These
 signed rows are stored with the batch; totals are their sums. A batch that
 was committed before is skipped, so a feed can be replayed after a failure.
 
-A ledger's folder holds ``deltas`` and ``totals``, one folder per attempt at a
-batch, and ``commits``, which names the attempt that counts for each batch.
-An attempt that never got to its commit is not read.
+A ledger's folder holds the tables ``deltas``, ``totals`` and ``commits``.
+The first two are divided by attempt at a batch; the last names the attempt
+that counts for each batch. An attempt that never got to its commit is not
+read. Texts are counted where they are read, and only counts are shuffled.
 """
 
 from __future__ import annotations
 
-import base64
-import os
 import uuid
 from collections.abc import Iterator
-from functools import cache
 
 import pandas as pd
-import tiktoken
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+from chainloom.llm.byte_pairs import byte_tokenizer
+from chainloom.llm.text import whole_text
+
 #: Tokenizer versions counted by default: rank files in TOKENIZER_DIR.
 TOKENIZERS = ("byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken")
 GROUP = ("source", "lang", "tokenizer")
-
-
-@cache
-def _encoding(path: str) -> tiktoken.Encoding:
-    with open(path, "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+COMMITS = "batch string, attempt string"
+TOTALS = "source string, lang string, tokenizer string, docs long, tokens long, attempt string"
 
 
 class TokenTotals:
@@ -41,29 +35,29 @@ class TokenTotals:
 
     def __init__(self, spark: SparkSession, folder: str, tokenizers: tuple[str, ...] = TOKENIZERS, tokenizer_dir: str | None = None):
         self.spark, self.folder, self.tokenizers, self.tokenizer_dir = spark, folder.rstrip("/"), tokenizers, tokenizer_dir
-        spark.createDataFrame([], "batch string, attempt string").write.mode("ignore").parquet(f"{self.folder}/commits")
+        for name in ("commits", "deltas", "totals"):
+            spark.createDataFrame([], COMMITS).write.mode("ignore").parquet(f"{self.folder}/{name}")
 
-    def _committed(self) -> dict[str, str]:
-        rows = self.spark.read.parquet(f"{self.folder}/commits").groupBy("batch").agg(F.min("attempt").alias("attempt")).collect()
-        return {r["batch"]: r["attempt"] for r in rows}
+    def _commits(self) -> DataFrame:
+        """One attempt for each committed batch."""
+        return self.spark.read.schema(COMMITS).parquet(f"{self.folder}/commits").groupBy("batch").agg(F.min("attempt").alias("attempt"))
 
-    def _read(self, kind: str, attempts: list[str], schema: str) -> DataFrame:
-        if not attempts:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.parquet(*(f"{self.folder}/{kind}/{a}" for a in attempts))
+    def _read(self, name: str, schema: str) -> DataFrame:
+        """The committed rows of a table."""
+        rows = self.spark.read.schema(schema).parquet(f"{self.folder}/{name}")
+        return rows.join(self._commits().select("attempt"), "attempt", "left_semi").drop("attempt")
 
-    def _counted(self, texts: DataFrame) -> DataFrame:
-        """A row per text and tokenizer with its ``tokens``."""
+    def _counts(self) -> Column:
+        """The text's tokens by each tokenizer, as an array in their order."""
         names, folder = self.tokenizers, self.tokenizer_dir
 
+        @F.pandas_udf("array<long>")
         def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            encodings = [_encoding(os.path.join(folder or os.environ["TOKENIZER_DIR"], n)) for n in names]
+            tokenizers = [byte_tokenizer(folder, n) for n in names]
             for batch in batches:
-                yield pd.Series([[len(e.encode_to_numpy(t)) for e in encodings] for t in batch], dtype=object)
+                yield pd.Series([[len(t.encode(text)) for t in tokenizers] for text in batch], dtype=object)
 
-        counts = F.pandas_udf(count, "array<long>")(F.coalesce("text", F.lit("")))
-        pairs = F.arrays_zip(F.array(*map(F.lit, names)).alias("tokenizer"), counts.alias("tokens"))
-        return texts.select("doc_id", "source", "lang", F.inline(pairs))
+        return count(whole_text())
 
     def apply(self, batch: str, changes: DataFrame) -> bool:
         """Commit a batch of changes; false if it was committed before.
@@ -72,28 +66,31 @@ class TokenTotals:
         ``deleted``. A row that is not deleted inserts its document or
         replaces what the ledger has of it. Deleting an unknown document
         changes nothing. Of several rows of one document, a deletion wins,
-        then the greatest text. A null text has no tokens; null sources and
-        languages are groups of their own; an empty batch is committed too.
+        then the text with the greatest SHA-256. A null text has no tokens;
+        null sources and languages are groups of their own; an empty batch is
+        committed too.
         """
-        committed = self._committed()
-        if batch in committed:
+        if not self._commits().where(F.col("batch") == batch).isEmpty():
             return False
-        last = F.max_by(F.struct("text", "source", "lang", "deleted"), F.struct(F.coalesce("deleted", F.lit(False)), "text", "source", "lang"))
-        latest = changes.groupBy("doc_id").agg(last.alias("c")).select("doc_id", "c.*")
-        added = self._counted(latest.where(~F.coalesce("deleted", F.lit(False)))).withColumn("docs", F.lit(1).cast("long"))
-        columns = ["doc_id", *GROUP, "tokens", "docs"]
-        schema = f"doc_id {changes.schema['doc_id'].dataType.simpleString()}, source string, lang string, tokenizer string, tokens long, docs long"
-        before = self._read("deltas", sorted(committed.values()), schema)
-        standing = before.join(changes.select("doc_id").distinct(), "doc_id", "left_semi").groupBy("doc_id", *GROUP).agg(F.sum("tokens").alias("tokens"), F.sum("docs").alias("docs")).where("docs != 0")
+        deleted = F.coalesce("deleted", F.lit(False))
+        rank = F.struct(deleted.alias("deleted"), F.sha2(whole_text(), 256).alias("sha"), "source", "lang")
+        counted = changes.select("doc_id", rank.alias("rank"), F.when(~deleted, self._counts()).alias("tokens"))
+        latest = counted.groupBy("doc_id").agg(F.max_by("tokens", "rank").alias("tokens"), F.max("rank").alias("rank")).where("NOT rank.deleted")
+        pairs = F.arrays_zip(F.array(*map(F.lit, self.tokenizers)).alias("tokenizer"), F.col("tokens"))
+        added = latest.select("doc_id", "rank.source", "rank.lang", F.inline(pairs)).withColumn("docs", F.lit(1).cast("long"))
+
+        schema = f"doc_id {changes.schema['doc_id'].dataType.simpleString()}, source string, lang string, tokenizer string, tokens long, docs long, attempt string"
+        before = self._read("deltas", schema).join(changes.select("doc_id").distinct(), "doc_id", "left_semi")
+        standing = before.groupBy("doc_id", *GROUP).agg(F.sum("tokens").alias("tokens"), F.sum("docs").alias("docs")).where("docs != 0")
         taken = standing.withColumns({"tokens": -F.col("tokens"), "docs": -F.col("docs")})
         attempt = uuid.uuid4().hex
-        added.select(columns).unionByName(taken.select(columns)).write.parquet(f"{self.folder}/deltas/{attempt}")
-        self._read("deltas", [attempt], schema).groupBy(*GROUP).agg(F.sum("docs").alias("docs"), F.sum("tokens").alias("tokens")).write.parquet(f"{self.folder}/totals/{attempt}")
-        self.spark.createDataFrame([(batch, attempt)], "batch string, attempt string").write.mode("append").parquet(f"{self.folder}/commits")
+        added.unionByName(taken).write.parquet(f"{self.folder}/deltas/attempt={attempt}")
+        own = self.spark.read.schema(schema).parquet(f"{self.folder}/deltas/attempt={attempt}")
+        own.groupBy(*GROUP).agg(F.sum("docs").alias("docs"), F.sum("tokens").alias("tokens")).write.parquet(f"{self.folder}/totals/attempt={attempt}")
+        self.spark.createDataFrame([(batch, attempt)], COMMITS).write.mode("append").parquet(f"{self.folder}/commits")
         return True
 
     def totals(self) -> DataFrame:
         """``source``, ``lang``, ``tokenizer``, ``docs`` and ``tokens`` after all committed batches."""
-        schema = "source string, lang string, tokenizer string, docs long, tokens long"
-        each = self._read("totals", sorted(self._committed().values()), schema)
-        return each.groupBy(*GROUP).agg(F.sum("docs").alias("docs"), F.sum("tokens").alias("tokens")).where("docs != 0")
+        each = self._read("totals", TOTALS).groupBy(*GROUP)
+        return each.agg(F.sum("docs").alias("docs"), F.sum("tokens").alias("tokens")).where("docs != 0")
