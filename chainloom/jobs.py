@@ -582,3 +582,9 @@ def stream_status_counts(spark: SparkSession, folder: str) -> DataFrame:
 def stream_process_blocks(spark: SparkSession, folder: str) -> DataFrame:
     ix = Indexer(spark, folder)
     return streams.stream_process_blocks(spark, ix.tables, _stream_root(spark, "process"), ix.catalog, ix.store)
+
+
+def stream_nft_events(spark: SparkSession, folder: str) -> DataFrame:
+    """NFT events of all kinds, indexed by a stream of the landed blocks."""
+    ix = Indexer(spark, folder)
+    return streams.stream_nft_events(spark, ix.tables, _stream_root(spark, "nft_events"), ix.catalog, ix.event_rules)

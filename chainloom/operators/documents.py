@@ -371,8 +371,7 @@ def latest_valid_per_block(block_files: DataFrame, processed_only: bool = False)
 
     Columns as ``valid_typed_documents``.
     """
-    doc = F.try_parse_json(F.col("body"))
-    p = block_files.select("path", "line_no", "landed_at", "body", doc.alias("doc"))
+    p = parse_documents(block_files.select("path", "line_no", "landed_at", "body"))
     if processed_only:
         keep = (validation_error(F.col("doc"), STRICT).isNull()
                 & decoding_error(typed_block(F.col("doc"))).isNull() & (F.length("body") > 0))

@@ -9,8 +9,8 @@ inside each transaction's row with array functions. Each event table is then
 an ``explode`` of one array, with no further shuffle or join.
 
 Kept logs are decoded logs of documents that process cleanly, without
-removed logs or logs of reverted transactions, each ``(tx_hash, log_index)``
-once. Marketplace events map to trades through a small rule table (event
+removed logs or logs of transactions that did not succeed, each
+``(tx_hash, log_index)`` once. Marketplace events map to trades through a small rule table (event
 name to direction and attribute names), so another marketplace can be
 followed without code changes. The rules and the registry's token and upgrader
 addresses are configuration and stand in the plan as literals.
@@ -93,28 +93,49 @@ def _amount(c: Column) -> Column:
     return c.try_cast("decimal(38,0)")
 
 
+def whole_quotient(value: Column, n: Column) -> Column:
+    """``value`` divided by the count ``n``, rounded down, for all of decimal(38,0).
+
+    Decimal division keeps six decimals and so overflows on very large
+    values. These are divided in two parts, as in long division.
+    """
+    unit = F.lit(10**18).cast("decimal(38,0)")
+    whole = lambda c: c.cast("decimal(38,0)")
+    low = F.pmod(value, unit)
+    high = whole((value - low) / unit)
+    rest = F.pmod(high, n)
+    carried = whole(whole(rest * unit) + low)
+    return whole(whole(whole((high - rest) / n) * unit) + whole((carried - F.pmod(carried, n)) / n))
+
+
 LOG_STRUCT = "struct<log_index:bigint,contract:string,name:string,n_topics:int,attributes:map<string,string>>"
 
 
-def transaction_logs(decoded_logs: DataFrame) -> DataFrame:
+def counts_as_event() -> Column:
+    """Whether a decoded log may make events: not removed, and its transaction's receipt status is exactly 0x1."""
+    return (
+        (F.col("type") == "decoded")
+        & ~F.coalesce(F.col("removed"), F.lit(False))
+        & F.coalesce(F.col("tx_success"), F.lit(False))
+    )
+
+
+def transaction_logs(decoded_logs: DataFrame, keys: tuple[str, ...] = ("tx_hash",)) -> DataFrame:
     """Kept decoded logs grouped per transaction, each log index once, in log order.
 
     ``decoded_logs`` is ``decode_logs`` output over cleanly processing
     documents, carrying each log's transaction sender, callee and value. Logs
-    that are encoded, removed or of a reverted transaction are nulled rather
-    than filtered (a filter would be pushed below the decoding projection and
-    decode twice) and ``collect_list`` skips them. If a transaction's logs
-    come from two blocks, the highest block's copy is used.
+    that are encoded, removed or of a transaction that did not succeed are
+    nulled rather than filtered (a filter would be pushed below the decoding
+    projection and decode twice) and ``collect_list`` skips them. If a
+    transaction's logs come from two blocks, the highest block's copy is
+    used; with the document among the ``keys``, each document's own.
     """
-    keep = (
-        (F.col("type") == "decoded")
-        & ~F.coalesce(F.col("removed"), F.lit(False))
-        & F.coalesce(F.col("tx_success"), F.lit(True))
-    )
+    keep = counts_as_event()
     entry = F.when(keep, F.struct(
         "block_number", "log_index", "contract", "name", "n_topics", "attributes",
     ))
-    g = decoded_logs.groupBy("tx_hash").agg(
+    g = decoded_logs.groupBy(*keys).agg(
         F.collect_list(entry).alias("_logs"),
         F.max_by(F.struct("block_number", "block_timestamp", "tx_from", "tx_to", "tx_value_wei"),
                  F.when(keep, F.col("block_number"))).alias("_tx"),
@@ -135,7 +156,7 @@ def transaction_logs(decoded_logs: DataFrame) -> DataFrame:
         F.lit("n_topics"), e["n_topics"], F.lit("attributes"), e["attributes"],
     ))
     return g.select(
-        "tx_hash",
+        *keys,
         F.col("_tx.block_number").alias("block_number"),
         F.col("_tx.block_timestamp").alias("timestamp"),
         F.col("_tx.tx_from").alias("sender"),
@@ -181,7 +202,7 @@ def derive_events(txs: DataFrame, rules: EventRules) -> DataFrame:
     n = F.size("_mints").cast("decimal(38,0)")
     value = F.col("tx_value_wei")
     rem = F.when(n > 0, F.pmod(value, n))
-    share = F.when(n > 0, ((value - rem) / n).cast("decimal(38,0)"))
+    share = F.when(n > 0, whole_quotient(value, n))
     x = x.withColumn("_rem", rem).withColumn("_share", share)
     mints = F.transform("_mints", lambda t, i: F.named_struct(
         F.lit("log_index"), t["log_index"], F.lit("nft_address"), t["nft_address"], F.lit("nft_id"), t["nft_id"],
@@ -338,8 +359,8 @@ EVENT_STRUCT = (
 )
 
 
-def events_array(derived: DataFrame) -> DataFrame:
-    """Per transaction: every event as (kind, log_index, nft_address, nft_id, from, to, price).
+def events_array(derived: DataFrame, keys: tuple[str, ...] = ("tx_hash",)) -> DataFrame:
+    """Per transaction, or whatever the ``keys`` of ``derived`` name: every event as (kind, log_index, nft_address, nft_id, from, to, price).
 
     Ordered by kind (transfer, mint, trade, royalty, upgrade), then log index
     (pair index for upgrades). Built inside the row from the five arrays.
@@ -368,7 +389,7 @@ def events_array(derived: DataFrame) -> DataFrame:
                                              e["mint"]["nft_id"], e["burn"]["from_address"],
                                              e["mint"]["to_address"], F.col("_paid"))),
     )
-    return derived.select("tx_hash", parts.alias("events"))
+    return derived.select(*keys, parts.alias("events"))
 
 
 def attach_events(transactions: DataFrame, derived: DataFrame) -> DataFrame:
