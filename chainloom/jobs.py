@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainloom.functions.paths import decoded_path, feed_path, raw_path
-from chainloom.operators import analytics, catalog, earnings, events, graphs, ledger
+from chainloom.operators import analytics, archive, catalog, earnings, events, graphs, ledger, ownership
 from chainloom.operators.assemble import paired_gas
 from chainloom.operators.documents import validate_blocks as _validate_blocks
 from chainloom.operators.feed import filter_watched_blocks as _filter_watched_blocks
@@ -425,11 +425,15 @@ def _collection_addresses(ix: Indexer) -> list[str]:
     return ix.watchlist()
 
 
-def select_backfill_blocks(spark: SparkSession, folder: str) -> DataFrame:
-    """Ledger blocks over the whole range holding logs of the watched collections."""
+def select_backfill_blocks(spark: SparkSession, folder: str, decoder_version: str | None = None) -> DataFrame:
+    """Ledger blocks over the whole range holding logs of the watched collections.
+
+    With ``decoder_version``, only those that another version decoded last.
+    """
     ix = Indexer(spark, folder)
     lo, hi = ix.ledger_bounds()
-    return ledger.select_backfill_blocks(ix.tables.block_ledger, ix.logs, lo, hi, _collection_addresses(ix))
+    versions = ix.store.decoder_versions(ix.tables.decode_history) if decoder_version else None
+    return ledger.select_backfill_blocks(ix.tables.block_ledger, ix.logs, lo, hi, _collection_addresses(ix), decoder_version, versions)
 
 
 # ---------------------------------------------------------------- pipeline
@@ -540,6 +544,29 @@ def wallet_realized_profit(spark: SparkSession, folder: str) -> DataFrame:
     return earnings.wallet_realized_profit(ix.trades, ix.transfers, ix.mints)
 
 
+def redecode_stale_blocks(spark: SparkSession, folder: str, decoder_version: str = pipeline.DECODER_VERSION) -> DataFrame:
+    """Reprocess the ledger blocks that the installed decoder has not decoded yet."""
+    ix = Indexer(spark, folder)
+    t = ix.tables
+    return pipeline.redecode_stale_blocks(spark, t.block_files, t.block_ledger, t.decode_history, ix.catalog, ix.store, decoder_version)
+
+
+def collection_holder_concentration(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """Share of each collection in the hands of its ``k`` largest holders, day by day."""
+    return ownership.collection_holder_concentration(Indexer(spark, folder).transfers, k)
+
+
+def ownership_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Transfers that the known owner didn't make, which point to missed blocks."""
+    ix = Indexer(spark, folder)
+    return ownership.ownership_gaps(ix.transfers, ix.tables.block_ledger)
+
+
+def decoded_block_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """What changed in the stored decoded blocks between the last two processing runs."""
+    return archive.decoded_block_diff(Indexer(spark, folder).tables.decoded_archive)
+
+
 # ---------------------------------------------------------------- streams
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainloom.functions.hexcodec import ZERO_ADDRESS
+from chainloom.operators.sequences import with_previous
 
 
 def _once_per_log(decoded_logs: DataFrame, only_decoded: bool = False) -> DataFrame:
@@ -255,13 +256,10 @@ def collection_floor_prices(trades: DataFrame) -> DataFrame:
 
 def token_resale_returns(trades: DataFrame) -> DataFrame:
     """Each trade with the same token's previous trade price and the change since."""
-    t = trades.where(F.col("price").isNotNull())
-    w = Window.partitionBy("nft_address", "nft_id").orderBy("block_number", "log_index")
-    prev_price = F.lag("price").over(w)
-    prev_buyer = F.lag("buyer").over(w)
-    x = t.select(
+    t = trades.where("price IS NOT NULL AND nft_address IS NOT NULL AND nft_id IS NOT NULL")
+    x = with_previous(t, ["nft_address", "nft_id"], ["block_number", "log_index"], ["price", "buyer"]).select(
         "tx_hash", "log_index", "nft_address", "nft_id", "price", "seller",
-        prev_price.alias("prev_price"), prev_buyer.alias("prev_buyer"),
+        F.col("previous.price").alias("prev_price"), F.col("previous.buyer").alias("prev_buyer"),
     )
     return x.select(
         "tx_hash", "log_index", "nft_address", "nft_id", "price", "prev_price",

@@ -178,13 +178,13 @@ def ledger_catalog_mismatches(ledger: DataFrame, latest_objects: DataFrame) -> D
 
 def select_backfill_blocks(ledger: DataFrame, logs: DataFrame | None, min_block: int, max_block: int,
                            contracts: list[str] | None = None,
-                           decoder_version: str | None = None) -> DataFrame:
+                           decoder_version: str | None = None, versions: DataFrame | None = None) -> DataFrame:
     """Ledger blocks in ``[min_block, max_block]`` to reprocess.
 
     With ``contracts``, only blocks holding a log from one of them
     (addresses compared lower-cased; ``logs`` as ``flatten_logs``). With
     ``decoder_version``, only blocks last decoded by another version or
-    never (a ledger without ``decoder_version`` has decoded none).
+    never, by ``versions`` (see ``stale_blocks``).
     """
     df = ledger.where(F.col("block_number").between(min_block, max_block))
     if contracts:
@@ -192,6 +192,15 @@ def select_backfill_blocks(ledger: DataFrame, logs: DataFrame | None, min_block:
         hits = logs.where(F.col("address").isin(wanted)).select("block_number").distinct()
         df = df.join(hits, "block_number", "left_semi")
     if decoder_version is not None:
-        if "decoder_version" in ledger.columns:
-            df = df.where(~F.col("decoder_version").eqNullSafe(F.lit(decoder_version)))
+        df = df.join(stale_blocks(df, versions, decoder_version), "block_number", "left_semi")
     return df.select("block_number", "gcs_path")
+
+
+def stale_blocks(ledger: DataFrame, versions: DataFrame, decoder_version: str) -> DataFrame:
+    """Ledger blocks last decoded by another version than this, or by none, with their ``previous_version``.
+
+    ``versions`` has each block's last ``decoder_version``.
+    """
+    last = versions.select("block_number", F.col("decoder_version").alias("previous_version"))
+    known = ledger.select("block_number").join(last, "block_number", "left")
+    return known.where(~F.col("previous_version").eqNullSafe(F.lit(decoder_version)))

@@ -37,11 +37,13 @@ from chainloom.operators.documents import (
     typed_block,
     validation_error,
 )
-from chainloom.operators.ledger import latest_blocks_by_status, select_range_by_status
+from chainloom.operators.ledger import latest_blocks_by_status, select_range_by_status, stale_blocks
 from chainloom.session import ensure_checkpoint_dir
 from chainloom.sources.store import BlockStore, new_run_id
 from chainloom.sources.worklist import read_worklist
 
+#: The installed decoder; raise it when decoded blocks would come out differently.
+DECODER_VERSION = "2.0.0"
 OUTCOME_COLUMNS = ["block_number", "path", "line_no", "outcome", "stage", "error", "path_mismatch"]
 STAGES = ("download", "validation", "decoding", "storage")
 
@@ -123,7 +125,7 @@ def _decodable(evaluated: DataFrame) -> DataFrame:
 
 def process_documents(spark: SparkSession, docs: DataFrame, catalog: DataFrame, store: BlockStore,
                       decoded_numbers: DataFrame | None, force: bool = False,
-                      run_id: str | None = None) -> tuple[str, DataFrame]:
+                      run_id: str | None = None, decoder_version: str = DECODER_VERSION) -> tuple[str, DataFrame]:
     """Process documents and record everything; returns (run_id, outcomes).
 
     ``docs`` are distinct documents (path, line_no, body, landed_at).
@@ -175,6 +177,8 @@ def process_documents(spark: SparkSession, docs: DataFrame, catalog: DataFrame,
             now.alias("created_at"), finished.alias("updated_at"),
             F.lit(run_id).alias("run_id"), F.lit(2).alias("seq"),
         ))
+        decoded = outcomes.where(F.col("outcome") == "valid").select(F.col("ledger_number").alias("block_number")).distinct()
+        store.append_history(decoded, decoder_version, finished, run_id)
         errors = processing_errors(outcomes, typed if storage_error is None else None, run_id, finished)
         store.append_errors(errors)
         elapsed = time.time() - t0
@@ -263,7 +267,7 @@ def ledger_documents(block_files: DataFrame, targets: DataFrame) -> DataFrame:
 
 def reprocess_blocks(spark: SparkSession, block_files: DataFrame, ledger: DataFrame, catalog: DataFrame,
                      store: BlockStore, numbers: DataFrame | None = None, limit: int = 100,
-                     force: bool = True) -> DataFrame:
+                     force: bool = True, decoder_version: str = DECODER_VERSION) -> DataFrame:
     """Rerun blocks from their recorded paths; one row per distinct requested number.
 
     ``numbers`` (a ``block_number`` column) names the blocks; without it the
@@ -285,7 +289,7 @@ def reprocess_blocks(spark: SparkSession, block_files: DataFrame, ledger: DataFr
     ).select("block_number", "d.*")
     chosen = win.select("path", "line_no", "body", "landed_at", F.col("block_number").alias("wanted"))
     run_id = new_run_id()
-    _, outcomes = process_documents(spark, chosen, catalog, store, None, force, run_id)
+    _, outcomes = process_documents(spark, chosen, catalog, store, None, force, run_id, decoder_version)
     per_block = outcomes.select(F.col("ledger_number").alias("block_number"), "outcome", "stage", "error")
     j = req.join(known.select("block_number").withColumn("_known", F.lit(True)), "block_number", "left").join(
         per_block, "block_number", "left"
@@ -314,6 +318,21 @@ def reprocess_blocks(spark: SparkSession, block_files: DataFrame, ledger: DataFr
     return spark.read.parquet(out_path)
 
 
+def redecode_stale_blocks(spark: SparkSession, block_files: DataFrame, ledger: DataFrame, history: DataFrame,
+                          catalog: DataFrame, store: BlockStore, decoder_version: str = DECODER_VERSION) -> DataFrame:
+    """Reprocess every ledger block that another decoder version, or none, decoded last.
+
+    One row per such block with its ``previous_version``, ``outcome`` and
+    ``stage``. Blocks that end valid are noted as decoded by this version, so
+    a second run takes only the others.
+    """
+    path = store.run_path(new_run_id(), "stale")
+    stale_blocks(store.current_ledger(ledger), store.decoder_versions(history), decoder_version).write.mode("errorifexists").parquet(path)
+    stale = spark.read.parquet(path)
+    done = reprocess_blocks(spark, block_files, ledger, catalog, store, numbers=stale, decoder_version=decoder_version)
+    return stale.join(done.select("block_number", "outcome", "stage"), "block_number")
+
+
 def with_positions(df: DataFrame, order_cols: list) -> DataFrame:
     """Add ``position`` (from 1) in ``order_cols`` order without a single-partition window.
 

@@ -9,6 +9,8 @@ and read through a "latest wins" view:
 * ``ledger/`` holds status changes; the current ledger is the given base
   ledger plus these rows, latest per block (``created_at`` kept from the
   first).
+* ``history/`` says which decoder version decoded a block in which run; it
+  continues a given base history.
 * ``errors/`` holds typed processing errors; ``raw/`` patched raw
   documents; ``catalog/`` synced object catalogs; ``runs/R/`` per-run
   outcomes and summaries.
@@ -31,6 +33,7 @@ LEDGER_LOG_SCHEMA = (
     "block_number bigint, gcs_path string, status string, errors string, created_at timestamp, "
     "updated_at timestamp, run_id string, seq int"
 )
+HISTORY_SCHEMA = "block_number bigint, decoder_version string, decoded_at timestamp, run_id string"
 ERROR_SCHEMA = (
     "block_number bigint, error_type string, tx_hash string, error_message string, "
     "error_timestamp timestamp, run_id string"
@@ -129,6 +132,25 @@ class BlockStore:
             "block_number", "_l.gcs_path", "_l.status", "_l.errors", "created_at", "_l.updated_at"
         )
 
+    # decoder versions -----------------------------------------------------
+    def append_history(self, blocks: DataFrame, decoder_version: str, decoded_at, run_id: str) -> None:
+        """Note that a run decoded these blocks (``block_number``) with this version."""
+        blocks.select(
+            "block_number", F.lit(decoder_version).alias("decoder_version"), decoded_at.alias("decoded_at"), F.lit(run_id).alias("run_id")
+        ).write.mode("append").parquet(self._path("history"))
+
+    def decoder_versions(self, base: DataFrame) -> DataFrame:
+        """The version that last decoded each block, by the base history and all runs since.
+
+        Runs count as later than the base history, whatever the clocks said.
+        """
+        log = self._read(self._path("history"), HISTORY_SCHEMA)
+        rows = base.select("block_number", "decoder_version", "decoded_at", F.lit("").alias("run_id"), "history_id")
+        if log is not None:
+            rows = rows.unionByName(log.withColumn("history_id", F.lit(0).cast("bigint")))
+        last = F.max_by(F.struct("decoder_version"), F.struct("run_id", "decoded_at", "history_id")).alias("v")
+        return rows.groupBy("block_number").agg(last).select("block_number", "v.decoder_version")
+
     # errors, raw documents, catalogs, runs ---------------------------------
     def append_errors(self, rows: DataFrame) -> None:
         rows.write.mode("append").parquet(self._path("errors"))

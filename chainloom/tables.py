@@ -18,6 +18,8 @@ TABLE_NAMES = (
     "worklists",
     "config_files",
     "fee_rules",
+    "decode_history",
+    "decoded_archive",
 )
 
 
@@ -93,3 +95,11 @@ class Tables:
     @cached_property
     def fee_rules(self) -> DataFrame:
         return self.read("fee_rules")
+
+    @cached_property
+    def decode_history(self) -> DataFrame:
+        return self.read("decode_history")
+
+    @cached_property
+    def decoded_archive(self) -> DataFrame:
+        return self.read("decoded_archive")

@@ -152,3 +152,42 @@ def test_later_runs_use_patched_documents(spark, setup):
     numbers = spark.createDataFrame([(16,)], "block_number bigint")
     pipeline.reprocess_blocks(spark, ix.tables.block_files, ledger, ix.catalog, ix.store, numbers=numbers).collect()
     assert ix.store.read_decoded(numbers).selectExpr("unix_timestamp(timestamp) AS t").first()["t"] == 1
+
+
+def test_stale_blocks_are_decoded_once(spark, setup):
+    """Blocks of other decoder versions are redone; those that fail stay stale."""
+    ix, _, _ = setup
+    numbers = [(16, "raw/16.json"), (19, "raw/19.json"), (21, "raw/21.json"), (22, "raw/16.json")]
+    ledger = spark.createDataFrame(numbers, "block_number bigint, gcs_path string").select(
+        "*", F.lit("valid").alias("status"), F.lit(None).cast("string").alias("errors"),
+        F.current_timestamp().alias("created_at"), F.current_timestamp().alias("updated_at"))
+    # the last entry decides, then the greatest id; one lies in the future, one block isn't in the ledger
+    entries = [(1, 16, "2.0.0", "2026-01-01"), (2, 16, "1.0.0", "2099-01-01"), (3, 19, None, "2026-01-01"),
+               (4, 22, "1.0.0", "2026-01-01"), (5, 22, "2.0.0", "2026-01-01"), (6, 99, "1.0.0", "2026-01-01")]
+    history = spark.createDataFrame(entries, "history_id bigint, block_number bigint, decoder_version string, at string").select(
+        "history_id", "block_number", "decoder_version", F.col("at").cast("timestamp").alias("decoded_at"))
+
+    def run(version: str) -> dict:
+        rows = pipeline.redecode_stale_blocks(spark, ix.tables.block_files, ledger, history, ix.catalog, ix.store, version)
+        return {r["block_number"]: (r["previous_version"], r["outcome"], r["stage"]) for r in rows.collect()}
+
+    failed = {19: (None, "invalid", "validation"), 21: (None, "invalid", "download")}
+    assert run("2.0.0") == {16: ("1.0.0", "valid", None), **failed}
+    assert run("2.0.0") == failed
+    assert set(run("3.0.0")) == {16, 19, 21, 22}
+    versions = {r["block_number"]: r["decoder_version"] for r in ix.store.decoder_versions(history).collect()}
+    assert versions == {16: "3.0.0", 19: None, 22: "3.0.0", 99: "1.0.0"}
+
+
+def test_flattened_tables_hold_what_validation_accepts(spark, setup):
+    """Text after a document makes it invalid everywhere."""
+    from chainloom.operators.documents import LENIENT, latest_valid_per_block, validate_blocks
+
+    ix, _, _ = setup
+    good = block_doc(50, 1772323300, [{"hash": txhash(5), "from": A, "to": V1, "logs": [nft_transfer(V1, A, B, 5)]}])
+    rows = [("raw/50.json", 0, good), ("raw/51.json", 0, good.replace(hex(50), hex(51)) + " trailing"), ("raw/52.json", 0, good.replace(hex(50), hex(52)) + "{}")]
+    files = ix.tables.block_files.select("path", "line_no", "body").union(spark.createDataFrame(rows, "path string, line_no int, body string"))
+    files = files.withColumn("landed_at", F.current_timestamp())
+    accepted = {r["path"] for r in validate_blocks(files, LENIENT).where("valid").collect()}
+    flattened = {r["path"] for r in latest_valid_per_block(files).collect()}
+    assert flattened < accepted and accepted - flattened == {"raw/16.json"}  # landed again under another name
