@@ -18,8 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainloom.functions.paths import decoded_path, feed_path, raw_path
-from chainloom.operators import analytics, archive, catalog, earnings, events, graphs, ledger, ownership
+from chainloom.operators import analytics, archive, catalog, earnings, events, graphs, ledger, monitoring, ownership
 from chainloom.operators.assemble import paired_gas
+from chainloom.operators.documents import typed_documents
 from chainloom.operators.documents import validate_blocks as _validate_blocks
 from chainloom.operators.feed import filter_watched_blocks as _filter_watched_blocks
 from chainloom.operators.pairing import join_tx_receipts as _join_tx_receipts
@@ -477,7 +478,7 @@ def reprocess_blocks(spark: SparkSession, folder: str, limit: int = 100) -> Data
 
 
 def run_backfill(spark: SparkSession, folder: str) -> DataFrame:
-    """Backfill every raw object of the catalog, in batches of 100."""
+    """Backfill all blocks of the catalog's raw objects, in batches of 100."""
     ix = Indexer(spark, folder)
     t = ix.tables
     rows, _ = pipeline.run_backfill(
@@ -506,7 +507,7 @@ def patch_blocks(spark: SparkSession, folder: str) -> DataFrame:
     from chainloom.sources.store import new_run_id
 
     run_id = new_run_id()
-    path = ix.store.write_raw(docs.withColumn("landed_at", F.current_timestamp()), run_id)
+    path = ix.store.write_raw(docs.drop("n").withColumn("landed_at", F.current_timestamp()), run_id)
     out = spark.read.parquet(path)
     now = F.current_timestamp()
     ix.store.append_ledger(out.join(t.block_ledger.select("block_number", "created_at"), "block_number").select(
@@ -551,6 +552,33 @@ def redecode_stale_blocks(spark: SparkSession, folder: str, decoder_version: str
     return pipeline.redecode_stale_blocks(spark, t.block_files, t.block_ledger, t.decode_history, ix.catalog, ix.store, decoder_version)
 
 
+def rebuild_decoded_blocks(spark: SparkSession, folder: str) -> DataFrame:
+    """Decode every ledger block anew, with all manual repairs to raw and decoded blocks."""
+    ix = Indexer(spark, folder)
+    t = ix.tables
+    return pipeline.rebuild_decoded_blocks(spark, t.block_files, t.block_ledger, t.block_patches, ix.catalog, ix.store)
+
+
+def process_changed_objects(spark: SparkSession, folder: str) -> DataFrame:
+    """Process the raw objects that are new or changed since the listing before the last."""
+    ix = Indexer(spark, folder)
+    t = ix.tables
+    return pipeline.process_changed_objects(spark, t.block_files, t.object_catalog, t.bucket_objects, ix.catalog, ix.store)
+
+
+def ingestion_delays(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day, how long blocks took to land and to be processed, and how many are open."""
+    t = Indexer(spark, folder).tables
+    return monitoring.ingestion_delays(typed_documents(t.block_files), t.block_ledger)
+
+
+def reconcile_feed_landings(spark: SparkSession, folder: str) -> DataFrame:
+    """Which watched transactions the feed delivered that never landed in a readable document."""
+    ix = Indexer(spark, folder)
+    filtered = _filter_watched_blocks(ix.tables.feed_deliveries, ix.watchlist())
+    return monitoring.reconcile_feed_landings(filtered, ix.valid_documents)
+
+
 def collection_holder_concentration(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """Share of each collection in the hands of its ``k`` largest holders, day by day."""
     return ownership.collection_holder_concentration(Indexer(spark, folder).transfers, k)

@@ -21,10 +21,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainloom.functions.hexcodec import hex_to_long
-from chainloom.functions.paths import block_number_from_path, is_blank, is_multi_document, raw_path
+from chainloom.functions.paths import RAW_PREFIX, block_number_from_path, is_blank, is_multi_document, raw_path
 from chainloom.operators.assemble import assemble_blocks, assemble_transactions, dropped_transactions
 from chainloom.operators.catalog import (
     decoded_block_numbers,
+    diff_object_snapshots,
     sample_blocks,
     select_blocks_by_number,
     sync_object_catalog,
@@ -267,7 +268,7 @@ def ledger_documents(block_files: DataFrame, targets: DataFrame) -> DataFrame:
 
 def reprocess_blocks(spark: SparkSession, block_files: DataFrame, ledger: DataFrame, catalog: DataFrame,
                      store: BlockStore, numbers: DataFrame | None = None, limit: int = 100,
-                     force: bool = True, decoder_version: str = DECODER_VERSION) -> DataFrame:
+                     force: bool = True, decoder_version: str = DECODER_VERSION, run_id: str | None = None) -> DataFrame:
     """Rerun blocks from their recorded paths; one row per distinct requested number.
 
     ``numbers`` (a ``block_number`` column) names the blocks; without it the
@@ -288,7 +289,7 @@ def reprocess_blocks(spark: SparkSession, block_files: DataFrame, ledger: DataFr
         F.max_by(F.struct("path", "line_no", "body", "landed_at"), F.struct("landed_at", "line_no")).alias("d")
     ).select("block_number", "d.*")
     chosen = win.select("path", "line_no", "body", "landed_at", F.col("block_number").alias("wanted"))
-    run_id = new_run_id()
+    run_id = run_id or new_run_id()
     _, outcomes = process_documents(spark, chosen, catalog, store, None, force, run_id, decoder_version)
     per_block = outcomes.select(F.col("ledger_number").alias("block_number"), "outcome", "stage", "error")
     j = req.join(known.select("block_number").withColumn("_known", F.lit(True)), "block_number", "left").join(
@@ -365,8 +366,7 @@ def backfill_worklist(spark: SparkSession, selector: str, params: dict, object_c
     """The ordered work list of one selector: ``position``, ``block_number`` and ``path``.
 
     An entry with a block number stands for that block, one without for all
-    that its file holds. A range without bounds and status lists every raw
-    object of the catalog.
+    that its file holds. A range without bounds takes all blocks.
     """
     columns = ["position", "block_number", "path"]
     whole_file = F.lit(None).cast("bigint").alias("block_number")
@@ -395,10 +395,8 @@ def backfill_worklist(spark: SparkSession, selector: str, params: dict, object_c
             lst = nums.join(found, "block_number").select("line_no", "block_number", "path")
         return with_positions(lst, ["line_no"]).select(columns)
     if selector == "range":
-        if not params:
-            objects = object_catalog.where(F.col("file_type") == "raw").select("path", whole_file)
-            return with_positions(objects, ["path"]).select(columns)
-        r = select_range_by_status(ledger, object_catalog, params["min_block"], params["max_block"], params.get("status"))
+        bounds = params.get("min_block", 0), params.get("max_block", (1 << 63) - 1)
+        r = select_range_by_status(ledger, object_catalog, *bounds, params.get("status"))
         return with_positions(r, ["block_number"]).select(columns)
     raise ValueError(f"unknown selector {selector!r}")
 
@@ -474,40 +472,112 @@ def run_backfill(spark: SparkSession, block_files: DataFrame, bucket_objects: Da
     return rows, summary
 
 
-def patched_documents(block_files: DataFrame, ledger: DataFrame, patches: DataFrame,
-                      winner_only: bool = False) -> DataFrame:
-    """Stored raw documents with shallow JSON patches applied.
+def merged_patches(patches: DataFrame, target: str, winner_only: bool = False) -> DataFrame:
+    """Per block, all its patches of one target in one: ``patch``, a map of top-level keys, and their number ``n``.
 
-    Patches with target ``raw`` that parse as a JSON object are used. Each
-    top-level patch key replaces the stored one, a JSON null included. With
-    several patches for one block, they apply in ``patch_id`` order (the
-    highest wins per key), or only the highest applies when ``winner_only``.
+    Patches that are no JSON objects are ignored. They apply in ``patch_id``
+    order, so the highest wins per key, or, with ``winner_only``, only the
+    highest applies.
     """
-    p = patches.where(F.col("target") == "raw").select(
-        "patch_id", "block_number", F.try_parse_json("patch").alias("pv")
-    ).where(F.coalesce(F.schema_of_variant("pv").startswith("OBJECT"), F.lit(False)))
+    p = patches.where(F.col("target") == target).select(
+        "patch_id", "block_number", F.try_variant_get(F.try_parse_json("patch"), "$", "map<string,variant>").alias("p")
+    ).where("p IS NOT NULL")
     if winner_only:
         top = p.groupBy("block_number").agg(F.max("patch_id").alias("patch_id"))
         p = p.join(top, ["block_number", "patch_id"], "left_semi")
-    kv = p.select(
-        "block_number", "patch_id",
-        F.explode(F.variant_get("pv", "$", "map<string,variant>")).alias("k", "v"),
-    )
-    per_key = kv.groupBy("block_number", "k").agg(F.max_by("v", "patch_id").alias("v"))
-    patch_map = per_key.groupBy("block_number").agg(
-        F.map_from_entries(F.collect_list(F.struct("k", "v"))).alias("pm"),
-        F.lit(True).alias("_has"),
-    )
-    blocks = p.select("block_number").distinct()
-    known = ledger.join(blocks, "block_number", "left_semi").select("block_number", "gcs_path")
+    # an empty patch has no keys, but its block counts as patched
+    keys = p.select("block_number", "patch_id", F.explode_outer("p").alias("k", "v"))
+    per_key = keys.groupBy("block_number", "k").agg(F.max_by("v", "patch_id").alias("v"))
+    entry = F.when(F.col("k").isNotNull(), F.struct("k", "v"))
+    merged = per_key.groupBy("block_number").agg(F.map_from_entries(F.collect_list(entry)).alias("patch"))
+    return merged.join(p.groupBy("block_number").agg(F.count("*").alias("n")), "block_number")
+
+
+def apply_patch(body: F.Column, patch: F.Column) -> F.Column:
+    """A document's top-level keys and values with those of the patch in their place; null unless it is a JSON object."""
+    stored = F.try_variant_get(F.try_parse_json(body), "$", "map<string,variant>")
+    return F.map_zip_with(stored, patch, lambda _, old, new: F.coalesce(new, old))
+
+
+def patched_documents(block_files: DataFrame, ledger: DataFrame, patches: DataFrame,
+                      winner_only: bool = False) -> DataFrame:
+    """Stored raw documents with shallow JSON patches applied, and the number of patches ``n`` (see ``merged_patches``)."""
+    merged = merged_patches(patches, "raw", winner_only)
+    known = ledger.join(merged, "block_number", "left_semi").select("block_number", "gcs_path")
     docs = ledger_documents(block_files, known)
     stored = docs.groupBy("block_number").agg(
         F.max_by(F.struct("path", "line_no", "body"), F.struct("landed_at", "line_no")).alias("d")
     ).select("block_number", "d.*")
-    j = stored.join(patch_map, "block_number")
-    sm = F.try_variant_get(F.try_parse_json("body"), "$", "map<string,variant>")
-    merged = F.map_zip_with(sm, F.col("pm"), lambda k, a, b: F.coalesce(b, a))
-    return j.select("block_number", "path", "line_no", F.to_json(merged).alias("body"))
+    j = stored.join(merged, "block_number")
+    return j.select("block_number", "path", "line_no", F.to_json(apply_patch(F.col("body"), F.col("patch"))).alias("body"), "n")
+
+
+def rebuild_decoded_blocks(spark: SparkSession, block_files: DataFrame, ledger: DataFrame, patches: DataFrame,
+                           catalog: DataFrame, store: BlockStore) -> DataFrame:
+    """Decode every ledger block anew from its raw document, with all manual repairs.
+
+    Raw patches are applied to the landed documents, which are stored in that
+    form for later runs. Decoded patches are stored beside the decoded blocks
+    and laid over them whenever they are read as documents, so they outlast
+    any later decoding. One row per ledger block: its ``outcome`` and
+    ``stage``, the patches applied, and for valid blocks the final document's
+    ``keys`` and number of transactions. A second run gives the same.
+    """
+    current = store.current_ledger(ledger)
+    run_id = new_run_id()
+    fixed = patched_documents(block_files, current, patches).where("body IS NOT NULL").withColumn("landed_at", F.current_timestamp())
+    fixed = spark.read.parquet(store.write_raw(fixed, run_id))
+    done = reprocess_blocks(spark, block_files, ledger, catalog, store, numbers=current.select("block_number"), run_id=run_id + "-p")
+
+    # patches name the ledger's number, decoded blocks are stored under their payload's
+    stored = store.decoded_of_run(run_id + "-p").withColumnRenamed("block_number", "stored_number")
+    numbers = spark.read.parquet(store.run_path(run_id + "-p", "outcomes")).where("outcome = 'valid'").select(
+        F.col("ledger_number").alias("block_number"), "path", "line_no")
+    decoded = stored.join(numbers, ["path", "line_no"]).select("block_number", "stored_number", F.size("transactions").alias("size"))
+    merged = merged_patches(patches, "decoded")
+    store.write_decoded_patches(merged.join(decoded, "block_number").select(F.col("stored_number").alias("block_number"), F.to_json("patch").alias("patch")), run_id)
+
+    plain = F.array(*map(F.lit, sorted(store.DOCUMENT_FIELDS)))
+    listed = F.try_element_at("patch", F.lit("transactions"))
+    size = F.when(listed.isNull(), F.col("size")).otherwise(F.size(F.try_variant_get(listed, "$", "array<variant>")))
+    final = decoded.join(merged, "block_number", "left").select(
+        "block_number", F.coalesce("n", F.lit(0)).alias("decoded_patches"),
+        F.array_sort(F.array_union(plain, F.coalesce(F.map_keys("patch"), F.array().cast("array<string>")))).alias("keys"),
+        F.when(size >= 0, size).cast("bigint").alias("n_transactions"),
+    )
+    rows = done.select("block_number", "outcome", "stage").join(fixed.select("block_number", F.col("n").alias("raw_patches")), "block_number", "left")
+    return rows.join(final, "block_number", "left").fillna(0, ["raw_patches", "decoded_patches"]).select(
+        "block_number", "outcome", "stage", "raw_patches", "decoded_patches", "keys", "n_transactions")
+
+
+def process_changed_objects(spark: SparkSession, block_files: DataFrame, object_catalog: DataFrame, bucket_objects: DataFrame,
+                            catalog: DataFrame, store: BlockStore) -> DataFrame:
+    """Process what changed in the bucket between the last two listings.
+
+    New raw objects are processed unless their blocks are decoded; changed
+    ones in any case, since their decoded blocks are out of date. Deleted
+    ones are reported, and what was decoded from them stays. One row per
+    document, or per object that has none.
+    """
+    run_id = new_run_id()
+    path = store.run_path(run_id, "changes")
+    diff_object_snapshots(bucket_objects, RAW_PREFIX).write.mode("errorifexists").parquet(path)
+    changes = spark.read.parquet(path).groupBy("name").agg(F.min("change").alias("change"))  # a listing can name an object twice
+    results = []
+    for change, force in (("new", False), ("changed", True)):
+        names = changes.where(F.col("change") == change).select(F.col("name").alias("path"))
+        docs = distinct_documents(store.current_files(block_files).join(names, "path", "left_semi"))
+        decoded = None if force else already_decoded(object_catalog, bucket_objects, store)
+        results.append(process_documents(spark, docs, catalog, store, decoded, force, f"{run_id}-{change}")[1])
+    done = results[0].unionByName(results[1]).select(F.col("path").alias("name"), "line_no", F.col("block_number").alias("_number"), "outcome", "stage")
+    rows = changes.join(done, "name", "left")
+    deleted = F.col("change") == "deleted"
+    without = F.col("outcome").isNull()
+    return rows.select(
+        "name", "line_no", "change", F.when(without, block_number_from_path(F.col("name"))).otherwise(F.col("_number")).alias("block_number"),
+        F.when(deleted, "deleted").when(without, "invalid").otherwise(F.col("outcome")).alias("outcome"),
+        F.when(without & ~deleted, "download").otherwise(F.col("stage")).alias("stage"),
+    )
 
 
 def repair_blocks(spark: SparkSession, block_files: DataFrame, ledger: DataFrame, patches: DataFrame,

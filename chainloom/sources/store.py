@@ -11,6 +11,8 @@ and read through a "latest wins" view:
   first).
 * ``history/`` says which decoder version decoded a block in which run; it
   continues a given base history.
+* ``decoded_patches/`` holds manual repairs of decoded blocks, which apply
+  to whatever version is read.
 * ``errors/`` holds typed processing errors; ``raw/`` patched raw
   documents; ``catalog/`` synced object catalogs; ``runs/R/`` per-run
   outcomes and summaries.
@@ -48,6 +50,8 @@ def new_run_id() -> str:
 class BlockStore:
     """Append-only tables of one indexer deployment under ``root``."""
 
+    DOCUMENT_FIELDS = ("block_number", "timestamp", "transactions")
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
@@ -87,18 +91,38 @@ class BlockStore:
         )
         return latest.select("block_number", "_b.*")
 
-    def export_documents(self, path: str, block_numbers: DataFrame | None = None) -> None:
-        """Write the current decoded blocks as JSON documents, one per line.
+    def decoded_of_run(self, run_id: str) -> DataFrame:
+        """The blocks that one run decoded."""
+        return self.spark.read.parquet(self._path("decoded", f"run_id={run_id}"))
+
+    def write_decoded_patches(self, patches: DataFrame, run_id: str) -> None:
+        """Lay a ``patch`` (a JSON object) over each ``block_number``, in place of the patches that it had."""
+        patches.select("block_number", "patch", F.lit(run_id).alias("run_id")).write.mode("append").parquet(self._path("decoded_patches"))
+
+    def decoded_documents(self, block_numbers: DataFrame | None = None) -> DataFrame | None:
+        """Decoded blocks as JSON documents (``block_number``, ``body``), with the patches laid over them.
 
-        Each line is ``{block_number, timestamp, transactions}`` with every
-        field written, nulls included, for consumers that want the document
-        form rather than Parquet.
+        A document is ``{block_number, timestamp, transactions}``, nulls
+        included. A patch replaces top-level keys or adds some.
         """
         blocks = self.read_decoded(block_numbers)
         if blocks is None:
-            return
-        blocks.select("block_number", "timestamp", "transactions").write.mode("errorifexists").option(
-            "ignoreNullFields", "false").json(path)
+            return None
+        body = F.to_json(F.struct(*self.DOCUMENT_FIELDS), {"ignoreNullFields": "false"})
+        docs = blocks.select("block_number", body.alias("body"))
+        patches = self._read(self._path("decoded_patches"), "block_number bigint, patch string, run_id string")
+        if patches is None:
+            return docs
+        latest = patches.groupBy("block_number").agg(F.max_by("patch", "run_id").alias("patch"))
+        fields = lambda c: F.variant_get(F.parse_json(c), "$", "map<string,variant>")
+        patched = F.to_json(F.map_zip_with(fields("body"), fields("patch"), lambda _, old, new: F.coalesce(new, old)))
+        return docs.join(latest, "block_number", "left").select("block_number", F.when(F.col("patch").isNull(), F.col("body")).otherwise(patched).alias("body"))
+
+    def export_documents(self, path: str, block_numbers: DataFrame | None = None) -> None:
+        """Write the current decoded blocks as JSON documents, one per line (see ``decoded_documents``)."""
+        docs = self.decoded_documents(block_numbers)
+        if docs is not None:
+            docs.select("body").write.mode("errorifexists").text(path)
 
     def decoded_numbers(self) -> DataFrame | None:
         df = self._read(self._path("decoded"))
