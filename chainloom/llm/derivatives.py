@@ -28,8 +28,9 @@ UNSEEN = ("script", "style", "template", "noscript")
 # Elements that end a line of text.
 BLOCKS = frozenset("address article aside blockquote br dd div dl dt footer form h1 h2 h3 h4 h5 h6 header hr li main nav ol p pre section table td th title tr ul".split())
 
-_tag = re.compile(r"</?([a-zA-Z][a-zA-Z0-9:-]*)[^<>]*>")
-_closed = {name: re.compile(f"</{name}[^<>]*>", re.IGNORECASE) for name in UNSEEN}
+# "*+" never gives back what it took, so an unclosed tag is read once
+_tag = re.compile(r"</?([a-zA-Z][a-zA-Z0-9:-]*+)[^<>]*+>")
+_closed = {name: re.compile(f"</{name}[^<>]*+>", re.IGNORECASE) for name in UNSEEN}
 _href = re.compile(r"""\shref\s*=\s*["']?([^"'\s>]+)""", re.IGNORECASE)
 _lang = re.compile(r"""\slang\s*=\s*["']?([A-Za-z-]+)""", re.IGNORECASE)
 
@@ -46,6 +47,7 @@ def read_page(page: str) -> tuple[str, str, str, list[str]]:
     runs to the page's end.
     """
     out, links, title, language, at, named = [], [], "", "", 0, None
+    last = page.rfind(">")
     while (start := page.find("<", at)) >= 0:
         out.append(page[at:start])
         if page.startswith("<!--", start):
@@ -54,7 +56,7 @@ def read_page(page: str) -> tuple[str, str, str, list[str]]:
             continue
         tag = _tag.match(page, start)
         if not tag:  # a doctype, or a plain "<"
-            end = page.find(">", start) if page.startswith("<!", start) else -1
+            end = page.find(">", start) if start < last and page.startswith("<!", start) else -1
             if end < 0:
                 out.append("<")
             at = max(end, start) + 1
@@ -84,7 +86,7 @@ def _record(kind: str, content_type: str, block: str, source: dict[str, str]) ->
     own = digest(block)
     fields = {
         "WARC-Type": kind, "WARC-Record-ID": name, "WARC-Refers-To": source["record_id"], "WARC-Target-URI": source["target_uri"],
-        "WARC-Date": source["date"], "WARC-Block-Digest": own, "Content-Type": content_type, "Content-Length": str(len(block.encode("utf-8", "surrogatepass"))),
+        "WARC-Date": source["date"], "WARC-Source-Payload-Digest": source["payload_digest"], "WARC-Block-Digest": own, "Content-Type": content_type, "Content-Length": str(len(block.encode("utf-8", "surrogatepass"))),
     }
     head = "".join(f"{k}: {v}\r\n" for k, v in fields.items() if v)
     return (name, kind, source["record_id"], source["target_uri"], source["date"], content_type, source["http_headers"], source["payload_digest"], own, block, f"WARC/1.1\r\n{head}\r\n{block}\r\n\r\n")

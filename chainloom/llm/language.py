@@ -9,13 +9,13 @@ surroundings. Runs of words of one language are the text's spans.
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,7 +33,8 @@ UNKNOWN = "und"
 # its neighbours, Georgian and Ethiopic, further Latin and Greek, Kana, Han, Hangul, then presentation forms.
 SCRIPTS = np.array([0x0, 0x370, 0x400, 0x530, 0x590, 0x600, 0x900, 0xE00, 0x10A0, 0x1E00, 0x3040, 0x3400, 0xAC00, 0xD7B0])
 
-_word = re.compile(r"[^\W\d_]+")
+#: Letters with the signs that some scripts write on them; figures such as ½ are no letters.
+_word = regex.compile(r"\p{L}[\p{L}\p{M}]*")
 
 
 class Model(NamedTuple):

@@ -16,20 +16,17 @@ not meet those that share its lighter terms but were sorted elsewhere.
 
 from __future__ import annotations
 
-import base64
-import os
 import zlib
 from collections.abc import Iterator
-from functools import cache
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chainloom.llm.byte_pairs import ByteTokenizer, byte_tokenizer
 from chainloom.llm.text import whole_text
 from chainloom.session import ensure_checkpoint_dir
 
@@ -42,27 +39,15 @@ SHARDS_PER_TASK = 4
 TERMS = 1 << 16
 #: Terms by which a document is sorted.
 TOPIC_TERMS = 3
-RANKS = "byte_bpe_50k.tiktoken"
-END_OF_TEXT = {"<|endoftext|>": 50256}
-#: How the vocabulary splits a text before it merges bytes.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: BM25's usual constants: how soon repeats of a term stop to count, and how much length matters.
 K1, B = 1.2, 0.75
 
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
 
-@cache
-def tokenizer(folder: str | None = None) -> tiktoken.Encoding:
-    """The byte-level vocabulary of ``byte_bpe_50k.json``, read from its rank file, which encodes several times faster."""
-    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], RANKS), "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=END_OF_TEXT)
-
-
-def token_ids(encoding: tiktoken.Encoding, text: str) -> np.ndarray:
+def token_ids(tokenizer: ByteTokenizer, text: str) -> np.ndarray:
     """The text's ids and the separator 0, as unsigned 32-bit integers."""
-    return np.append(encoding.encode_to_numpy(text, allowed_special="all"), np.uint32(0)).astype("<u4")
+    return np.append(tokenizer.encode(text, special=True), np.uint32(0)).astype("<u4")
 
 
 class Corpus(NamedTuple):
@@ -169,9 +154,9 @@ def pack(docs: DataFrame, window: int = WINDOW, shard_tokens: int = SHARD_TOKENS
     """
 
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoding = tokenizer(folder)
+        tokenizer = byte_tokenizer(folder)
         for batch in batches:
-            yield batch.map(lambda text: token_ids(encoding, text).astype("<u2").tobytes())
+            yield batch.map(lambda text: token_ids(tokenizer, text).astype("<u2").tobytes())
 
     def topics(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:

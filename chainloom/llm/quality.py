@@ -10,6 +10,7 @@ order decides only how soon that is, never which documents stay.
 from __future__ import annotations
 
 import time
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -91,6 +92,25 @@ def base_failed() -> Column:
     return (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
 
 
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once, however often it stands there."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def repeated_words(words: Column) -> Column:
+    """Words in three-word windows that the text holds twice or more."""
+    unique = lambda windows: F.size(F.array_distinct(windows)) == F.size(windows)
+    return _bound(_windows(words), lambda w: F.when(unique(w), 0).otherwise(_covered(w)))
+
+
+def base_rules(text: Column) -> dict[str, Column]:
+    """``base_failed`` as two rules on the text itself."""
+    return {
+        "few words": F.size(words(text)) < 50,
+        "repeated words": _bound(words(text), lambda w: 100 * repeated_words(w) > 50 * F.size(w)),
+    }
+
+
 def default_rules(text: Column) -> dict[str, Column]:
     """Rules for prose, by name, each true for a text to reject."""
     length = F.greatest(F.char_length(text), F.lit(1))
@@ -157,8 +177,11 @@ def judge(docs: DataFrame) -> DataFrame:
 
 
 def keep_good(docs: DataFrame) -> DataFrame:
-    """The documents that pass every rule, with all their columns; each row is judged for itself, whatever its ``doc_id``."""
-    judged = judge(docs.select(F.struct(*docs.columns).alias("doc_id"), "text"))
-    # a filter on a deterministic verdict would be pushed below the figures and compute them anew for every word
-    verdict = F.when(F.monotonically_increasing_id() >= 0, F.col("kept"))
-    return judged.select("doc_id", verdict.alias("kept")).where("kept").select("doc_id.*")
+    """The documents that ``judge`` would keep, with all their columns; each row is judged for itself, whatever its ``doc_id``.
+
+    No figures are needed here, so length and repetition are rules of the
+    cascade like the others.
+    """
+    text = whole_text()
+    verdict = first_rejection(docs.select(text.alias("text")), base_rules(text) | default_rules(text))
+    return docs.where(verdict.isNull())
