@@ -8,6 +8,8 @@ which names shared storage; the session's setting is always preferred.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -60,3 +62,23 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     target = f"{work_root(spark)}/chainloom/checkpoints"
     sc.setCheckpointDir(target)
     return target
+
+
+@contextmanager
+def released_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Inside, an action's shuffle files are removed when it ends.
+
+    Otherwise they stay until the driver happens to collect its garbage, so
+    a job of many steps can fill the disks with files that nobody reads
+    again. For steps that write or checkpoint what they make.
+    """
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
