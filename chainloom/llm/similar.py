@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 
 from chainloom.llm.text import row_key, salted_join, whole_text
 from chainloom.operators.graphs import component_labels
-from chainloom.session import ensure_checkpoint_dir
+from chainloom.session import ensure_checkpoint_dir, released_shuffles
 
 SHINGLE_WORDS = 5
 PERCENT = 80
@@ -266,20 +266,21 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent
     copies of each other; an empty table gives an empty result; columns
     other than ``doc_id`` and ``text`` are not read.
     """
-    join = _Join(docs, shingle_words, percent)
-    stars = join.stars(join.shared()).checkpoint()
-    links = join.links(stars.select(F.col("center").alias("x"), F.col("node").alias("y")))
-
-    # Sets that met the same center but are not yet connected. The largest
-    # component needs no comparison within itself.
-    found = component_labels(links).withColumnRenamed("v", "doc_id")
-    label = join.nodes.join(found, "doc_id", "left").select("node", "n", "bits", F.coalesce("component", "doc_id").alias("component"))
-    members = stars.select("center", "node").distinct().join(label, "node").checkpoint()
-    pairs = _apart(members, percent)
-    more = join.links(pairs)
-
-    if not more.isEmpty():
-        found = component_labels(links.unionByName(more)).withColumnRenamed("v", "doc_id")
+    with released_shuffles(docs.sparkSession):
+        join = _Join(docs, shingle_words, percent)
+        stars = join.stars(join.shared()).checkpoint()
+        links = join.links(stars.select(F.col("center").alias("x"), F.col("node").alias("y")))
+
+        # Sets that met the same center but are not yet connected. The largest
+        # component needs no comparison within itself.
+        found = component_labels(links).withColumnRenamed("v", "doc_id")
+        label = join.nodes.join(found, "doc_id", "left").select("node", "n", "bits", F.coalesce("component", "doc_id").alias("component"))
+        members = stars.select("center", "node").distinct().join(label, "node").checkpoint()
+        pairs = _apart(members, percent)
+        more = join.links(pairs)
+
+        if not more.isEmpty():
+            found = component_labels(links.unionByName(more)).withColumnRenamed("v", "doc_id")
     component = join.nodes.select("node", "doc_id").join(found, "doc_id", "left").select("node", F.coalesce("component", "doc_id").alias("component_id"))
     rows = join.sketched.select("doc_id", "n", "node")
     return salted_join(rows, component, ["node"], "left").select(
