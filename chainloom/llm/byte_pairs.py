@@ -34,27 +34,29 @@ class ByteTokenizer:
         with open(path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.token_bytes = sorted(ranks, key=ranks.__getitem__)
-        self._text = tiktoken.Encoding("text", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
-        self._blanks = tiktoken.Encoding("blanks", pat_str=r"\s+", mergeable_ranks=ranks, special_tokens={})
+        # an encoding without special tokens looks for an empty one at every character
+        end = {END_OF_TEXT: len(ranks)}
+        self._text = tiktoken.Encoding("text", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=end)
+        self._blanks = tiktoken.Encoding("blanks", pat_str=r"\s+", mergeable_ranks=ranks, special_tokens=end)
 
     def encode(self, text: str, special: bool = False) -> np.ndarray:
         """The text's ids as unsigned 32-bit integers; ``special`` gives the end-of-text marker its own id."""
+        if len(text) < LONG_RUN or not LONG_BLANKS.search(text):
+            return self._text.encode_to_numpy(text, allowed_special="all" if special else set(), disallowed_special=())
         if special and END_OF_TEXT in text:
             end = np.array([len(self.token_bytes)], np.uint32)
             parts = [x for part in text.split(END_OF_TEXT) for x in (self.encode(part), end)]
             return np.concatenate(parts[:-1])
-        if len(text) < LONG_RUN or not LONG_BLANKS.search(text):
-            return self._text.encode_to_numpy(text)
         return np.concatenate(list(self._parts(text)))
 
     def _parts(self, text: str) -> Iterator[np.ndarray]:
         at = 0
         for run in LONG_BLANKS.finditer(text):
             end = run.end() - (run.end() < len(text))  # the last blank goes with what follows
-            yield self._text.encode_to_numpy(text[at : run.start()])
+            yield self._text.encode_to_numpy(text[at : run.start()], disallowed_special=())
             yield self._blanks.encode_to_numpy(text[run.start() : end])
             at = end
-        yield self._text.encode_to_numpy(text[at:])
+        yield self._text.encode_to_numpy(text[at:], disallowed_special=())
 
 
 @cache
