@@ -39,6 +39,8 @@ SHARDS_PER_TASK = 4
 TERMS = 1 << 16
 #: Terms by which a document is sorted.
 TOPIC_TERMS = 3
+#: A term is frequent in a shard if more than one in so many documents hold it.
+FREQUENT = 16
 #: BM25's usual constants: how soon repeats of a term stop to count, and how much length matters.
 K1, B = 1.2, 0.75
 
@@ -50,6 +52,13 @@ def token_ids(tokenizer: ByteTokenizer, text: str) -> np.ndarray:
     return np.append(tokenizer.encode(text, special=True), np.uint32(0)).astype("<u4")
 
 
+def count_each(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ids of a document in ascending order, and how often each occurs."""
+    ids = np.sort(ids, kind="stable")  # for two-byte integers a radix sort
+    first = np.flatnonzero(np.concatenate(([True], ids[1:] != ids[:-1])))
+    return ids[first], np.diff(first, append=len(ids))
+
+
 class Corpus(NamedTuple):
     """Counts over all documents."""
 
@@ -65,7 +74,7 @@ class Corpus(NamedTuple):
 
     def topic(self, ids: np.ndarray, least: float) -> int:
         """The document's heaviest terms as one number, the heaviest first; only terms that ``least`` documents hold count."""
-        terms, counts = np.unique(ids, return_counts=True)
+        terms, counts = count_each(ids)
         weight = self.weights(terms, counts, len(ids)) * (self.held[terms] >= least)
         weight[0] = 0  # the separator, which also stands for missing terms
         key = 0
@@ -83,7 +92,7 @@ def count_terms(encoded: DataFrame) -> Corpus:
         held = np.zeros(TERMS + 1, np.int64)  # the last place counts tokens
         for batch in batches:
             for ids in batch.ids:
-                held[np.unique(np.frombuffer(ids, "<u2"))] += 1
+                held[count_each(np.frombuffer(ids, "<u2"))[0]] += 1
                 held[TERMS] += len(ids) // 2
         term = np.flatnonzero(held)
         yield pd.DataFrame({"term": term, "n": held[term]})
@@ -96,10 +105,13 @@ def count_terms(encoded: DataFrame) -> Corpus:
 
 
 class Index:
-    """An inverted index of one shard: for each token id, the documents that hold it and their BM25 weights."""
+    """An inverted index of one shard: for each token id, the documents that hold it and their BM25 weights.
+
+    A term that many documents hold has a row with a weight for every document, as rows are added up faster than lists.
+    """
 
     def __init__(self, docs: list[np.ndarray], corpus: Corpus):
-        self.terms, counts = zip(*(np.unique(d, return_counts=True) for d in docs), strict=True)
+        self.terms, counts = zip(*map(count_each, docs), strict=True)
         term = np.concatenate(self.terms)
         count = np.concatenate(counts).astype(np.float32)
         doc = np.repeat(np.arange(len(docs)), [len(t) for t in self.terms])
@@ -108,14 +120,22 @@ class Index:
         self.doc = doc[order]
         self.first = np.searchsorted(term[order], np.arange(TERMS + 1))
         self.weight = corpus.weights(term, count, length[doc])[order]
+        held = np.diff(self.first)
+        frequent = np.flatnonzero(held * FREQUENT > len(docs))
+        self.row = np.full(TERMS, -1)
+        self.row[frequent] = np.arange(len(frequent))
+        self.rows = np.zeros((len(frequent), len(docs)), np.float32)
+        row = np.repeat(self.row, held)
+        self.rows[row[row >= 0], self.doc[row >= 0]] = self.weight[row >= 0]
         self.unused = np.ones(len(docs), bool)
 
     def neighbours(self, seed: int) -> np.ndarray:
         """The unused documents, most similar to the seed first; ties by position."""
-        terms = self.terms[seed]
+        row = self.row[self.terms[seed]]
+        terms = self.terms[seed][row < 0].astype(np.int64)
         first, held = self.first[terms], self.first[terms + 1] - self.first[terms]
-        at = np.repeat(first - np.concatenate(([0], np.cumsum(held)[:-1])), held) + np.arange(held.sum())
-        score = np.bincount(self.doc[at], self.weight[at], len(self.unused))
+        at = np.repeat(first - np.cumsum(held) + held, held) + np.arange(held.sum())
+        score = np.bincount(self.doc[at], self.weight[at], len(self.unused)) + self.rows[row[row >= 0]].sum(axis=0)
         left = np.flatnonzero(self.unused)
         return left[np.argsort(-score[left], kind="stable")]
 
