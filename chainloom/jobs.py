@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainloom.functions.paths import decoded_path, feed_path, raw_path
-from chainloom.operators import analytics, archive, catalog, earnings, events, graphs, ledger, monitoring, ownership
+from chainloom.operators import analytics, archive, catalog, earnings, events, graphs, holdings, ledger, monitoring, ownership, price_index
 from chainloom.operators.assemble import paired_gas
 from chainloom.operators.documents import typed_documents
 from chainloom.operators.documents import validate_blocks as _validate_blocks
@@ -590,6 +590,28 @@ def ownership_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return ownership.ownership_gaps(ix.transfers, ix.tables.block_ledger)
 
 
+def token_ownership_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Provenance of every NFT: its owners, how each got it and what it paid."""
+    return holdings.token_ownership_history(events.acquisitions(Indexer(spark, folder).derived_events))
+
+
+def holder_rewards(spark: SparkSession, folder: str, amount: int = 10**21, start: dt.datetime | None = None,
+                   end: dt.datetime | None = None) -> DataFrame:
+    """Each wallet's part of a reward per collection, by tokens and time held."""
+    return holdings.holder_rewards(Indexer(spark, folder).transfers, amount, start, end)
+
+
+def exposed_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Operators that may still move a wallet's NFTs, and how many."""
+    ix = Indexer(spark, folder)
+    return holdings.exposed_tokens(events.approval_events(ix.derived_events), ix.transfers, ix.accepted)
+
+
+def collection_price_index(spark: SparkSession, folder: str, hours: int = 24) -> DataFrame:
+    """Price trend of each collection from repeat sales of the same tokens."""
+    return price_index.collection_price_index(Indexer(spark, folder).trades, hours)
+
+
 def decoded_block_diff(spark: SparkSession, folder: str) -> DataFrame:
     """What changed in the stored decoded blocks between the last two processing runs."""
     return archive.decoded_block_diff(Indexer(spark, folder).tables.decoded_archive)

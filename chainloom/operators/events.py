@@ -303,6 +303,54 @@ TRANSFER_COLUMNS = [
 ]
 
 
+def acquisitions(derived: DataFrame) -> DataFrame:
+    """Each transfer with how its recipient came by the token, ``acquired_by``, and the ``price`` paid.
+
+    ``mint`` and ``upgrade`` create a token; a ``trade`` names the recipient
+    as buyer in the same transaction; any other ``transfer`` has no price.
+    All of it is found inside the transaction's row.
+    """
+    same_token = lambda e, t: (e["nft_address"] == t["nft_address"]) & (e["nft_id"] == t["nft_id"])
+    first_price = lambda found: F.try_element_at(found, F.lit(1))["price"]
+    matched = F.transform("transfers", lambda t: F.struct(
+        t.alias("e"),
+        F.exists("upgrades", lambda u: same_token(u["mint"], t)).alias("upgraded"),
+        F.filter("mints", lambda m: m["log_index"] == t["log_index"]).alias("minted"),
+        F.filter("trades", lambda s: same_token(s, t) & (s["buyer"] == t["to_address"])).alias("traded"),
+    ))
+    x = derived.select("tx_hash", "block_number", "timestamp", "_paid", F.explode(matched).alias("m")).select("*", "m.*")
+    created = F.col("e.from_address") == ZERO_ADDRESS
+    bought = F.size("traded") > 0
+    return x.select(
+        "tx_hash", "e.log_index", "block_number", "timestamp", "e.nft_address", "e.nft_id", "e.from_address", "e.to_address",
+        F.when(created & F.col("upgraded"), "upgrade").when(created, "mint").when(bought, "trade").otherwise("transfer").alias("acquired_by"),
+        F.when(created & F.col("upgraded"), F.col("_paid")).when(created, first_price(F.col("minted")))
+        .otherwise(first_price(F.col("traded"))).alias("price"),
+    )
+
+
+APPROVAL_TOPICS = 4
+
+
+def approval_events(derived: DataFrame) -> DataFrame:
+    """Rights to move NFTs that owners gave or took back.
+
+    ``nft_id`` is null where the right covers all of the owner's tokens in
+    the collection; ``approved`` then says whether it was given. A right to
+    one token replaces that token's earlier one.
+    """
+    x = derived.select("block_number", F.explode("logs").alias("e"))
+    for_all = F.col("e.name") == "ApprovalForAll"
+    single = (F.col("e.name") == "Approval") & (F.col("e.n_topics") == APPROVAL_TOPICS)
+    attribute = lambda name: _attr(F.col("e"), name)
+    return x.where(for_all | single).select(
+        "block_number", F.col("e.log_index").alias("log_index"), F.col("e.contract").alias("nft_address"),
+        F.when(~for_all, attribute("tokenId")).alias("nft_id"), F.lower(attribute("owner")).alias("owner"),
+        F.lower(F.when(for_all, attribute("operator")).otherwise(attribute("approved"))).alias("operator"),
+        F.when(for_all, F.lower(attribute("approved")) == "true").otherwise(True).alias("approved"),
+    )
+
+
 def mint_events(derived: DataFrame) -> DataFrame:
     """Transfers from the zero address, with the paying transaction's value split across them."""
     x = derived.select("tx_hash", "block_number", "timestamp", "sender", "tx_to", F.explode("mints").alias("e"))

@@ -33,6 +33,13 @@ def with_previous(rows: DataFrame, keys: list[str], order: list[str], values: li
     return joined.withColumn("previous", F.coalesce("_inside", "_before")).drop("_inside", "_before", "_slice")
 
 
+def with_next(rows: DataFrame, keys: list[str], order: list[str], values: list[str], width: int = SLICE) -> DataFrame:
+    """Add ``next``, a struct of ``values`` of the row after in the same key; null for a key's last row."""
+    turned = [f"_turned_{c}" for c in order]  # read backwards, the next row is the previous one
+    backwards = rows.select("*", *((-F.col(c)).alias(t) for c, t in zip(order, turned)))
+    return with_previous(backwards, keys, turned, values, width).withColumnRenamed("previous", "next").drop(*turned)
+
+
 def numbers_up_to(points: DataFrame, numbers: DataFrame, width: int = SLICE) -> DataFrame:
     """For each distinct ``point``, how many ``number`` values are not above it, as ``up_to``.
 
