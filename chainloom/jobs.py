@@ -13,6 +13,7 @@ covers the whole of its tables.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,7 @@ from chainloom.operators.pairing import join_tx_receipts as _join_tx_receipts
 from chainloom.operators.pairing import reconcile_tx_receipts as _reconcile_tx_receipts
 from chainloom.plans import pipeline
 from chainloom.plans.context import Indexer
+from chainloom.plans.remapping import MappedEvents
 from chainloom.session import new_run_folder
 from chainloom.sources import notifications, raw_blocks, worklist
 from chainloom.streaming import jobs as streams
@@ -183,6 +185,16 @@ def index_nft_events(spark: SparkSession, folder: str) -> DataFrame:
     return events.attach_events(ix.assembled, ix.derived_events)
 
 
+def remap_events(spark: SparkSession, folder: str, old_rules: list[tuple] = events.DEFAULT_TRADE_RULES[:1],
+                 new_rules: list[tuple] = events.DEFAULT_TRADE_RULES) -> DataFrame:
+    """Store trades and royalties by ``old_rules``, bring them to ``new_rules``, and report what changed."""
+    ix = Indexer(spark, folder)
+    stored = MappedEvents(spark, f"{ix.store.root}/mapped_events")
+    transactions = ix.event_transactions.checkpoint()
+    stored.map_blocks(transactions, replace(ix.event_rules, trade=old_rules))
+    return stored.remap(transactions, replace(ix.event_rules, trade=new_rules))
+
+
 def token_owners(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.token_owners(Indexer(spark, folder).transfers)
 

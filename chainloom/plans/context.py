@@ -109,6 +109,11 @@ class Indexer:
     def event_rules(self) -> events.EventRules:
         return events.event_rules(self.accepted)
 
+    @cached_property
+    def event_transactions(self) -> DataFrame:
+        """Per transaction: the decoded logs that can make events."""
+        return events.transaction_logs(decode_logs(flatten_logs(self.processed_documents), self.catalog))
+
     @cached_property
     def derived_events(self) -> DataFrame:
         """Per transaction: its kept logs and the five event arrays.
@@ -119,10 +124,8 @@ class Indexer:
         survives lost executors, and it holds no executor memory while later
         jobs run.
         """
-        dl = decode_logs(flatten_logs(self.processed_documents), self.catalog)
-        txs = events.transaction_logs(dl)
         ensure_checkpoint_dir(self.spark)
-        return events.derive_events(txs, self.event_rules).checkpoint(eager=True)
+        return events.derive_events(self.event_transactions, self.event_rules).checkpoint(eager=True)
 
     @cached_property
     def transfers(self) -> DataFrame:
