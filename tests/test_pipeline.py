@@ -191,3 +191,18 @@ def test_flattened_tables_hold_what_validation_accepts(spark, setup):
     accepted = {r["path"] for r in validate_blocks(files, LENIENT).where("valid").collect()}
     flattened = {r["path"] for r in latest_valid_per_block(files).collect()}
     assert flattened < accepted and accepted - flattened == {"raw/16.json"}  # landed again under another name
+
+
+def test_blocks_of_one_file_are_found_by_number(spark):
+    """A file of many blocks is the path of many ledger rows; its lines aren't compared with each of them."""
+    path = "raw/backfill_60.jsonl"
+    rows = [(path, 0, '{"block": "0x3c"}'), (path, 1, '{"block": "0x3d"}'), (path, 1, '{"block": "0x3d"}'), (path, 2, "{"),
+            ("raw/62.json", 0, '{"block": "0x1"}'), ("raw/63.json", 0, "{"), ("raw/64.json", 0, "{}")]
+    files = spark.createDataFrame(rows, "path string, line_no int, body string").withColumn("landed_at", F.current_timestamp())
+    targets = spark.createDataFrame([(60, path), (61, path), (69, path), (62, " "), (63, "raw/63.json"), (70, "raw/63.json")],
+                                    "block_number bigint, gcs_path string")
+    docs = pipeline.ledger_documents(files, targets)
+    got = sorted((r["block_number"], r["path"], r["line_no"]) for r in docs.collect())
+    assert got == [(60, path, 0), (61, path, 1), (62, "raw/62.json", 0), (63, "raw/63.json", 0), (70, "raw/63.json", 0)]
+    joins = [line for line in docs._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join " in line]
+    assert joins and not any("get_json_object" in line for line in joins)
