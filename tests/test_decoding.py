@@ -103,3 +103,15 @@ def test_calls_round_trip_nested_and_odd_rows(spark):
     assert out[1]["args"] == {"collection": A, "tokenId": "42"}
     for p in (2, 3, 4, 5, 6):
         assert out[p]["type"] == "encoded" and out[p]["data"] == rows[p][4] and out[p]["args"] is None
+
+
+def test_documents_are_typed_once(spark, data_dir):
+    """Typing and pairing a document is most of the work; no filter may repeat it."""
+    from chainloom.operators.assemble import paired_rows
+    from chainloom.operators.documents import latest_valid_per_block
+
+    files = spark.read.parquet(f"{data_dir}/sf0.001/block_files.parquet")
+    rows = paired_rows(latest_valid_per_block(files))
+    assert rows.count() > 0
+    filters = [line for line in rows._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Filter " in line]
+    assert filters and not any("try_variant_get" in line for line in filters)
