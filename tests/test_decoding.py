@@ -105,13 +105,26 @@ def test_calls_round_trip_nested_and_odd_rows(spark):
         assert out[p]["type"] == "encoded" and out[p]["data"] == rows[p][4] and out[p]["args"] is None
 
 
-def test_documents_are_typed_once(spark, data_dir):
+def test_documents_are_typed_once(spark):
     """Typing and pairing a document is most of the work; no filter may repeat it."""
     from chainloom.operators.assemble import paired_rows
     from chainloom.operators.documents import latest_valid_per_block
+    from tests.blocks import V1, block_doc, txhash, wallet
 
-    files = spark.read.parquet(f"{data_dir}/sf0.001/block_files.parquet")
-    rows = paired_rows(latest_valid_per_block(files))
-    assert rows.count() > 0
+    docs = [("raw/7.json", 0, block_doc(7, 1772323200, [{"hash": txhash(n), "from": wallet(1), "to": V1} for n in (1, 2)])),
+            ("raw/8.json", 0, block_doc(8, 1772323212, []))]
+    files = spark.createDataFrame(docs, "path string, line_no int, body string").selectExpr("*", "timestamp'2026-03-01' AS landed_at")
+    rows = paired_rows(latest_valid_per_block(files.repartition(2)))
+    assert {r["tx_hash"] for r in rows.collect()} == {txhash(1), txhash(2)}
     filters = [line for line in rows._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Filter " in line]
     assert filters and not any("try_variant_get" in line for line in filters)
+
+
+def test_checks_are_made_once(spark):
+    """Every later use reads a check's result instead of checking the document again."""
+    from chainloom.plans.pipeline import evaluate_documents
+
+    docs = spark.createDataFrame([("raw/7.json", 0, "{}")], "path string, line_no int, body string")
+    checked = evaluate_documents(docs.selectExpr("*", "timestamp'2026-03-01' AS landed_at").repartition(2), None, True)
+    assert [(r["stage"], r["error"]) for r in checked.collect()] == [("validation", "missing_key:block")]
+    assert checked._jdf.queryExecution().optimizedPlan().toString().count("missing_key:timestamp") == 1
