@@ -128,3 +128,21 @@ def test_checks_are_made_once(spark):
     checked = evaluate_documents(docs.selectExpr("*", "timestamp'2026-03-01' AS landed_at").repartition(2), None, True)
     assert [(r["stage"], r["error"]) for r in checked.collect()] == [("validation", "missing_key:block")]
     assert checked._jdf.queryExecution().optimizedPlan().toString().count("missing_key:timestamp") == 1
+
+
+def test_flattening_types_documents_once(spark):
+    """No filter on a document's arrays may come before it is typed, as that would type it again."""
+    from chainloom.operators.documents import latest_valid_per_block
+    from chainloom.operators.flatten import flatten_logs, flatten_receipts, flatten_transactions
+    from tests.blocks import V1, block_doc, nft_transfer, txhash, wallet
+
+    logs = [nft_transfer(V1, A, B, n) for n in (1, 2, 3)]
+    docs = [("raw/7.json", 0, block_doc(7, 1772323200, [{"hash": txhash(1), "from": wallet(1), "to": V1, "logs": logs}])),
+            ("raw/8.json", 0, block_doc(8, 1772323212, []))]
+    files = spark.createDataFrame(docs, "path string, line_no int, body string").selectExpr("*", "timestamp'2026-03-01' AS landed_at")
+    chosen = latest_valid_per_block(files.repartition(2))
+    for flatten, rows in ((flatten_transactions, 1), (flatten_receipts, 1), (flatten_logs, 3)):
+        table = flatten(chosen)
+        assert table.count() == rows
+        filters = [line for line in table._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Filter " in line]
+        assert filters and not any("try_variant_get" in line for line in filters)
