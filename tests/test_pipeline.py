@@ -206,3 +206,14 @@ def test_blocks_of_one_file_are_found_by_number(spark):
     assert got == [(60, path, 0), (61, path, 1), (62, "raw/62.json", 0), (63, "raw/63.json", 0), (70, "raw/63.json", 0)]
     joins = [line for line in docs._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join " in line]
     assert joins and not any("get_json_object" in line for line in joins)
+
+
+def test_one_document_stands_for_a_ledger_block(spark):
+    """Of a block's documents in one file the latest landed is taken, however often it was copied."""
+    path = "raw/backfill_60.jsonl"
+    rows = [(path, 0, '{"block": "0x3c", "v": 1}', 5), (path, 1, '{"block": "0x3c", "v": 2}', 7), (path, 1, '{"block": "0x3c", "v": 2}', 6),
+            (path, 2, '{"block": "0x3c", "v": 3}', 5)]
+    files = spark.createDataFrame(rows, "path string, line_no int, body string, s int").withColumn("landed_at", F.timestamp_seconds("s")).drop("s")
+    targets = spark.createDataFrame([(60, path)], "block_number bigint, gcs_path string")
+    got = pipeline.ledger_documents(files, targets).select("block_number", "line_no", "body", F.unix_seconds("landed_at")).collect()
+    assert [tuple(r) for r in got] == [(60, 1, '{"block": "0x3c", "v": 2}', 7)]
