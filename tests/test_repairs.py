@@ -82,6 +82,21 @@ def test_only_changed_objects_are_processed(spark, deployment):
     assert len(rows) == 5 and [r["block_number"] for r in ix.store.decoded_numbers().collect()] == [2]
 
 
+def test_new_and_changed_objects_are_processed_in_one_run(spark, deployment):
+    """A new object is skipped if its block is decoded, a changed one isn't; both are recorded by the same run."""
+    ix = deployment
+    entry = lambda day, name, generation: (START + dt.timedelta(days=day), name, 1, START, START, None, generation, 1)
+    listing = spark.createDataFrame(
+        [entry(1, "raw/2.json", 1), entry(2, "raw/2.json", 2), entry(2, "raw/1.json", 1), entry(2, "raw/6.json", 1), entry(2, "decoded/2.json", 1),
+         entry(2, "decoded/6.json", 1)], OBJECTS)
+    catalog = spark.createDataFrame([], "path string, block_number bigint, file_type string, size bigint, updated_at timestamp")
+    rows = pipeline.process_changed_objects(spark, ix.tables.block_files, catalog, listing, ix.catalog, ix.store).collect()
+    assert {(r["name"], r["change"], r["outcome"]) for r in rows} == {
+        ("raw/1.json", "new", "valid"), ("raw/2.json", "changed", "valid"), ("raw/6.json", "new", "skipped")}
+    log = ix.store.ledger_log().where("status = 'valid'").collect()
+    assert {r["block_number"] for r in log} == {1, 2} and len({r["run_id"] for r in log}) == 1
+
+
 def test_notified_blocks_do_not_depend_on_batches(spark, deployment):
     """Several notifications of a good and of a broken block, in one batch or in many."""
     ix = deployment
